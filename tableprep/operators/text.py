@@ -48,6 +48,27 @@ def field_postings(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def index_fragments(postings: DataFrame, key: str = "id") -> DataFrame:
+    """Postings reduced to ``(word, _block, _ids)``: sorted ids per word and block of ids."""
+    block = F.floor(F.col(key) / F.lit(POSTING_BLOCK))
+    return postings.groupBy("word", block.alias("_block")).agg(
+        F.sort_array(F.collect_list(F.col(key))).alias("_ids")
+    )
+
+
+def merge_index_fragments(fragments: DataFrame) -> DataFrame:
+    """Each word with all ids of its fragments, ascending, joined by single spaces.
+
+    Fragments of the same word and block (from different batches) are merged
+    and sorted first; then the blocks are concatenated in block order.
+    """
+    blocks = fragments.groupBy("word", "_block").agg(
+        F.array_join(F.array_sort(F.flatten(F.collect_list("_ids"))), " ").alias("_text")
+    )
+    merged = blocks.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("_block", "_text"))).alias("_parts"))
+    return merged.select("word", F.array_join(F.transform("_parts", lambda p: p["_text"]), " ").alias("documents"))
+
+
 def inverted_index(postings: DataFrame, key: str = "id") -> DataFrame:
     """Each word with the ids of all its occurrences, ascending, joined by spaces.
 
@@ -55,12 +76,7 @@ def inverted_index(postings: DataFrame, key: str = "id") -> DataFrame:
     blocks are concatenated in order, so no single task sorts all the ids of
     a very common word.
     """
-    block = F.floor(F.col(key) / F.lit(POSTING_BLOCK))
-    partial = postings.groupBy("word", block.alias("_block")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.col(key))), " ").alias("_ids")
-    )
-    merged = partial.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("_block", "_ids"))).alias("_parts"))
-    return merged.select("word", F.array_join(F.transform("_parts", lambda p: p["_ids"]), " ").alias("documents"))
+    return merge_index_fragments(index_fragments(postings, key))
 
 
 def _word_occurrences(df: DataFrame, text: str, extra: Sequence[str] = ()) -> DataFrame:

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(records: DataFrame, key: str, version: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the record with the greatest ``version`` tuple."""
-    best = records.groupBy(key).agg(
+def latest_per_key(
+    records: DataFrame, key: str | Sequence[str], version: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """One row per ``key`` (one or more columns): the record with the greatest ``version`` tuple."""
+    keys = [key] if isinstance(key, str) else list(key)
+    best = records.groupBy(*keys).agg(
         F.max(F.struct(*[F.col(v) for v in version], F.struct(*[F.col(c) for c in columns]).alias("_rec"))).alias("_best")
     )
     return best.select(*[F.col(f"_best._rec.{c}").alias(c) for c in columns])

@@ -1,0 +1,39 @@
+"""Idempotent per-batch output for ``foreachBatch`` sinks.
+
+Each micro-batch writes into its own folder ``<root>/batch=<id>``. Spark's
+commit protocol moves the files into place and writes ``_SUCCESS`` only when
+the write job succeeds, so a batch replayed after a failure finds either a
+committed folder (and skips the write) or no data files (and writes them).
+Readers see all batches as one table with a ``batch`` partition column.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether the batch's folder holds a finished write."""
+    try:
+        spark.read.text(f"{batch_path(root, batch_id)}/_SUCCESS").limit(1).count()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one batch's rows unless an earlier attempt already committed them."""
+    if committed(df.sparkSession, root, batch_id):
+        return False
+    df.write.mode("append").parquet(batch_path(root, batch_id))
+    return True
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All committed batches, with their ``batch`` number as a column."""
+    return spark.read.option("basePath", root).parquet(root)
