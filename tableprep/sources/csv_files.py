@@ -66,3 +66,16 @@ def csv_sink_single(df: DataFrame, path: str, **options: str) -> None:
     into one task. Meant for lookups, reports and other bounded results.
     """
     csv_sink_parallel(df.repartition(1), path, **options)
+
+
+def reviews_from_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An export CSV (source header spellings) as the review table: ``id`` a bigint, the rest strings."""
+    from pyspark.sql import functions as F
+
+    from tableprep.sources.export_files import REVIEW_COLUMNS
+
+    raw = csv_scan(spark, path)
+    if len(raw.columns) < len(REVIEW_COLUMNS):
+        raise ValueError(f"{path} has {len(raw.columns)} columns, expected {len(REVIEW_COLUMNS)}")
+    named = raw.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(raw.columns, REVIEW_COLUMNS)])
+    return named.withColumn("id", F.col("id").try_cast("bigint"))
