@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.workspace import shared_root
+
 # Largest row count a side may have before it is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+    """Materialise a (usually small) side once, and broadcast it if it has at most ``max_rows`` rows.
 
-    The row count is taken with a bounded ``limit``, so checking a huge side
-    stops early. Above the bound the side is left as it is and Spark plans a
-    shuffle join (with adaptive skew-join splitting for hot keys).
+    The side is checkpointed to the shared checkpoint folder, so counting it
+    does not run its plan a second time and the join reads the stored rows.
+    Above the bound it is left to a shuffle join, where adaptive execution
+    still splits hot keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    shared_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 
 def one_row(df: DataFrame) -> DataFrame:

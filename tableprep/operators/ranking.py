@@ -1,10 +1,13 @@
 """Global positions in a sort order, computed without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves the whole table
-into one task. Here the rows are range-partitioned instead; each partition
-numbers its own rows, and a table of at most one row per (partition, group)
-supplies the offset of every partition. The range-partitioned rows are
-checkpointed, so partition ids stay the same when a lost task is recomputed.
+into one task. Here the rows are range-partitioned and sorted within each
+partition, then checkpointed, so partition contents and their order stay
+fixed even when a lost task is recomputed. Each stored row's number within
+its partition comes from ``monotonically_increasing_id`` (partition id in
+the upper bits, row number in the lower 33), and a table with one row per
+(partition, group) supplies the offsets. Reading the result again costs a
+scan of the checkpoint and a broadcast join, with no shuffle.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 from tableprep.operators.joins import broadcast_if_small
 from tableprep.workspace import shared_root
 
-_PART = "_rank_part"
 _TIE = "_rank_tie"
+_ROW_BITS = 33
 
 
 def _range_partitions(df: DataFrame) -> int:
@@ -38,10 +41,11 @@ def global_positions(
     """Add ``out``: the number of rows (or summed ``weight``) before each row.
 
     Rows are ordered by ``order`` (ties broken arbitrarily but stably). With
-    ``group`` the count restarts in every group, and a group as large as a
-    third of the table is still spread over many partitions, because the range
-    partitioning splits on the order columns too. With ``total`` the group's
-    (or table's) full count is added as a column as well.
+    ``group`` the count restarts in every group (NULL is a group, sorted
+    last), and a group as large as a third of the table is still spread over
+    many partitions, because the range partitioning splits on the order
+    columns too. With ``total`` the group's (or table's) full count is added
+    as a column as well.
     """
     shared_root(df.sparkSession)
     n_parts = partitions or _range_partitions(df)
@@ -49,33 +53,50 @@ def global_positions(
     keyed = df.withColumn("_rank_w", w.cast("bigint")).withColumn(_TIE, F.monotonically_increasing_id())
     lead = [F.col(group).asc_nulls_last()] if group else []
     sort_cols = lead + list(order) + [F.col(_TIE).asc()]
-    ranged = (
+    stored = (
         keyed.repartitionByRange(n_parts, *sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
+        .sortWithinPartitions(*sort_cols)
+        .drop(_TIE)
         .checkpoint(eager=True)
     )
+    numbered = stored.withColumn("_rank_mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_rank_mid", _ROW_BITS).alias("_rank_part"),
+        F.col("_rank_mid").bitwiseAND((1 << _ROW_BITS) - 1).alias("_rank_idx"),
+    )
+    # Within a partition, row i's position in its group is the weight of the
+    # group's rows in earlier partitions plus the weight of its own earlier
+    # rows here. The latter is a running sum only when weights vary.
     gcols = [group] if group else []
-    sizes = ranged.groupBy(_PART, *gcols).agg(F.sum("_rank_w").alias("_rank_size"))
-    before = Window.partitionBy(*gcols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*gcols)
+    sizes = numbered.groupBy("_rank_part", *gcols).agg(
+        F.sum("_rank_w").alias("_rank_size"), F.count(F.lit(1)).alias("_rank_rows")
+    )
+    earlier_parts = Window.partitionBy(*gcols).orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
+    group_order = [F.col(group).asc_nulls_last()] if group else [F.lit(0)]
+    earlier_groups = Window.partitionBy("_rank_part").orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col(_PART).alias("_o_part"),
+        F.col("_rank_part").alias("_o_part"),
         *[F.col(g).alias("_o_group") for g in gcols],
-        F.coalesce(F.sum("_rank_size").over(before), F.lit(0)).alias("_rank_offset"),
-        F.sum("_rank_size").over(whole).alias("_rank_total"),
+        F.coalesce(F.sum("_rank_size").over(earlier_parts), F.lit(0)).alias("_rank_before"),
+        F.coalesce(F.sum("_rank_rows").over(earlier_groups), F.lit(0)).alias("_rank_first"),
+        F.sum("_rank_size").over(Window.partitionBy(*gcols)).alias("_rank_total"),
     )
-    cond = F.col(_PART) == F.col("_o_part")
+    cond = F.col("_rank_part") == F.col("_o_part")
     if group:
         cond = cond & F.col(group).eqNullSafe(F.col("_o_group"))
-    joined = ranged.join(broadcast_if_small(offsets), cond, "inner").drop("_o_part", "_o_group")
-    within = (
-        Window.partitionBy(_PART, *gcols)
-        .orderBy(*(list(order) + [F.col(_TIE).asc()]))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    result = joined.withColumn(
-        out, F.col("_rank_offset") + F.coalesce(F.sum("_rank_w").over(within), F.lit(0))
-    )
+    joined = numbered.join(broadcast_if_small(offsets), cond, "inner")
+    if weight is None:
+        here = F.col("_rank_idx") - F.col("_rank_first")
+    else:
+        running = (
+            Window.partitionBy("_rank_part", *gcols)
+            .orderBy("_rank_idx")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        here = F.coalesce(F.sum("_rank_w").over(running), F.lit(0))
+    result = joined.withColumn(out, F.col("_rank_before") + here)
     if total:
         result = result.withColumn(total, F.col("_rank_total"))
-    return result.drop("_rank_w", _TIE, _PART, "_rank_offset", "_rank_total")
+    return result.drop(
+        "_rank_w", "_rank_mid", "_rank_part", "_rank_idx", "_o_part", "_o_group", "_rank_before", "_rank_first", "_rank_total"
+    )

@@ -2,15 +2,16 @@
 
 Random choices use :func:`seeded_draw`, a hash of a seed and the row key, so
 they do not depend on partitioning and reruns pick the same rows. Exact
-variants rank rows by that draw with the distributed numbering of
-:func:`global_positions`, never by a window over a whole class.
+variants rank rows by that draw in buckets of the draw's range
+(:func:`rank_by_draw`), never by a window over a whole class. Folds rank rows
+by key with the distributed numbering of :func:`global_positions`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -56,6 +57,35 @@ def kfold_split(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataF
     )
 
 
+# Rows per bucket when ranking rows of a class by their seeded draw.
+DRAW_BUCKET_ROWS = 1 << 16
+
+
+def rank_by_draw(df: DataFrame, group: str, draw: str, size: str, out: str = "_pos") -> DataFrame:
+    """Add ``out``: each row's 0-based rank by ``draw`` within its ``group``.
+
+    ``size`` holds the group's row count. Draws are uniform, so cutting
+    [0, 1) into ``ceil(size / DRAW_BUCKET_ROWS)`` equal buckets gives buckets
+    of about that many rows, even for a group holding a third of the table.
+    Rows are numbered within their bucket, and a table with one row per
+    bucket supplies each bucket's offset. Buckets depend only on the draw,
+    so a recomputed task finds the same rows in the same bucket.
+    """
+    n_buckets = F.greatest(F.ceil(F.col(size) / F.lit(DRAW_BUCKET_ROWS)), F.lit(1))
+    bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(draw) * n_buckets), n_buckets - 1).cast("bigint"))
+    counts = bucketed.groupBy(F.col(group).alias("_bgroup"), F.col("_bucket").alias("_bb")).agg(
+        F.count(F.lit(1)).alias("_bn")
+    )
+    earlier = Window.partitionBy("_bgroup").orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bgroup", "_bb", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_boff"))
+    cond = F.col(group).eqNullSafe(F.col("_bgroup")) & (F.col("_bucket") == F.col("_bb"))
+    placed = bucketed.join(broadcast_if_small(offsets), cond, "inner")
+    within = Window.partitionBy(group, "_bucket").orderBy(F.col(draw).asc())
+    return placed.withColumn(out, F.col("_boff") + F.row_number().over(within) - 1).drop(
+        "_bucket", "_bgroup", "_bb", "_boff"
+    )
+
+
 def replicate(df: DataFrame, copies: Column) -> DataFrame:
     """Repeat each row ``copies`` times (0 drops it).
 
@@ -99,9 +129,8 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
     )
     joined = df.join(broadcast_if_small(plan), F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
     if exact:
-        ranked = global_positions(joined.withColumn("_u", u), [F.col("_u").asc()], out="_pos", group="_plan_class")
+        joined = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
         extra = F.col("_pos") < (F.col("to_add") % F.col("n"))
-        joined = ranked
     else:
         extra = u < F.col("extra_fraction")
     copies = F.lit(1) + F.col("full_copies") + F.when(extra, 1).otherwise(0)
@@ -117,7 +146,7 @@ def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exa
     plan = balance_plan(df, col).select(F.col(col).alias("_plan_class"), "n", "keep_fraction")
     joined = df.join(broadcast_if_small(plan), F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
     if exact:
-        ranked = global_positions(joined.withColumn("_u", u), [F.col("_u").asc()], out="_pos", group="_plan_class")
+        ranked = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
         keep_n = F.round(F.col("keep_fraction") * F.col("n")).cast("bigint")
         return ranked.where(F.col("_pos") < keep_n).select(*df.columns)
     return joined.where(u < F.col("keep_fraction")).select(*df.columns)
@@ -154,7 +183,7 @@ def oversample_within(
     joined = df.join(broadcast_if_small(plan), cond, "inner").withColumn(
         "_grp", F.struct(F.col("_plan_group"), F.col("_plan_class"))
     )
-    ranked = global_positions(joined.withColumn("_u", u), [F.col("_u").asc()], out="_pos", group="_grp")
+    ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n")
     full = F.floor(F.col("to_add") / F.col("n"))
     extra = F.when(F.col("_pos") < (F.col("to_add") % F.col("n")), 1).otherwise(0)
     return replicate(ranked.withColumn("_n_copies", F.lit(1) + full + extra), F.col("_n_copies")).select(*df.columns)

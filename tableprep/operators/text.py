@@ -198,8 +198,12 @@ def top_words(df: DataFrame, by: str, text: str, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(by, F.col("rank").cast("int"), "word", "n")
 
 
-def distinct_words_estimate(df: DataFrame, text: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct non-empty words."""
+def distinct_words_estimate(df: DataFrame, text: str, rsd: float = 0.0075) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct non-empty words.
+
+    ``rsd=0.0075`` gives 2^15 registers, a standard error near 0.6%, so the
+    estimate stays within 2% of the true count with high probability.
+    """
     words = df.select(F.explode(_words(text)).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words"))
 
