@@ -9,23 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.expr import DECIMAL_NUMBER, edge_trimmed, rating, review_date, whole_number
-from tableprep.operators.joins import one_row
 
 
 def fill_missing_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn each of ``cols`` into a double rating, filling missing values with its mean.
 
-    The means come from one global aggregate joined back as a one-row table;
-    a column without any present rating stays NULL.
+    The means come from one global aggregate that Spark runs once as a scalar
+    subquery; a column without any present rating stays NULL.
     """
-    means = df.agg(*[F.avg(rating(c)).alias(f"_mean_{i}") for i, c in enumerate(cols)])
+    means = df.agg(F.struct(*[F.avg(rating(c)).alias(f"m{i}") for i, c in enumerate(cols)])).scalar()
     index = {c: i for i, c in enumerate(cols)}
-    filled = df.crossJoin(one_row(means))
-    return filled.select(
-        *[
-            F.coalesce(rating(c), F.col(f"_mean_{index[c]}")).alias(c) if c in index else F.col(c)
-            for c in df.columns
-        ]
+    return df.select(
+        *[F.coalesce(rating(c), means[f"m{index[c]}"]).alias(c) if c in index else F.col(c) for c in df.columns]
     )
 
 

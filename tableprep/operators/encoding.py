@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.expr import rating
-from tableprep.operators.joins import broadcast_if_small, one_row
+from tableprep.operators.joins import broadcast_if_small
 from tableprep.operators.ranking import global_positions
 
 # Bin edges for ratings from 0 to 5: bin i holds values up to edge i, the last bin the rest.
@@ -43,10 +43,8 @@ def extend_lookup(old: DataFrame, df: DataFrame, col: str, code: str = "id") ->
         .join(broadcast_if_small(seen), F.col(col).eqNullSafe(F.col("_seen")), "left_anti")
     )
     numbered = global_positions(fresh, [F.col(col).asc_nulls_last()], out="_pos")
-    top = old.agg(F.coalesce(F.max(code) + 1, F.lit(0)).alias("_start"))
-    added = numbered.crossJoin(one_row(top)).select(
-        col, (F.col("_start") + F.col("_pos")).cast("bigint").alias(code)
-    )
+    start = old.agg(F.coalesce(F.max(code) + 1, F.lit(0))).scalar()
+    added = numbered.select(col, (start + F.col("_pos")).cast("bigint").alias(code))
     return old.select(col, F.col(code).cast("bigint")).unionByName(added)
 
 

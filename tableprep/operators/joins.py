@@ -23,7 +23,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     fixed = df.checkpoint(eager=True)
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a global aggregate; it has exactly one row by construction."""
-    return F.broadcast(df)

@@ -86,17 +86,21 @@ def rank_by_draw(df: DataFrame, group: str, draw: str, size: str, out: str = "_p
     )
 
 
-def replicate(df: DataFrame, copies: Column) -> DataFrame:
+def replicate(df: DataFrame, copies: Column, max_copies: int | None = None) -> DataFrame:
     """Repeat each row ``copies`` times (0 drops it).
 
     Rows needing more than ``COPY_CHUNK`` copies are first split into chunk
     rows and redistributed, so a tiny class blown up to the size of the
-    largest does not leave all the work to one task.
+    largest does not leave all the work to one task. When the caller knows
+    that no row needs that many (``max_copies``), the rows are repeated
+    where they are, in one pass.
     """
     marked = df.withColumn("_copies", copies.cast("bigint"))
     few = marked.where(F.col("_copies") <= COPY_CHUNK).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
     )
+    if max_copies is not None and max_copies <= COPY_CHUNK:
+        return few.select(*df.columns)
     many = (
         marked.where(F.col("_copies") > COPY_CHUNK)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("bigint"))))
@@ -127,14 +131,17 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
     plan = balance_plan(df, col).select(
         F.col(col).alias("_plan_class"), "n", "full_copies", "extra_fraction", "to_add"
     )
-    joined = df.join(broadcast_if_small(plan), F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+    plan = broadcast_if_small(plan)
+    most = plan.agg(F.max("full_copies")).first()[0]
+    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
     if exact:
         joined = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
         extra = F.col("_pos") < (F.col("to_add") % F.col("n"))
     else:
         extra = u < F.col("extra_fraction")
     copies = F.lit(1) + F.col("full_copies") + F.when(extra, 1).otherwise(0)
-    return replicate(joined.withColumn("_n_copies", copies), F.col("_n_copies")).select(*df.columns)
+    max_copies = None if most is None else int(most) + 2
+    return replicate(joined.withColumn("_n_copies", copies), F.col("_n_copies"), max_copies).select(*df.columns)
 
 
 def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exact: bool = False) -> DataFrame:
@@ -179,11 +186,16 @@ def oversample_within(
             (F.col("_max") - F.col("n")).alias("to_add"),
         )
     )
+    plan = broadcast_if_small(plan)
+    most = plan.agg(F.max(F.floor(F.col("to_add") / F.col("n")))).first()[0]
     cond = F.col(groups).eqNullSafe(F.col("_plan_group")) & F.col(col).eqNullSafe(F.col("_plan_class"))
-    joined = df.join(broadcast_if_small(plan), cond, "inner").withColumn(
+    joined = df.join(plan, cond, "inner").withColumn(
         "_grp", F.struct(F.col("_plan_group"), F.col("_plan_class"))
     )
     ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n")
     full = F.floor(F.col("to_add") / F.col("n"))
     extra = F.when(F.col("_pos") < (F.col("to_add") % F.col("n")), 1).otherwise(0)
-    return replicate(ranked.withColumn("_n_copies", F.lit(1) + full + extra), F.col("_n_copies")).select(*df.columns)
+    max_copies = None if most is None else int(most) + 2
+    return replicate(ranked.withColumn("_n_copies", F.lit(1) + full + extra), F.col("_n_copies"), max_copies).select(
+        *df.columns
+    )

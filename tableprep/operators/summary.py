@@ -2,8 +2,9 @@
 
 Every grouping here is a hash aggregate with a map-side partial step, so a
 class holding a third of all rows reaches the shuffle as one partial row per
-task. Statistics that other rows need (totals, means, extremes) stay inside
-the plan as one-row tables joined by broadcast; nothing is collected.
+task. Statistics that other rows need (totals, extremes) are scalar subqueries:
+Spark runs each once and uses its value as a constant; nothing is joined or
+collected by hand.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.expr import rating, review_date
 from tableprep.operators.encoding import DEFAULT_RATING_EDGES, bin_expr
-from tableprep.operators.joins import one_row
 
 
 def class_counts(df: DataFrame, col: str, descending: bool = True) -> DataFrame:
@@ -32,10 +32,8 @@ def _counts(df: DataFrame, col: str) -> DataFrame:
 def class_probabilities(df: DataFrame, col: str) -> DataFrame:
     """Each class's share of all rows; empty input gives no rows."""
     counts = _counts(df, col)
-    total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(one_row(total)).select(
-        col, (F.col("n") / F.col("_total")).alias("probability")
-    )
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select(col, (F.col("n") / total).alias("probability"))
 
 
 def class_report(df: DataFrame, col: str, measure: str) -> DataFrame:
@@ -43,10 +41,8 @@ def class_report(df: DataFrame, col: str, measure: str) -> DataFrame:
     stats = df.groupBy(col).agg(
         F.count(F.lit(1)).alias("n"), F.avg(rating(measure)).alias("avg_overall")
     )
-    total = stats.agg(F.sum("n").alias("_total"))
-    return stats.crossJoin(one_row(total)).select(
-        col, "n", (F.col("n") / F.col("_total")).alias("probability"), "avg_overall"
-    )
+    total = stats.agg(F.sum("n")).scalar()
+    return stats.select(col, "n", (F.col("n") / total).alias("probability"), "avg_overall")
 
 
 def column_mean(df: DataFrame, col: str, out: str = "mean") -> DataFrame:
@@ -66,12 +62,13 @@ def class_extremes(df: DataFrame, col: str) -> DataFrame:
     ``min`` skips NULL, so NULL is chosen only when it is the sole candidate.
     """
     counts = _counts(df, col)
-    bounds = counts.agg(F.max("n").alias("_max"), F.min("n").alias("_min"))
-    picked = counts.crossJoin(one_row(bounds)).agg(
-        F.min(F.when(F.col("n") == F.col("_max"), F.col(col))).alias("_major"),
-        F.first("_max", ignorenulls=True).alias("_max"),
-        F.min(F.when(F.col("n") == F.col("_min"), F.col(col))).alias("_minor"),
-        F.first("_min", ignorenulls=True).alias("_min"),
+    top = counts.agg(F.max("n")).scalar()
+    low = counts.agg(F.min("n")).scalar()
+    picked = counts.agg(
+        F.min(F.when(F.col("n") == top, F.col(col))).alias("_major"),
+        F.max(F.when(F.col("n") == top, F.col("n"))).alias("_max"),
+        F.min(F.when(F.col("n") == low, F.col(col))).alias("_minor"),
+        F.max(F.when(F.col("n") == low, F.col("n"))).alias("_min"),
     )
     rows = F.array(
         F.struct(F.lit("majority").alias("kind"), F.col("_major").alias(col), F.col("_max").alias("n")),
@@ -91,25 +88,24 @@ def balance_plan(df: DataFrame, col: str) -> DataFrame:
     ``extra_fraction = (to_add mod n) / n`` and ``keep_fraction = min / n``.
     """
     counts = _counts(df, col)
-    bounds = counts.agg(F.max("n").alias("_max"), F.min("n").alias("_min"))
-    to_add = F.col("_max") - F.col("n")
-    return counts.crossJoin(one_row(bounds)).select(
+    top = counts.agg(F.max("n")).scalar()
+    low = counts.agg(F.min("n")).scalar()
+    to_add = top - F.col("n")
+    return counts.select(
         col,
         "n",
         to_add.alias("to_add"),
         ((to_add - to_add % F.col("n")) / F.col("n")).cast("bigint").alias("full_copies"),
         ((to_add % F.col("n")) / F.col("n")).alias("extra_fraction"),
-        (F.col("_min") / F.col("n")).alias("keep_fraction"),
+        (low / F.col("n")).alias("keep_fraction"),
     )
 
 
 def binned_probabilities(df: DataFrame, col: str, edges: Sequence[float] = DEFAULT_RATING_EDGES) -> DataFrame:
     """Rows and share of all rows in each rating bin, the NULL bin included."""
     counts = df.groupBy(bin_expr(rating(col), edges).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(one_row(total)).select(
-        "bin", "n", (F.col("n") / F.col("_total")).alias("probability")
-    )
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("bin", "n", (F.col("n") / total).alias("probability"))
 
 
 def binned_histogram(df: DataFrame, by: str, col: str, edges: Sequence[float] = DEFAULT_RATING_EDGES) -> DataFrame:

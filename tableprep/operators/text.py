@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.expr import tokens
-from tableprep.operators.joins import broadcast_if_small, one_row
+from tableprep.operators.joins import broadcast_if_small
 
 # Ids of one word are first gathered per block of this many consecutive id
 # values, then the sorted blocks are joined; the sort of a frequent word's
@@ -30,8 +30,9 @@ def _idf(n_docs: Column, doc_freq: Column) -> Column:
     return F.when(doc_freq > 0, F.ln(n_docs / doc_freq))
 
 
-def doc_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_docs"))
+def doc_count(df: DataFrame) -> Column:
+    """The number of rows of ``df``, as a scalar subquery Spark runs once."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 def token_postings(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -100,9 +101,7 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 def word_idf(df: DataFrame, text: str) -> DataFrame:
     """Per word: rows containing it and the unsmoothed ``ln(N / doc_freq)``."""
     docs = _word_occurrences(df, text).where("_first").groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
-    return docs.crossJoin(one_row(doc_count(df))).select(
-        "word", "doc_freq", _idf(F.col("n_docs"), F.col("doc_freq")).alias("idf")
-    )
+    return docs.select("word", "doc_freq", _idf(doc_count(df), F.col("doc_freq")).alias("idf"))
 
 
 def term_stats(df: DataFrame, text: str, terms: DataFrame, term: str = "term", term_id: str = "term_id") -> DataFrame:
@@ -110,18 +109,22 @@ def term_stats(df: DataFrame, text: str, terms: DataFrame, term: str = "term", t
 
     A row counts for a term if one of its tokens equals the term exactly;
     the empty term matches rows with an empty token, NULL text included.
-    Distinct tokens are counted first, then joined to the term list.
+    Each row's distinct tokens are first narrowed to the listed terms (a
+    semi-join against the size-checked term list), so only listed terms
+    are counted, not the whole vocabulary.
     """
-    doc_tokens = df.select(F.explode(F.array_distinct(tokens(text))).alias("_token"))
-    freq = doc_tokens.groupBy("_token").agg(F.count(F.lit(1)).alias("_df"))
     listed = terms.select(term_id, term)
+    wanted = broadcast_if_small(terms.select(F.col(term).alias("_want")).distinct())
+    doc_tokens = df.select(F.explode(F.array_distinct(tokens(text))).alias("_token"))
+    hits = doc_tokens.join(wanted, F.col("_token") == F.col("_want"), "left_semi")
+    freq = hits.groupBy("_token").agg(F.count(F.lit(1)).alias("_df"))
     matched = listed.join(freq, F.col(term) == F.col("_token"), "left")
-    return matched.crossJoin(one_row(doc_count(df))).select(
+    return matched.select(
         term_id,
         term,
-        "n_docs",
+        doc_count(df).alias("n_docs"),
         F.coalesce(F.col("_df"), F.lit(0)).cast("bigint").alias("doc_freq"),
-        _idf(F.col("n_docs"), F.col("_df")).alias("idf"),
+        _idf(doc_count(df), F.col("_df")).alias("idf"),
     )
 
 
@@ -146,9 +149,8 @@ def term_tf_idf(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(contains).alias("doc_freq")
     ).withColumn("idf", _idf(F.col("n_docs"), F.col("doc_freq")))
     tf = F.size(F.filter(toks, lambda t: t == F.lit(term))) / F.size(toks)
-    scores = df.select(key, tf.alias("tf")).crossJoin(one_row(stats.select("idf"))).select(
-        key, "tf", (F.col("tf") * F.col("idf")).alias("tf_idf")
-    )
+    idf = stats.select("idf").scalar()
+    scores = df.select(key, tf.alias("tf")).select(key, "tf", (F.col("tf") * idf).alias("tf_idf"))
     return scores, stats
 
 
@@ -180,7 +182,7 @@ def tf_idf_matrix(df: DataFrame, key: str, text: str) -> DataFrame:
     cells = df.select(key, F.size(toks).alias("_len"), F.explode(per_word).alias("_w")).select(
         key, F.col("_w.word").alias("word"), (F.col("_w.occ") / F.col("_len")).alias("tf")
     )
-    idf = word_idf(df, text).select("word", "idf")
+    idf = broadcast_if_small(word_idf(df, text).select("word", "idf"))
     return cells.join(idf, "word").select(key, "word", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
