@@ -1,7 +1,11 @@
 """The review preparation jobs, each a function of (spark, data folder).
 
-Every job reads the Parquet tables under the given folder and returns a lazy
-DataFrame; nothing is collected. The constants below are the parameters the
+Every job reads the Parquet tables under the given folder. Jobs whose
+results are meant to be kept (lookups, encoded or balanced tables, folds,
+reports, quarantine lists, merged tables) write them into a fresh run folder
+under the session's checkpoint folder and return what they wrote, read back;
+the others return a lazy DataFrame. Nothing is collected to the driver
+except one-row statistics. The constants below are the parameters the
 preparation tasks use.
 """
 
@@ -13,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.expr import RATING_COLUMNS, TEXT_COLUMNS, rating
-from tableprep.operators import cleaning, encoding, sampling, summary, text, upsert
-from tableprep.sources import csv_files, export_files, tables
+from tableprep.operators import cleaning, encoding, sampling, summary, text
+from tableprep.plans import jobs
+from tableprep.sources import csv_files, export_files, tables, versioned
 from tableprep.workspace import new_run_dir
 
 KEY = "id"
@@ -44,15 +49,22 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # Lookups and encoding
 
 
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return new_run_dir(spark, name)
+
+
 def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct company value with a consecutive code (code-point order, NULL last)."""
-    return encoding.lookup_table(_reviews(spark, data_dir), CLASS)
+    """Every distinct company value with a consecutive code (code-point order, NULL last), written as one CSV."""
+    lookup = encoding.lookup_table(_reviews(spark, data_dir), CLASS)
+    return jobs.write_csv(lookup, f"{_run_dir(spark, 'company_lookup')}/lookup", single_file=True)
 
 
 def encode_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review table with ``company`` replaced by its lookup code."""
+    """The review table with ``company`` replaced by its lookup code; writes the lookup and the encoded table."""
     df = _reviews(spark, data_dir)
-    return encoding.dictionary_encode(df, CLASS, encoding.lookup_table(df, CLASS))
+    out = _run_dir(spark, "encode_company")
+    lookup = jobs.write_csv(encoding.lookup_table(df, CLASS), f"{out}/lookup", single_file=True)
+    return jobs.write_csv(encoding.dictionary_encode(df, CLASS, lookup), f"{out}/reviews")
 
 
 def decode_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +77,18 @@ def decode_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup of older (or undated) reviews, extended with companies seen since."""
     df = _reviews(spark, data_dir)
+    table = f"{_run_dir(spark, 'extend_company_lookup')}/lookup"
     older = df.where(~F.coalesce(cleaning.since_date(DATES, CUTOFF), F.lit(False)))
-    return encoding.extend_lookup(encoding.lookup_table(older, CLASS), df, CLASS)
+    versioned.write_version(encoding.lookup_table(older, CLASS), table)
+    extended = encoding.extend_lookup(versioned.read_current(spark, table), df, CLASS)
+    versioned.write_version(extended, table)
+    return versioned.read_current(spark, table)
 
 
 def job_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup of the near-unique job titles, numbered without a single-task window."""
-    return encoding.lookup_table(_reviews(spark, data_dir), "job_title")
+    """Lookup of the near-unique job titles, numbered without a single-task window, written as CSV."""
+    lookup = encoding.lookup_table(_reviews(spark, data_dir), "job_title")
+    return jobs.write_csv(lookup, f"{_run_dir(spark, 'job_title_lookup')}/lookup")
 
 
 # Class statistics
@@ -90,7 +107,8 @@ def balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.class_probabilities(_reviews(spark, data_dir), CLASS)
+    probs = summary.class_probabilities(_reviews(spark, data_dir), CLASS)
+    return jobs.write_csv(probs, f"{_run_dir(spark, 'company_probabilities')}/probabilities", single_file=True)
 
 
 def company_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +116,8 @@ def company_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.group_means(_reviews(spark, data_dir), CLASS, PIVOT_RATINGS)
+    means = summary.group_means(_reviews(spark, data_dir), CLASS, PIVOT_RATINGS)
+    return jobs.write_csv(means, f"{_run_dir(spark, 'company_rating_means')}/pivot", single_file=True)
 
 
 def rating_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +144,8 @@ def yearly_company_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discretize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.discretize(_reviews(spark, data_dir), RATING)
+    binned = encoding.discretize(_reviews(spark, data_dir), RATING)
+    return jobs.write_csv(binned, f"{_run_dir(spark, 'discretize_ratings')}/discretized")
 
 
 def discretize_coded_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +153,8 @@ def discretize_coded_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.normalize(_reviews(spark, data_dir), RATING)
+    scaled = encoding.normalize(_reviews(spark, data_dir), RATING)
+    return jobs.write_csv(scaled, f"{_run_dir(spark, 'normalize_rating')}/normalized")
 
 
 def normalize_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +162,11 @@ def normalize_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.fill_missing_mean(_reviews(spark, data_dir), [RATING])
+    """Missing overall ratings filled with the mean; writes the mean as a report and the filled table."""
+    df = _reviews(spark, data_dir)
+    out = _run_dir(spark, "fill_missing_rating")
+    jobs.write_csv(summary.column_mean(df, RATING), f"{out}/mean", single_file=True)
+    return jobs.write_csv(cleaning.fill_missing_mean(df, [RATING]), f"{out}/fill_missing")
 
 
 def fill_missing_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +178,11 @@ def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_noise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.filter_since_date(_reviews(spark, data_dir), DATES, CUTOFF)
+    """Reviews dated on or after the cutoff; writes how many were removed and the kept rows."""
+    df = _reviews(spark, data_dir)
+    out = _run_dir(spark, "remove_noise")
+    jobs.write_csv(cleaning.filter_audit(df, cleaning.since_date(DATES, CUTOFF)), f"{out}/removed", single_file=True)
+    return jobs.write_csv(cleaning.filter_since_date(df, DATES, CUTOFF), f"{out}/without_noise")
 
 
 def date_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +193,13 @@ def undated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.undated_values(_reviews(spark, data_dir), DATES)
 
 
-def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.bad_ratings(_reviews(spark, data_dir), KEY, RATING_COLUMNS)
+def quarantine_bad_ratings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Rating cells that are neither missing nor numbers, written as a quarantine table.
+
+    With ``strict=True`` the job fails when any cell is listed.
+    """
+    path = f"{_run_dir(spark, 'quarantine_bad_ratings')}/quarantine"
+    return jobs.quarantine_ratings(_reviews(spark, data_dir), KEY, RATING_COLUMNS, path, strict)
 
 
 # Slices, folds and sampling
@@ -176,7 +210,8 @@ def review_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.kfold_split(_reviews(spark, data_dir), KEY, FOLDS)
+    folds = sampling.kfold_split(_reviews(spark, data_dir), KEY, FOLDS)
+    return jobs.write_csv(folds, f"{_run_dir(spark, 'kfold_split')}/folds", partition_by=["fold"])
 
 
 def fold_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,11 +220,22 @@ def fold_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversample_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.oversample(_reviews(spark, data_dir), CLASS, [KEY], SEED)
+    """Oversampled reviews; writes class counts before and after and the result as CSV."""
+    df = _reviews(spark, data_dir)
+    out = _run_dir(spark, "oversample_companies")
+    jobs.write_csv(summary.class_counts(df, CLASS), f"{out}/counts_before", single_file=True)
+    written = jobs.write_csv(sampling.oversample(df, CLASS, [KEY], SEED), f"{out}/oversampled")
+    jobs.write_csv(summary.class_counts(written, CLASS), f"{out}/counts_after", single_file=True)
+    return written
 
 
 def undersample_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.undersample(_reviews(spark, data_dir), CLASS, [KEY], SEED)
+    """Undersampled reviews; writes class counts after sampling and the result as CSV."""
+    df = _reviews(spark, data_dir)
+    out = _run_dir(spark, "undersample_companies")
+    written = jobs.write_csv(sampling.undersample(df, CLASS, [KEY], SEED), f"{out}/undersampled")
+    jobs.write_csv(summary.class_counts(written, CLASS), f"{out}/counts_after", single_file=True)
+    return written
 
 
 def oversample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,18 +255,21 @@ def balanced_training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _reviews(spark, data_dir)
     folds = sampling.kfold_split(df, KEY, FOLDS)
     train = sampling.with_train_folds(folds, "fold", FOLDS)
-    balanced = sampling.oversample_within(train, "train_fold", CLASS, [KEY], SEED)
-    return balanced.select(*df.columns, "train_fold")
+    balanced = sampling.oversample_within(train, "train_fold", CLASS, [KEY], SEED).select(*df.columns, "train_fold")
+    return jobs.write_table_partitioned(balanced, f"{_run_dir(spark, 'balanced_training_folds')}/train", "train_fold")
 
 
 def prepare_balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent reviews, ratings filled, companies encoded, classes balanced exactly, five folds."""
     df = _reviews(spark, data_dir)
+    out = _run_dir(spark, "prepare_balanced_folds")
     recent = cleaning.filter_since_date(df, DATES, CUTOFF)
     filled = cleaning.fill_missing_mean(recent, [RATING])
-    encoded = encoding.dictionary_encode(filled, CLASS, encoding.lookup_table(filled, CLASS))
+    lookup = jobs.write_csv(encoding.lookup_table(filled, CLASS), f"{out}/lookup", single_file=True)
+    encoded = encoding.dictionary_encode(filled, CLASS, lookup)
     balanced = sampling.undersample(encoded, CLASS, [KEY], SEED, exact=True)
-    return sampling.kfold_split(balanced, KEY, FOLDS)
+    folds = sampling.kfold_split(balanced, KEY, FOLDS)
+    return jobs.write_table_partitioned(folds, f"{out}/folds", "fold")
 
 
 # Text
@@ -235,7 +284,8 @@ def text_field_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.inverted_index(text.token_postings(_reviews(spark, data_dir), KEY, SUMMARY), KEY)
+    index = text.inverted_index(text.token_postings(_reviews(spark, data_dir), KEY, SUMMARY), KEY)
+    return jobs.write_csv(index, f"{_run_dir(spark, 'inverted_index')}/inverted_index")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +297,11 @@ def word_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tf_idf_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = text.term_tf_idf(_reviews(spark, data_dir), KEY, SUMMARY, TERM)
-    return scores
+    """TF-IDF of ``work`` per review; writes the (N, df, idf) report and the scores."""
+    scores, stats = text.term_tf_idf(_reviews(spark, data_dir), KEY, SUMMARY, TERM)
+    out = _run_dir(spark, "tf_idf_work")
+    jobs.write_csv(stats, f"{out}/idf", single_file=True)
+    return jobs.write_csv(scores, f"{out}/tf_idf")
 
 
 def tf_idf_padded_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,8 +360,10 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_doubled_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tables.export_lines(spark, data_dir)
-    return export_files.strip_doubled_quotes(lines).select("file", "line_no", "value")
+    """Export lines without doubled quotes; also written as text, one folder per export file."""
+    cleaned = export_files.strip_doubled_quotes(tables.export_lines(spark, data_dir)).select("file", "line_no", "value")
+    jobs.write_lines_per_file(cleaned, f"{_run_dir(spark, 'strip_doubled_quotes')}/lines")
+    return cleaned
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,20 +371,24 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_files.scan_reviews(tables.export_lines(spark, data_dir))
+    """Valid export records loaded into a review table (headers checked, invalid records quarantined)."""
+    out = jobs.ingest_exports(tables.export_lines(spark, data_dir), _run_dir(spark, "csv_scan_reviews"))
+    return out["reviews"].select("file", "line_no", *export_files.REVIEW_COLUMNS)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_files.quarantine(tables.export_lines(spark, data_dir))
+    """Export records that cannot be loaded as they stand, written as a quarantine table."""
+    records = export_files.quarantine(tables.export_lines(spark, data_dir))
+    return jobs.write_table(records, f"{_run_dir(spark, 'quarantine_bad_records')}/quarantine")
 
 
 def upsert_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = export_files.scan_reviews_with_time(tables.export_lines(spark, data_dir))
-    return upsert.latest_per_key(records, KEY, ["exported_at", "line_no"], export_files.REVIEW_COLUMNS)
+    """The export files merged into a new review table, newest export winning per id."""
+    return jobs.merge_exports(tables.export_lines(spark, data_dir), f"{_run_dir(spark, 'upsert_review_exports')}/reviews")
 
 
 def merge_exports_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = export_files.scan_reviews_with_time(tables.export_lines(spark, data_dir))
-    target = _reviews(spark, data_dir)
-    return upsert.upsert(target, records, KEY, ["exported_at", "line_no"], export_files.REVIEW_COLUMNS)
+    """The export files merged into a copy of the review table, newer records replacing rows."""
+    root = f"{_run_dir(spark, 'merge_exports_into_reviews')}/reviews"
+    return jobs.merge_exports(tables.export_lines(spark, data_dir), root, initial=_reviews(spark, data_dir))
 

@@ -1,0 +1,54 @@
+"""Tables updated in place by writing a new version next to the old ones.
+
+A table folder holds ``version=<n>`` subfolders and a small ``_versions`` log
+naming the versions written. Readers take the newest logged version, so
+writing a new version replaces the table for every later reader without
+deleting the earlier files, and a writer that dies before logging leaves the
+current version untouched.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_versions"
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The newest logged version, or None for a table never written."""
+    try:
+        row = spark.read.parquet(_log_path(root)).agg(F.max("version")).first()
+    except AnalysisException:
+        return None
+    return None if row[0] is None else int(row[0])
+
+
+def write_version(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the table's next version and log it; returns the version number."""
+    spark = df.sparkSession
+    latest = current_version(spark, root)
+    version = 0 if latest is None else latest + 1
+    df.write.mode("errorifexists").parquet(version_path(root, version))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(version, now)], "version int, written_at timestamp").coalesce(1).write.mode(
+        "append"
+    ).parquet(_log_path(root))
+    return version
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of the table."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no version of {root} has been written")
+    return spark.read.parquet(version_path(root, version))

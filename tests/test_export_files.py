@@ -152,3 +152,20 @@ def test_upsert_is_order_free(spark):
         records.unionByName(records), "id", ["exported_at", "line_no"], export_files.REVIEW_COLUMNS
     )
     assert normalise(once.collect()) == normalise(twice.collect())
+
+
+def test_merge_is_idempotent_and_order_free(spark, sf001):
+    import tempfile
+
+    from tableprep.plans import jobs
+
+    lines = tables.export_lines(spark, sf001)
+    names = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    everything = tempfile.mkdtemp(prefix="tableprep-merge-") + "/all"
+    once = normalise(jobs.merge_exports(lines, everything).collect())
+    again = normalise(jobs.merge_exports(lines, everything).collect())
+    assert once == again
+    one_by_one = tempfile.mkdtemp(prefix="tableprep-merge-") + "/one"
+    for name in reversed(names):
+        last = jobs.merge_exports(lines.where(lines.file == name), one_by_one)
+    assert normalise(last.collect()) == once
