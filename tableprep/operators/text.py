@@ -128,6 +128,25 @@ def term_stats(df: DataFrame, text: str, terms: DataFrame, term: str = "term", t
     )
 
 
+def term_idf(df: DataFrame, text: str, term: str, match: str = "token") -> DataFrame:
+    """One row ``(n_docs, doc_freq, idf)`` for one term; see :func:`term_tf_idf` for the rules."""
+    return _term_stats_row(df, text, term, match)
+
+
+def _contains_term(text: str, term: str, match: str) -> Column:
+    if match == "token":
+        return F.array_contains(tokens(text), F.lit(term))
+    if match == "padded":
+        return F.coalesce(F.col(text), F.lit("")).contains(f" {term} ")
+    raise ValueError(f"unknown match rule {match!r}")
+
+
+def _term_stats_row(df: DataFrame, text: str, term: str, match: str) -> DataFrame:
+    contains = _contains_term(text, term, match)
+    stats = df.agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(contains).alias("doc_freq"))
+    return stats.withColumn("idf", _idf(F.col("n_docs"), F.col("doc_freq")))
+
+
 def term_tf_idf(
     df: DataFrame, key: str, text: str, term: str, match: str = "token"
 ) -> tuple[DataFrame, DataFrame]:
@@ -139,15 +158,7 @@ def term_tf_idf(
     only when the text holds the term with a space on each side.
     """
     toks = tokens(text)
-    if match == "token":
-        contains = F.array_contains(toks, F.lit(term))
-    elif match == "padded":
-        contains = F.coalesce(F.col(text), F.lit("")).contains(f" {term} ")
-    else:
-        raise ValueError(f"unknown match rule {match!r}")
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n_docs"), F.count_if(contains).alias("doc_freq")
-    ).withColumn("idf", _idf(F.col("n_docs"), F.col("doc_freq")))
+    stats = _term_stats_row(df, text, term, match)
     tf = F.size(F.filter(toks, lambda t: t == F.lit(term))) / F.size(toks)
     idf = stats.select("idf").scalar()
     scores = df.select(key, tf.alias("tf")).select(key, "tf", (F.col("tf") * idf).alias("tf_idf"))
