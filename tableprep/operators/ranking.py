@@ -40,7 +40,7 @@ def global_positions(
 ) -> DataFrame:
     """Add ``out``: the number of rows (or summed ``weight``) before each row.
 
-    Rows are ordered by ``order`` (ties broken arbitrarily but stably). With
+    Rows are ordered by ``order`` (ties broken by a row hash). With
     ``group`` the count restarts in every group (NULL is a group, sorted
     last), and a group as large as a third of the table is still spread over
     many partitions, because the range partitioning splits on the order
@@ -50,7 +50,11 @@ def global_positions(
     shared_root(df.sparkSession)
     n_parts = partitions or _range_partitions(df)
     w = weight if weight is not None else F.lit(1)
-    keyed = df.withColumn("_rank_w", w.cast("bigint")).withColumn(_TIE, F.monotonically_increasing_id())
+    # Ties in the order are broken by a hash of the whole row, which a retried
+    # task recomputes identically; rows equal in every column may tie, and
+    # any order among them gives the same result.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]) if df.columns else F.lit(0)
+    keyed = df.withColumn("_rank_w", w.cast("bigint")).withColumn(_TIE, row_hash)
     lead = [F.col(group).asc_nulls_last()] if group else []
     sort_cols = lead + list(order) + [F.col(_TIE).asc()]
     stored = (
