@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tableprep.functions.expr import DECIMAL_NUMBER, edge_trimmed, rating, review_date, whole_number
 
 
-def fill_missing_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def fill_missing_mean(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     """Turn each of ``cols`` into a double rating, filling missing values with its mean.
 
     The means come from one global aggregate that Spark runs once as a scalar
     subquery; a column without any present rating stays NULL.
     """
+    cols = [cols] if isinstance(cols, str) else list(cols)
     means = df.agg(F.struct(*[F.avg(rating(c)).alias(f"m{i}") for i, c in enumerate(cols)])).scalar()
     index = {c: i for i, c in enumerate(cols)}
     return df.select(

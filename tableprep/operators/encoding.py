@@ -48,12 +48,15 @@ def extend_lookup(old: DataFrame, df: DataFrame, col: str, code: str = "id") ->
     return old.select(col, F.col(code).cast("bigint")).unionByName(added)
 
 
-def dictionary_encode(df: DataFrame, col: str, lookup: DataFrame, code: str = "id") -> DataFrame:
+def dictionary_encode(df: DataFrame, col: str, lookup: DataFrame | None = None, code: str = "id") -> DataFrame:
     """Replace ``col`` with its code from ``lookup``, keeping every row and column order.
 
+    Without a lookup, one is built from ``df`` itself (:func:`lookup_table`).
     A NULL value stays NULL. The lookup's code column is renamed before the
     join, so an input that has its own ``id`` column is not confused with it.
     """
+    if lookup is None:
+        lookup = lookup_table(df, col, code)
     codes = lookup.select(F.col(col).alias("_enc_value"), F.col(code).alias("_enc_code"))
     joined = df.join(broadcast_if_small(codes), F.col(col) == F.col("_enc_value"), "left")
     return joined.select(*[F.col("_enc_code").alias(c) if c == col else F.col(c) for c in df.columns])
@@ -81,10 +84,24 @@ def discretize(df: DataFrame, col: str, edges: Sequence[float] = DEFAULT_RATING_
     return df.withColumn(col, bin_expr(rating(col), edges))
 
 
-def normalize(df: DataFrame, col: str, divisor: float = 5.0, out: str = "value") -> DataFrame:
-    """Drop ``col`` and append ``out`` = the row's own rating divided by ``divisor``."""
+def _checked_rating(col: str, strict: bool):
+    """The rating of ``col``; with ``strict``, a value that is neither missing nor a number fails the job."""
+    value = rating(col)
+    if not strict:
+        return value
+    junk = F.col(col).isNotNull() & (F.col(col) != F.lit("none")) & value.isNull()
+    message = F.concat(F.lit(f"{col} is not a number: "), F.col(col))
+    return F.when(junk, F.raise_error(message).cast("double")).otherwise(value)
+
+
+def normalize(df: DataFrame, col: str, divisor: float = 5.0, out: str = "value", strict: bool = False) -> DataFrame:
+    """Drop ``col`` and append ``out`` = the row's own rating divided by ``divisor``.
+
+    Missing ratings give NULL; with ``strict=True`` a rating that is neither
+    missing nor a number stops the job with an error instead.
+    """
     others = [c for c in df.columns if c != col]
-    return df.select(*others, (rating(col) / F.lit(float(divisor))).alias(out))
+    return df.select(*others, (_checked_rating(col, strict) / F.lit(float(divisor))).alias(out))
 
 
 def normalize_in_place(df: DataFrame, cols: Sequence[str], divisor: float = 5.0) -> DataFrame:

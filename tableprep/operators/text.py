@@ -70,14 +70,14 @@ def merge_index_fragments(fragments: DataFrame) -> DataFrame:
     return merged.select("word", F.array_join(F.transform("_parts", lambda p: p["_text"]), " ").alias("documents"))
 
 
-def inverted_index(postings: DataFrame, key: str = "id") -> DataFrame:
-    """Each word with the ids of all its occurrences, ascending, joined by spaces.
+def inverted_index(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Each word of ``text`` with the ``key`` of all its occurrences, ascending, joined by spaces.
 
-    The ids are first sorted within blocks of consecutive id values, then the
-    blocks are concatenated in order, so no single task sorts all the ids of
-    a very common word.
+    An id repeats once per occurrence. The ids are first sorted within
+    blocks of consecutive id values, then the blocks are concatenated in
+    order, so no single task sorts all the ids of a very common word.
     """
-    return merge_index_fragments(index_fragments(postings, key))
+    return merge_index_fragments(index_fragments(token_postings(df, key, text), key))
 
 
 def _word_occurrences(df: DataFrame, text: str, extra: Sequence[str] = ()) -> DataFrame:

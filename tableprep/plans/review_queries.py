@@ -284,7 +284,7 @@ def text_field_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = text.inverted_index(text.token_postings(_reviews(spark, data_dir), KEY, SUMMARY), KEY)
+    index = text.inverted_index(_reviews(spark, data_dir), KEY, SUMMARY)
     return jobs.write_csv(index, f"{_run_dir(spark, 'inverted_index')}/inverted_index")
 
 

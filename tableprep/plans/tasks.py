@@ -105,8 +105,7 @@ def _task_6(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:
 
 
 def _task_7(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:
-    postings = text.token_postings(reviews, q.KEY, q.SUMMARY)
-    run.write(text.inverted_index(postings, q.KEY), "inverted_index")
+    run.write(text.inverted_index(reviews, q.KEY, q.SUMMARY), "inverted_index")
 
 
 def _task_8(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:

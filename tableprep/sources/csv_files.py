@@ -38,14 +38,16 @@ READ_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read CSV files in the export dialect; without a schema every column is a string.
 
     ``multiLine`` is on so quoted line breaks stay inside their field; that
     makes Spark read each file in one task, which is why exports are written
     as many moderate part files.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, **options})
+    reader = spark.read.options(**{**READ_OPTIONS, "header": str(header).lower(), **options})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

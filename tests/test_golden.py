@@ -133,7 +133,7 @@ def test_unseen_term_gives_null(small):
 def test_postings_and_index(small):
     postings = text.token_postings(small, "id", "summary")
     assert postings.count() == 23
-    index = {r["word"]: r["documents"] for r in text.inverted_index(postings, "id").collect()}
+    index = {r["word"]: r["documents"] for r in text.inverted_index(small, "id", "summary").collect()}
     assert len(index) == 12
     assert index["work"] == "1 2 3 6 6 10"
     assert (index["Work"], index["work,"], index["more"]) == ("4", "4", "6 6")
@@ -160,6 +160,21 @@ def test_null_class_and_ties(spark):
     assert ext == {"majority": (None, 2), "minority": ("z", 1)}
 
 
+def test_strict_normalize_fails_on_junk(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([(1, "4.0"), (2, None), (3, "none")], "id bigint, overall_ratings string")
+    assert [r["value"] for r in encoding.normalize(df, "overall_ratings", strict=True).orderBy("id").collect()] == [0.8, None, None]
+    junk = spark.createDataFrame([(1, "4.0"), (2, "five")], "id bigint, overall_ratings string")
+    with pytest.raises(PySparkException):
+        encoding.normalize(junk, "overall_ratings", strict=True).collect()
+    assert encoding.normalize(junk, "overall_ratings").count() == 2
+
+
+def test_encode_builds_its_own_lookup(small):
+    assert by_id(encoding.dictionary_encode(small, "company"), "company") == [0] * 7 + [1] * 3 + [2] * 2
+
+
 def test_all_null_measure_stays_null(spark):
     df = spark.createDataFrame([(1, None), (2, "none")], "id bigint, overall_ratings string")
     assert {r["overall_ratings"] for r in cleaning.fill_missing_mean(df, ["overall_ratings"]).collect()} == {None}
