@@ -23,6 +23,8 @@ from tableprep.operators.summary import balance_plan
 # Above this many copies of one row, the copies are generated in chunks
 # spread over the cluster instead of by the single task that holds the row.
 COPY_CHUNK = 10_000
+# Rows per bucket (about) when ranking the rows of a class by their seeded draw.
+DRAW_BUCKET_ROWS = 1 << 18
 
 
 def _numeric_key(df: DataFrame, key: str) -> Column:
@@ -57,10 +59,6 @@ def kfold_split(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataF
     )
 
 
-# Rows per bucket when ranking rows of a class by their seeded draw.
-DRAW_BUCKET_ROWS = 1 << 16
-
-
 def rank_by_draw(df: DataFrame, group: str, draw: str, size: str, out: str = "_pos") -> DataFrame:
     """Add ``out``: each row's 0-based rank by ``draw`` within its ``group``.
 
