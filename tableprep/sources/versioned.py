@@ -24,23 +24,29 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The newest logged version, or None for a table never written."""
+def current_entry(spark: SparkSession, root: str) -> tuple[int, int | None] | None:
+    """The newest logged ``(version, tag)``, or None for a table never written."""
     try:
-        row = spark.read.parquet(_log_path(root)).agg(F.max("version")).first()
+        row = spark.read.parquet(_log_path(root)).orderBy(F.col("version").desc()).select("version", "tag").first()
     except AnalysisException:
         return None
-    return None if row[0] is None else int(row[0])
+    return None if row is None else (int(row["version"]), row["tag"])
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The newest logged version, or None for a table never written."""
+    entry = current_entry(spark, root)
+    return None if entry is None else entry[0]
 
 
-def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the table's next version and log it; returns the version number."""
+def write_version(df: DataFrame, root: str, tag: int | None = None) -> int:
+    """Write ``df`` as the table's next version and log it (with an optional ``tag``); returns the version."""
     spark = df.sparkSession
     latest = current_version(spark, root)
     version = 0 if latest is None else latest + 1
     df.write.mode("errorifexists").parquet(version_path(root, version))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(version, now)], "version int, written_at timestamp").coalesce(1).write.mode(
+    spark.createDataFrame([(version, tag, now)], "version int, tag bigint, written_at timestamp").coalesce(1).write.mode(
         "append"
     ).parquet(_log_path(root))
     return version

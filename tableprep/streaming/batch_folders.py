@@ -5,12 +5,22 @@ commit protocol moves the files into place and writes ``_SUCCESS`` only when
 the write job succeeds, so a batch replayed after a failure finds either a
 committed folder (and skips the write) or no data files (and writes them).
 Readers see all batches as one table with a ``batch`` partition column.
+
+Compaction merges the batches written so far into a snapshot (a new version
+of ``<root>/_compacted``, tagged with the last batch it covers). Readers then
+take the snapshot plus only the batches after it, so reading stays bounded
+however many batches a long-running job has written. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tableprep.sources import versioned
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -37,3 +47,35 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All committed batches, with their ``batch`` number as a column."""
     return spark.read.option("basePath", root).parquet(root)
+
+
+def _compacted_root(root: str) -> str:
+    return f"{root.rstrip('/')}/_compacted"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest snapshot (if any) plus every committed batch written after it."""
+    batches = read_batches(spark, root)
+    entry = versioned.current_entry(spark, _compacted_root(root))
+    if entry is None:
+        return batches
+    snapshot = versioned.read_current(spark, _compacted_root(root))
+    later = batches.where(F.col("batch") > F.lit(entry[1]))
+    return snapshot.unionByName(later.select(*snapshot.columns))
+
+
+def compact(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Merge the snapshot and the batches after it into a new snapshot; returns the last batch covered.
+
+    ``merge`` turns a union of batch rows (with their ``batch`` column) into
+    fewer rows of the same columns that read the same way.
+    """
+    batches = read_batches(spark, root)
+    entry = versioned.current_entry(spark, _compacted_root(root))
+    covered = -1 if entry is None else int(entry[1])
+    newest = batches.agg(F.max("batch")).first()[0]
+    if newest is None or newest <= covered:
+        return None if entry is None else covered
+    rows = read_current(spark, root).where(F.col("batch") <= F.lit(newest))
+    versioned.write_version(merge(rows), _compacted_root(root), tag=int(newest))
+    return int(newest)
