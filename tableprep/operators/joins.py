@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.workspace import shared_root
+from tableprep.workspace import materialize
 
 # Largest row count a side may have before it is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -14,12 +14,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a (usually small) side once, and broadcast it if it has at most ``max_rows`` rows.
 
-    The side is checkpointed to the shared checkpoint folder, so counting it
-    does not run its plan a second time and the join reads the stored rows.
-    Above the bound it is left to a shuffle join, where adaptive execution
-    still splits hot keys.
+    The side is written once to the shared folder, so counting it does not
+    run its plan a second time and the join reads the stored rows. Above the
+    bound it is left to a shuffle join, where adaptive execution still
+    splits hot keys.
     """
-    shared_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = materialize(df, "join-side")
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 

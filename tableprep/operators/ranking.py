@@ -2,12 +2,13 @@
 
 A plain ``row_number().over(Window.orderBy(...))`` moves the whole table
 into one task. Here the rows are range-partitioned and sorted within each
-partition, then checkpointed, so partition contents and their order stay
-fixed even when a lost task is recomputed. Each stored row's number within
-its partition comes from ``monotonically_increasing_id`` (partition id in
-the upper bits, row number in the lower 33), and a table with one row per
-(partition, group) supplies the offsets. Reading the result again costs a
-scan of the checkpoint and a broadcast join, with no shuffle.
+partition; each row's partition and number within it come from
+``monotonically_increasing_id`` (partition id in the upper bits, row number
+in the lower 33) and are stored with the rows in a table written once to the
+shared folder. Ties in the order are broken by a row hash, so a retried task
+numbers its rows the same way. A table with one row per (partition, group)
+supplies the offsets; reading the result again costs a scan of the stored
+table and a broadcast join, with no shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.operators.joins import broadcast_if_small
-from tableprep.workspace import shared_root
+from tableprep.workspace import materialize
 
 _TIE = "_rank_tie"
 _ROW_BITS = 33
@@ -47,7 +48,6 @@ def global_positions(
     columns too. With ``total`` the group's (or table's) full count is added
     as a column as well.
     """
-    shared_root(df.sparkSession)
     n_parts = partitions or _range_partitions(df)
     w = weight if weight is not None else F.lit(1)
     # Ties in the order are broken by a hash of the whole row, which a retried
@@ -57,16 +57,19 @@ def global_positions(
     keyed = df.withColumn("_rank_w", w.cast("bigint")).withColumn(_TIE, row_hash)
     lead = [F.col(group).asc_nulls_last()] if group else []
     sort_cols = lead + list(order) + [F.col(_TIE).asc()]
-    stored = (
+    ranged = (
         keyed.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .drop(_TIE)
-        .checkpoint(eager=True)
+        .withColumn("_rank_mid", F.monotonically_increasing_id())
     )
-    numbered = stored.withColumn("_rank_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_rank_mid", _ROW_BITS).alias("_rank_part"),
-        F.col("_rank_mid").bitwiseAND((1 << _ROW_BITS) - 1).alias("_rank_idx"),
+    numbered = materialize(
+        ranged.select(
+            "*",
+            F.shiftright("_rank_mid", _ROW_BITS).alias("_rank_part"),
+            F.col("_rank_mid").bitwiseAND((1 << _ROW_BITS) - 1).alias("_rank_idx"),
+        ),
+        "ranked",
     )
     # Within a partition, row i's position in its group is the weight of the
     # group's rows in earlier partitions plus the weight of its own earlier
