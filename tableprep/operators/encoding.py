@@ -13,7 +13,7 @@ from tableprep.operators.ranking import global_positions
 
 # Bin edges for ratings from 0 to 5: bin i holds values up to edge i, the last bin the rest.
 DEFAULT_RATING_EDGES = (1, 2, 3, 4)
-# The edges the original tasks used; their fourth edge of 14 folds 4.5 and 5 into bin 4.
+# The coded edge set: its fourth edge of 14 folds 4.5 and 5 into bin 4 and leaves bin 5 empty.
 CODED_RATING_EDGES = (1, 2, 3, 14)
 
 

@@ -9,7 +9,7 @@ import pytest
 from tableprep.operators import upsert
 from tableprep.plans import review_queries
 from tableprep.sources import export_files, tables
-from tests import export_reference as ref
+from tests import sequential_reader as ref
 from tests.compare import normalise
 
 LINE_SCHEMA = "file string, exported_at timestamp, line_no bigint, value string"
