@@ -25,11 +25,6 @@ _TIE = "_rank_tie"
 _ROW_BITS = 33
 
 
-def _range_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -48,7 +43,6 @@ def global_positions(
     columns too. With ``total`` the group's (or table's) full count is added
     as a column as well.
     """
-    n_parts = partitions or _range_partitions(df)
     w = weight if weight is not None else F.lit(1)
     # Ties in the order are broken by a hash of the whole row, which a retried
     # task recomputes identically; rows equal in every column may tie, and
@@ -57,9 +51,12 @@ def global_positions(
     keyed = df.withColumn("_rank_w", w.cast("bigint")).withColumn(_TIE, row_hash)
     lead = [F.col(group).asc_nulls_last()] if group else []
     sort_cols = lead + list(order) + [F.col(_TIE).asc()]
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions by size; merged partitions are still contiguous
+    # ranges in order, so the numbering below stays valid.
+    exchanged = keyed.repartitionByRange(partitions, *sort_cols) if partitions else keyed.repartitionByRange(*sort_cols)
     ranged = (
-        keyed.repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        exchanged.sortWithinPartitions(*sort_cols)
         .drop(_TIE)
         .withColumn("_rank_mid", F.monotonically_increasing_id())
     )

@@ -40,8 +40,7 @@ def write_lines_per_file(lines: DataFrame, path: str, col: str = "value") -> Non
     partition, so a large file is written by several tasks as consecutive
     part files whose order (by part number) is the line order.
     """
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(n, "file", "line_no").sortWithinPartitions("file", "line_no")
+    ordered = lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
     ordered.select("file", col).write.mode("errorifexists").partitionBy("file").text(path)
 
 

@@ -1,15 +1,17 @@
 """Distributed positions equal a plain sort, with ties, groups, NULLs and a hot group."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableprep.operators.encoding import extend_lookup, lookup_table
 from tableprep.operators.ranking import global_positions
 
 
-def test_positions_match_sorted_order(spark):
+@pytest.mark.parametrize("partitions", [None, 1, 5, 40])
+def test_positions_match_sorted_order(spark, partitions):
     rows = [(i % 37, f"g{i % 3}") for i in range(500)] + [(None, "g0"), (None, None)]
     df = spark.createDataFrame(rows, "k int, g string").repartition(5)
-    got = global_positions(df, [F.col("k").asc_nulls_last()], out="pos", total="n").collect()
+    got = global_positions(df, [F.col("k").asc_nulls_last()], out="pos", total="n", partitions=partitions).collect()
     assert sorted(r["pos"] for r in got) == list(range(len(rows)))
     assert {r["n"] for r in got} == {len(rows)}
     by_pos = sorted(got, key=lambda r: r["pos"])
