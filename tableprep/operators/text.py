@@ -100,7 +100,8 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 
 def word_idf(df: DataFrame, text: str) -> DataFrame:
     """Per word: rows containing it and the unsmoothed ``ln(N / doc_freq)``."""
-    docs = _word_occurrences(df, text).where("_first").groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    distinct_words = df.select(F.explode(F.array_distinct(_words(text))).alias("word"))
+    docs = distinct_words.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     return docs.select("word", "doc_freq", _idf(doc_count(df), F.col("doc_freq")).alias("idf"))
 
 
@@ -193,7 +194,9 @@ def tf_idf_matrix(df: DataFrame, key: str, text: str) -> DataFrame:
     cells = df.select(key, F.size(toks).alias("_len"), F.explode(per_word).alias("_w")).select(
         key, F.col("_w.word").alias("word"), (F.col("_w.occ") / F.col("_len")).alias("tf")
     )
-    idf = broadcast_if_small(word_idf(df, text).select("word", "idf"))
+    # Each cell is one (row, distinct word), so counting cells per word gives its document frequency.
+    docs = cells.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    idf = broadcast_if_small(docs.select("word", _idf(doc_count(df), F.col("_df")).alias("idf")))
     return cells.join(idf, "word").select(key, "word", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
