@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,21 @@ def ingest_exports(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     """
     root = root.rstrip("/")
     spark = lines.sparkSession
-    records = export_files.export_records(lines)
-    loadable = F.col("reason").isNull() | F.col("reason").isin(export_files.TOO_FEW_FIELDS, export_files.TOO_MANY_FIELDS)
-    headers = write_table(export_files.header_check(lines), f"{root}/headers")
-    quarantine = write_table(records.where(F.col("reason").isNotNull()).select("file", "line_no", "reason"), f"{root}/quarantine")
-    valid = records.where(loadable).select("file", "exported_at", "line_no", *export_files.REVIEW_COLUMNS)
-    valid.write.mode("append").parquet(f"{root}/reviews")
+    # The parsed records feed two writes; they are kept on the executors'
+    # disks for this job only (a lost block is recomputed from its lineage).
+    records = export_files.export_records(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        loadable = F.col("reason").isNull() | F.col("reason").isin(
+            export_files.TOO_FEW_FIELDS, export_files.TOO_MANY_FIELDS
+        )
+        headers = write_table(export_files.header_check(lines), f"{root}/headers")
+        quarantine = write_table(
+            records.where(F.col("reason").isNotNull()).select("file", "line_no", "reason"), f"{root}/quarantine"
+        )
+        valid = records.where(loadable).select("file", "exported_at", "line_no", *export_files.REVIEW_COLUMNS)
+        valid.write.mode("append").parquet(f"{root}/reviews")
+    finally:
+        records.unpersist()
     return {"headers": headers, "quarantine": quarantine, "reviews": spark.read.parquet(f"{root}/reviews")}
 
 
