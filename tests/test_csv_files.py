@@ -48,3 +48,20 @@ def test_single_sink_writes_one_file(spark):
     csv_files.csv_sink_single(df, folder)
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
     assert csv_files.csv_scan(spark, folder, schema="id bigint, s string").count() == 100
+
+
+def test_lines_written_per_file_in_order(spark):
+    from tableprep.plans import jobs
+
+    rows = [(f"f{f}.csv", n, f"line {n} of {f}") for f in range(3) for n in range(1, 400)]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, value string").repartition(5)
+    folder = os.path.join(tempfile.mkdtemp(prefix="tableprep-lines-"), "out")
+    jobs.write_lines_per_file(lines, folder)
+    for f in range(3):
+        part_dir = os.path.join(folder, f"file=f{f}.csv")
+        parts = sorted(p for p in os.listdir(part_dir) if p.startswith("part-"))
+        text = []
+        for p in parts:
+            with open(os.path.join(part_dir, p), encoding="utf-8") as handle:
+                text += handle.read().splitlines()
+        assert text == [f"line {n} of {f}" for n in range(1, 400)]
