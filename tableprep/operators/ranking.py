@@ -88,7 +88,11 @@ def global_positions(
     cond = F.col("_rank_part") == F.col("_o_part")
     if group:
         cond = cond & F.col(group).eqNullSafe(F.col("_o_group"))
-    joined = numbered.join(broadcast_if_small(offsets), cond, "inner")
+    # Without groups the offsets have one row per range partition, at most
+    # the session's shuffle partition count, so they are broadcast as they
+    # are; with groups their size also depends on the number of groups.
+    small = F.broadcast(offsets) if not group else broadcast_if_small(offsets)
+    joined = numbered.join(small, cond, "inner")
     if weight is None:
         here = F.col("_rank_idx") - F.col("_rank_first")
     else:
