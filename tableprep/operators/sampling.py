@@ -25,6 +25,25 @@ from tableprep.operators.summary import balance_plan
 COPY_CHUNK = 10_000
 # Rows per bucket (about) when ranking the rows of a class by their seeded draw.
 DRAW_BUCKET_ROWS = 1 << 18
+# Rows sharing one key above which identical rows are first collapsed into one
+# weighted row, so that such a group is never numbered inside a single task.
+HOT_KEY_ROWS = 1 << 18
+
+
+def largest_key_group(df: DataFrame, key: Sequence[str]) -> int:
+    """Rows of the most frequent key value (a key-only aggregate, combined per task)."""
+    top = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
+def collapse_copies(df: DataFrame, out: str = "_copies") -> DataFrame:
+    """Identical rows as one row each with their count in ``out``.
+
+    Partial aggregation merges copies on each executor before the shuffle,
+    so even a group of copies holding a third of the table arrives as one
+    row per task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out))
 
 
 def _numeric_key(df: DataFrame, key: str) -> Column:
@@ -50,6 +69,8 @@ def kfold_split(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataF
     ``p div size``; the last ``N mod k`` rows are left out, and ``N < k``
     gives no rows.
     """
+    if largest_key_group(df, [key]) > HOT_KEY_ROWS:
+        return _kfold_collapsed(df, key, k, out)
     ranked = global_positions(df, [_numeric_key(df, key).asc_nulls_last()], out="_fold_pos", total="_fold_n")
     size = F.floor(F.col("_fold_n") / F.lit(k))
     return (
@@ -59,7 +80,31 @@ def kfold_split(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataF
     )
 
 
-def rank_by_draw(df: DataFrame, group: str, draw: str, size: str, out: str = "_pos") -> DataFrame:
+def _kfold_collapsed(df: DataFrame, key: str, k: int, out: str) -> DataFrame:
+    """K folds when one key holds very many rows: rank identical rows as one weighted row.
+
+    A collapsed row with ``c`` copies starting at rank ``s`` covers ranks
+    ``s`` to ``s + c - 1``; its copies are split over the folds those ranks
+    fall in and expanded again in chunks.
+    """
+    collapsed = collapse_copies(df)
+    ranked = global_positions(
+        collapsed, [_numeric_key(df, key).asc_nulls_last()], out="_s", weight=F.col("_copies"), total="_n"
+    )
+    size = F.floor(F.col("_n") / F.lit(k))
+    lo = F.col("_s")
+    hi = F.least(F.col("_s") + F.col("_copies"), size * F.lit(k))
+    spans = ranked.where((size > 0) & (hi > lo)).withColumn(
+        out, F.explode(F.sequence(F.floor(lo / size), F.floor((hi - 1) / size)))
+    )
+    in_fold = F.least(hi, (F.col(out) + 1) * size) - F.greatest(lo, F.col(out) * size)
+    placed = spans.withColumn("_in_fold", in_fold).withColumn(out, F.col(out).cast("int"))
+    return replicate(placed, F.col("_in_fold")).select(*df.columns, out)
+
+
+def rank_by_draw(
+    df: DataFrame, group: str, draw: str, size: str, out: str = "_pos", weight: str | None = None
+) -> DataFrame:
     """Add ``out``: each row's 0-based rank by ``draw`` within its ``group``.
 
     ``size`` holds the group's row count. Draws are uniform, so cutting
@@ -67,21 +112,31 @@ def rank_by_draw(df: DataFrame, group: str, draw: str, size: str, out: str = "_p
     of about that many rows, even for a group holding a third of the table.
     Rows are numbered within their bucket, and a table with one row per
     bucket supplies each bucket's offset. Buckets depend only on the draw,
-    so a recomputed task finds the same rows in the same bucket.
+    so a recomputed task finds the same rows in the same bucket. With
+    ``weight``, each row stands for that many rows and ``out`` is the total
+    weight of the rows before it.
     """
     n_buckets = F.greatest(F.ceil(F.col(size) / F.lit(DRAW_BUCKET_ROWS)), F.lit(1))
     bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(draw) * n_buckets), n_buckets - 1).cast("bigint"))
+    w = F.col(weight) if weight else F.lit(1)
     counts = bucketed.groupBy(F.col(group).alias("_bgroup"), F.col("_bucket").alias("_bb")).agg(
-        F.count(F.lit(1)).alias("_bn")
+        F.sum(w).alias("_bn")
     )
     earlier = Window.partitionBy("_bgroup").orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bgroup", "_bb", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_boff"))
     cond = F.col(group).eqNullSafe(F.col("_bgroup")) & (F.col("_bucket") == F.col("_bb"))
     placed = bucketed.join(broadcast_if_small(offsets), cond, "inner")
     within = Window.partitionBy(group, "_bucket").orderBy(F.col(draw).asc())
-    return placed.withColumn(out, F.col("_boff") + F.row_number().over(within) - 1).drop(
-        "_bucket", "_bgroup", "_bb", "_boff"
-    )
+    if weight:
+        # Equal draws (rows sharing a key) are ordered by a hash of the row.
+        tie = F.xxhash64(*[F.col(c) for c in df.columns])
+        earlier = (
+            Window.partitionBy(group, "_bucket").orderBy(F.col(draw).asc(), tie).rowsBetween(Window.unboundedPreceding, -1)
+        )
+        here = F.coalesce(F.sum(w).over(earlier), F.lit(0))
+    else:
+        here = F.row_number().over(within) - 1
+    return placed.withColumn(out, F.col("_boff") + here).drop("_bucket", "_bgroup", "_bb", "_boff")
 
 
 def replicate(df: DataFrame, copies: Column, max_copies: int | None = None) -> DataFrame:
@@ -131,6 +186,14 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
     )
     plan = broadcast_if_small(plan)
     most = plan.agg(F.max("full_copies")).first()[0]
+    max_copies = None if most is None else int(most) + 2
+    if exact and largest_key_group(df, key) > HOT_KEY_ROWS:
+        # Copies of a hot key share a draw: rank identical rows as one weighted row.
+        joined = collapse_copies(df).join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+        ranked = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n", weight="_copies")
+        extra = F.least(F.greatest((F.col("to_add") % F.col("n")) - F.col("_pos"), F.lit(0)), F.col("_copies"))
+        copies = F.col("_copies") * (F.lit(1) + F.col("full_copies")) + extra
+        return replicate(ranked.withColumn("_n_copies", copies), F.col("_n_copies")).select(*df.columns)
     joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
     if exact:
         joined = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
@@ -138,7 +201,6 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
     else:
         extra = u < F.col("extra_fraction")
     copies = F.lit(1) + F.col("full_copies") + F.when(extra, 1).otherwise(0)
-    max_copies = None if most is None else int(most) + 2
     return replicate(joined.withColumn("_n_copies", copies), F.col("_n_copies"), max_copies).select(*df.columns)
 
 
@@ -148,11 +210,17 @@ def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exa
     The smallest class is kept whole. Each row is kept at most once.
     """
     u = seeded_draw(seed, *key)
-    plan = balance_plan(df, col).select(F.col(col).alias("_plan_class"), "n", "keep_fraction")
-    joined = df.join(broadcast_if_small(plan), F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+    plan = broadcast_if_small(balance_plan(df, col).select(F.col(col).alias("_plan_class"), "n", "keep_fraction"))
+    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+    keep_n = F.round(F.col("keep_fraction") * F.col("n")).cast("bigint")
+    if exact and largest_key_group(df, key) > HOT_KEY_ROWS:
+        # Copies of a hot key share a draw: rank identical rows as one weighted row.
+        collapsed = collapse_copies(df).join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+        ranked = rank_by_draw(collapsed.withColumn("_u", u), "_plan_class", "_u", "n", weight="_copies")
+        kept = F.least(F.greatest(keep_n - F.col("_pos"), F.lit(0)), F.col("_copies"))
+        return replicate(ranked.withColumn("_kept", kept), F.col("_kept")).select(*df.columns)
     if exact:
         ranked = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
-        keep_n = F.round(F.col("keep_fraction") * F.col("n")).cast("bigint")
         return ranked.where(F.col("_pos") < keep_n).select(*df.columns)
     return joined.where(u < F.col("keep_fraction")).select(*df.columns)
 
@@ -187,11 +255,19 @@ def oversample_within(
     plan = broadcast_if_small(plan)
     most = plan.agg(F.max(F.floor(F.col("to_add") / F.col("n")))).first()[0]
     cond = F.col(groups).eqNullSafe(F.col("_plan_group")) & F.col(col).eqNullSafe(F.col("_plan_class"))
+    full = F.floor(F.col("to_add") / F.col("n"))
+    if largest_key_group(df, [groups, *key]) > HOT_KEY_ROWS:
+        # Copies of a hot key share a draw: rank identical rows as one weighted row.
+        joined = collapse_copies(df).join(plan, cond, "inner")
+        joined = joined.withColumn("_grp", F.struct(F.col("_plan_group"), F.col("_plan_class")))
+        ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n", weight="_copies")
+        extra = F.least(F.greatest((F.col("to_add") % F.col("n")) - F.col("_pos"), F.lit(0)), F.col("_copies"))
+        copies = F.col("_copies") * (F.lit(1) + full) + extra
+        return replicate(ranked.withColumn("_n_copies", copies), F.col("_n_copies")).select(*df.columns)
     joined = df.join(plan, cond, "inner").withColumn(
         "_grp", F.struct(F.col("_plan_group"), F.col("_plan_class"))
     )
     ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n")
-    full = F.floor(F.col("to_add") / F.col("n"))
     extra = F.when(F.col("_pos") < (F.col("to_add") % F.col("n")), 1).otherwise(0)
     max_copies = None if most is None else int(most) + 2
     return replicate(ranked.withColumn("_n_copies", F.lit(1) + full + extra), F.col("_n_copies"), max_copies).select(

@@ -161,3 +161,48 @@ def test_key_slice_on_text_keys(spark):
     df = spark.createDataFrame([("10",), ("9",), ("150",), ("151",), ("2",)], "id string")
     got = [r["id"] for r in sampling.key_slice(df, "id", 9, 3).collect()]
     assert got == ["9", "10", "150"]
+
+
+@pytest.fixture
+def hot_copies(spark, monkeypatch):
+    """A table where one key holds most rows as identical copies; made up for the test."""
+    monkeypatch.setattr(sampling, "HOT_KEY_ROWS", 5)
+    rows = [(7, "a", "same text")] * 60 + [(i, "a" if i % 3 else "b", f"t{i}") for i in range(100, 140)] + [(9, None, "x")] * 2
+    return spark.createDataFrame(rows, "id bigint, company string, summary string").repartition(4)
+
+
+def test_hot_copies_kfold(spark, hot_copies):
+    rows = [tuple(r) for r in hot_copies.collect()]
+    folds = sampling.kfold_split(hot_copies, "id", 5).collect()
+    size = len(rows) // 5
+    assert Counter(r["fold"] for r in folds) == {f: size for f in range(5)}
+    by_rank = sorted(rows, key=lambda r: r[0])[: 5 * size]
+    assert multiset(r[:3] for r in folds) == multiset(by_rank)
+    expected_folds = Counter((r[0], i // size) for i, r in enumerate(by_rank))
+    assert Counter((r["id"], r["fold"]) for r in folds) == expected_folds
+
+
+def test_hot_copies_exact_sampling(spark, hot_copies):
+    rows = [tuple(r) for r in hot_copies.collect()]
+    sizes = class_sizes(rows)
+    low, top = min(sizes.values()), max(sizes.values())
+    under = [tuple(r) for r in sampling.undersample(hot_copies, "company", ["id"], 42, exact=True).collect()]
+    assert class_sizes(under) == {c: low for c in sizes}
+    assert all(multiset(under)[r] <= multiset(rows)[r] for r in multiset(under))
+    over = [tuple(r) for r in sampling.oversample(hot_copies, "company", ["id"], 42, exact=True).collect()]
+    assert class_sizes(over) == {c: top for c in sizes}
+    have, got = multiset(rows), multiset(over)
+    for row, k in have.items():
+        n = sizes[row[1]]
+        f = (top - n) // n
+        assert k * (1 + f) <= got[row] <= k * (2 + f)
+
+
+def test_hot_copies_training_folds(spark, hot_copies):
+    folds = sampling.kfold_split(hot_copies, "id", 5)
+    train = sampling.with_train_folds(folds, "fold", 5)
+    out = sampling.oversample_within(train, "train_fold", "company", ["id"], 42).collect()
+    per_set = Counter((r["train_fold"], r["company"]) for r in out)
+    for f in range(5):
+        sizes = {c: n for (tf, c), n in per_set.items() if tf == f}
+        assert len(set(sizes.values())) == 1
