@@ -242,15 +242,13 @@ def oversample_within(
     """Exact oversampling done separately inside each value of ``groups``."""
     u = seeded_draw(seed, *key)
     counts = df.groupBy(groups, col).agg(F.count(F.lit(1)).alias("n"))
-    tops = counts.groupBy(F.col(groups).alias("_g")).agg(F.max("n").alias("_max"))
-    plan = (
-        counts.join(broadcast_if_small(tops), F.col(groups).eqNullSafe(F.col("_g")))
-        .select(
-            F.col(groups).alias("_plan_group"),
-            F.col(col).alias("_plan_class"),
-            "n",
-            (F.col("_max") - F.col("n")).alias("to_add"),
-        )
+    # One row per (group, class): the group's largest class by a window over this small table.
+    largest = F.max("n").over(Window.partitionBy(groups))
+    plan = counts.select(
+        F.col(groups).alias("_plan_group"),
+        F.col(col).alias("_plan_class"),
+        "n",
+        (largest - F.col("n")).alias("to_add"),
     )
     plan = broadcast_if_small(plan)
     most = plan.agg(F.max(F.floor(F.col("to_add") / F.col("n")))).first()[0]
