@@ -44,3 +44,17 @@ def test_reviews_from_export_csv(spark, sf001):
     back = tasks.load_reviews(spark, folder + "/*.csv")
     assert back.columns == df.columns
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_strict_rating_check(spark, sf001):
+    import pytest
+
+    from tableprep.plans import jobs
+
+    listed = q.quarantine_bad_ratings(spark, sf001)
+    assert listed.count() > 0
+    with pytest.raises(ValueError):
+        q.quarantine_bad_ratings(spark, sf001, strict=True)
+    clean = spark.createDataFrame([(1, "4.0", None), (2, "none", " 3.5")], "id bigint, overall_ratings string, work_balance_stars string")
+    out = os.path.join(tempfile.mkdtemp(prefix="tableprep-strict-"), "q")
+    assert jobs.quarantine_ratings(clean, "id", ["overall_ratings", "work_balance_stars"], out, strict=True).count() == 0
