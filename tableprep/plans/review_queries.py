@@ -95,48 +95,59 @@ def job_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per exact company value (NULL included), largest first, ties by value."""
     return summary.class_counts(_reviews(spark, data_dir), CLASS)
 
 
 def class_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The majority and the minority company with their review counts."""
     return summary.class_extremes(_reviews(spark, data_dir), CLASS)
 
 
 def balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: rows, rows oversampling adds, full copies, extra fraction and the share undersampling keeps."""
     return summary.balance_plan(_reviews(spark, data_dir), CLASS)
 
 
 def company_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's share of all reviews, written as one CSV file."""
     probs = summary.class_probabilities(_reviews(spark, data_dir), CLASS)
     return jobs.write_csv(probs, f"{_run_dir(spark, 'company_probabilities')}/probabilities", single_file=True)
 
 
 def company_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: reviews, share of all reviews and mean overall rating."""
     return summary.class_report(_reviews(spark, data_dir), CLASS, RATING)
 
 
 def company_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean overall, work-balance, culture and career ratings per company, written as one CSV file."""
     means = summary.group_means(_reviews(spark, data_dir), CLASS, PIVOT_RATINGS)
     return jobs.write_csv(means, f"{_run_dir(spark, 'company_rating_means')}/pivot", single_file=True)
 
 
 def rating_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the present overall ratings."""
     return summary.column_mean(_reviews(spark, data_dir), RATING)
 
 
 def rating_bin_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and share of all reviews per overall-rating bin (1 to 5, NULL when missing)."""
     return summary.binned_probabilities(_reviews(spark, data_dir), RATING)
 
 
 def rating_histogram_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per company and overall-rating bin."""
     return summary.binned_histogram(_reviews(spark, data_dir), CLASS, RATING)
 
 
 def monthly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per company and first day of the review month; undated reviews left out."""
     return summary.monthly_counts(_reviews(spark, data_dir), CLASS, DATES)
 
 
 def yearly_company_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean overall rating per company and review year; undated reviews left out."""
     return summary.yearly_means(_reviews(spark, data_dir), CLASS, DATES, RATING)
 
 
@@ -144,20 +155,24 @@ def yearly_company_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discretize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with the overall rating replaced by its bin (edges 1, 2, 3, 4), written as CSV."""
     binned = encoding.discretize(_reviews(spark, data_dir), RATING)
     return jobs.write_csv(binned, f"{_run_dir(spark, 'discretize_ratings')}/discretized")
 
 
 def discretize_coded_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with the overall rating binned by the coded edges 1, 2, 3 and 14."""
     return encoding.discretize(_reviews(spark, data_dir), RATING, encoding.CODED_RATING_EDGES)
 
 
 def normalize_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with the overall rating replaced by ``value`` = rating / 5, written as CSV in parallel parts."""
     scaled = encoding.normalize(_reviews(spark, data_dir), RATING)
     return jobs.write_csv(scaled, f"{_run_dir(spark, 'normalize_rating')}/normalized")
 
 
 def normalize_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with all six ratings scaled to 0..1 by dividing by 5."""
     return encoding.normalize_in_place(_reviews(spark, data_dir), RATING_COLUMNS)
 
 
@@ -170,10 +185,12 @@ def fill_missing_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with missing values in all six ratings filled by each column's mean."""
     return cleaning.fill_missing_mean(_reviews(spark, data_dir), RATING_COLUMNS)
 
 
 def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with ratings as doubles, the date as a DATE and the helpful count as a bigint."""
     return cleaning.typed_columns(_reviews(spark, data_dir), RATING_COLUMNS, DATES, "helpful_count")
 
 
@@ -186,10 +203,12 @@ def remove_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews the date filter keeps and removes."""
     return cleaning.filter_audit(_reviews(spark, data_dir), cleaning.since_date(DATES, CUTOFF))
 
 
 def undated_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw date text that does not parse, with its count."""
     return cleaning.undated_values(_reviews(spark, data_dir), DATES)
 
 
@@ -206,15 +225,18 @@ def quarantine_bad_ratings(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def review_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1000 reviews by id among those with id at least 150."""
     return sampling.key_slice(_reviews(spark, data_dir), KEY, SLICE_START, SLICE_ROWS)
 
 
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews cut into five equal, disjoint folds by id order, written partitioned by fold."""
     folds = sampling.kfold_split(_reviews(spark, data_dir), KEY, FOLDS)
     return jobs.write_csv(folds, f"{_run_dir(spark, 'kfold_split')}/folds", partition_by=["fold"])
 
 
 def fold_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per fold and company."""
     folds = sampling.kfold_split(_reviews(spark, data_dir), KEY, FOLDS)
     return folds.groupBy("fold", CLASS).agg(F.count(F.lit(1)).alias("n"))
 
@@ -239,14 +261,17 @@ def undersample_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews repeated so every company has exactly as many rows as the largest."""
     return sampling.oversample(_reviews(spark, data_dir), CLASS, [KEY], SEED, exact=True)
 
 
 def undersample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly as many reviews of every company as the smallest company has."""
     return sampling.undersample(_reviews(spark, data_dir), CLASS, [KEY], SEED, exact=True)
 
 
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded Bernoulli sample of about 1% of the reviews."""
     return sampling.bernoulli_sample(_reviews(spark, data_dir), SAMPLE_FRACTION, SEED, [KEY])
 
 
@@ -276,23 +301,28 @@ def prepare_balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (word, id) row per non-empty summary token occurrence."""
     return text.token_postings(_reviews(spark, data_dir), KEY, SUMMARY)
 
 
 def text_field_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (word, id, field) row per token occurrence in summary, pros, cons and advice."""
     return text.field_postings(_reviews(spark, data_dir), KEY, TEXT_COLUMNS)
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each summary word with the ids of its occurrences, ascending, written as CSV."""
     index = text.inverted_index(_reviews(spark, data_dir), KEY, SUMMARY)
     return jobs.write_csv(index, f"{_run_dir(spark, 'inverted_index')}/inverted_index")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and reviews per summary word."""
     return text.word_counts(_reviews(spark, data_dir), SUMMARY)
 
 
 def word_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per summary word and its unsmoothed idf."""
     return text.word_idf(_reviews(spark, data_dir), SUMMARY)
 
 
@@ -305,37 +335,45 @@ def tf_idf_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tf_idf_padded_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of work where a summary counts only if it holds ' work ' with spaces around."""
     scores, _ = text.term_tf_idf(_reviews(spark, data_dir), KEY, SUMMARY, TERM, match="padded")
     return scores
 
 
 def attach_work_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews without their summary, joined on id to their TF-IDF score of work."""
     df = _reviews(spark, data_dir)
     scores, _ = text.term_tf_idf(df, KEY, SUMMARY, TERM)
     return encoding.attach_by_key(df, scores, KEY, drop=[SUMMARY])
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and idf of every listed query term over summaries."""
     return text.term_stats(_reviews(spark, data_dir), SUMMARY, tables.query_terms(spark, data_dir))
 
 
 def term_tf_idf_many(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of every listed query term in every summary containing it."""
     return text.term_tf_idf_many(_reviews(spark, data_dir), KEY, SUMMARY, tables.query_terms(spark, data_dir))
 
 
 def tf_idf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of every distinct word in every summary."""
     return text.tf_idf_matrix(_reviews(spark, data_dir), KEY, SUMMARY)
 
 
 def top_words_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent summary words of each company."""
     return text.top_words(_reviews(spark, data_dir), CLASS, SUMMARY, TOP_WORDS)
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct summary words (HyperLogLog sketch)."""
     return text.distinct_words_estimate(_reviews(spark, data_dir), SUMMARY)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent summary words with their counts."""
     return text.heavy_hitters(_reviews(spark, data_dir), SUMMARY, HEAVY_HITTERS)
 
 
@@ -367,6 +405,7 @@ def strip_doubled_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: whether its header is the expected one, and its line count."""
     return export_files.header_check(tables.export_lines(spark, data_dir))
 
 
