@@ -5,6 +5,9 @@ commit protocol moves the files into place and writes ``_SUCCESS`` only when
 the write job succeeds, so a batch replayed after a failure finds either a
 committed folder (and skips the write) or no data files (and writes them).
 Readers see all batches as one table with a ``batch`` partition column.
+(The marker is written by Hadoop's file output committer unless
+``mapreduce.fileoutputcommitter.marksuccessfuljobs`` is turned off; without
+it a replayed batch would be written twice.)
 
 Compaction merges the batches written so far into a snapshot (a new version
 of ``<root>/_compacted``, tagged with the last batch it covers). Readers then
