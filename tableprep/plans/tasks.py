@@ -48,7 +48,7 @@ class TaskRun:
     out_dir: str
     task: int
     run_id: str
-    log: list[tuple[int, str, str]] = field(default_factory=list)
+    log: list[tuple[int, str, str, dt.datetime]] = field(default_factory=list)
 
     @property
     def folder(self) -> str:
@@ -58,7 +58,8 @@ class TaskRun:
         return f"{self.folder}/{output}"
 
     def note(self, message: str) -> None:
-        self.log.append((self.task, TASK_NAMES[self.task], message))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.log.append((self.task, TASK_NAMES[self.task], message, now))
 
     def write(self, df: DataFrame, output: str, single_file: bool = False, partition_by: list[str] | None = None) -> None:
         if single_file:
@@ -170,8 +171,7 @@ def run_tasks(spark: SparkSession, reviews: DataFrame, out_dir: str, tasks: Iter
             run.note("started")
             TASKS[t](spark, cached, run)
             run.note("finished")
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            entries += [(run_id, task, name, msg, now) for task, name, msg in run.log]
+            entries += [(run_id, task, name, msg, at) for task, name, msg, at in run.log]
     finally:
         cached.unpersist()
         if entries:
