@@ -1,0 +1,22 @@
+"""Tables updated in place: a new version is written and read, earlier versions stay."""
+
+import os
+import tempfile
+
+from tableprep.operators import encoding
+from tableprep.sources import versioned
+
+
+def test_versions_replace_for_readers(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="tableprep-versions-"), "lookup")
+    assert versioned.current_version(spark, root) is None
+    old = spark.createDataFrame([("b", 0), ("a", 1)], "company string, id bigint")
+    assert versioned.write_version(old, root) == 0
+    new_rows = spark.createDataFrame([("c",), ("a",), (None,)], "company string")
+    assert versioned.write_version(encoding.extend_lookup(versioned.read_current(spark, root), new_rows, "company"), root) == 1
+    current = sorted((r["company"] or "", r["id"]) for r in versioned.read_current(spark, root).collect())
+    assert current == [("", 3), ("a", 1), ("b", 0), ("c", 2)]
+    first = sorted(tuple(r) for r in spark.read.parquet(versioned.version_path(root, 0)).collect())
+    assert first == [("a", 1), ("b", 0)]
+    assert versioned.write_version(old, root, tag=7) == 2
+    assert versioned.current_entry(spark, root) == (2, 7)
