@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.operators import cleaning, upsert
-from tableprep.sources import csv_files, export_files, versioned
+from tableprep.sources import csv_files, export_files
+from tableprep.streaming.batch_folders import compact, read_batches, read_current, write_batch
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -86,37 +87,65 @@ def _merged_files(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def _updates_root(root: str) -> str:
+    return f"{root.rstrip('/')}/updates"
+
+
+def merged_table(spark: SparkSession, root: str) -> DataFrame:
+    """The review table at ``root``: the newest record per id over its snapshot and later updates."""
+    cols = list(export_files.REVIEW_COLUMNS)
+    rows = read_current(spark, _updates_root(root))
+    # NULL sorts first, so any export record beats a row of the initial table.
+    return upsert.latest_per_key(rows, "id", ["exported_at", "line_no", "_src"], cols)
+
+
+def compact_merged(spark: SparkSession, root: str) -> int | None:
+    """Fold the updates written so far into a snapshot, keeping only the newest record per id."""
+    keep = ["exported_at", "line_no", "_src", *export_files.REVIEW_COLUMNS, "batch"]
+    return compact(
+        spark, _updates_root(root), lambda rows: upsert.latest_per_key(rows, "id", ["exported_at", "line_no", "_src"], keep)
+    )
+
+
 def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge export files into the review table at ``root``, newest export winning per id.
 
-    Files merged by an earlier run are skipped. The merged table is written
-    as a new version of the table (see :mod:`tableprep.sources.versioned`),
-    keeping each row's ``exported_at`` and ``line_no`` so that an older file
-    arriving later never overwrites a newer record. ``initial`` seeds a table
-    that has no version yet.
+    The table is updated in place without rewriting it: each run appends, as
+    the next numbered update, only the newest record per id of the files it
+    has not merged before; readers take the newest record per id over all
+    updates (see :func:`merged_table`), and :func:`compact_merged` folds the
+    updates into a snapshot now and then. Every row keeps its
+    ``exported_at`` and ``line_no``, so an older file merged later never
+    overwrites a newer record. ``initial`` seeds a table that has no update
+    yet. Files merged by an earlier run are skipped, and rerunning with the
+    same files changes nothing.
     """
     spark = lines.sparkSession
+    updates = _updates_root(root)
+    cols = list(export_files.REVIEW_COLUMNS)
     done = _merged_files(spark, root)
     fresh = lines if done is None else lines.join(done.select(F.col("file").alias("_done")), F.col("file") == F.col("_done"), "left_anti")
-    records = export_files.scan_reviews_with_time(fresh)
-    cols = list(export_files.REVIEW_COLUMNS)
-    if versioned.current_version(spark, root) is None:
-        base = initial if initial is not None else records.limit(0).select(*cols)
-        target = base.select(
-            F.lit(None).cast("timestamp").alias("exported_at"), F.lit(None).cast("bigint").alias("line_no"), *cols
+    try:
+        last = read_batches(spark, updates).agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        last = None
+    if last is None:
+        base = initial if initial is not None else export_files.scan_reviews_with_time(lines).limit(0).select(*cols)
+        seed = base.select(
+            F.lit(None).cast("timestamp").alias("exported_at"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.lit(0).alias("_src"),
+            *cols,
         )
-    else:
-        target = versioned.read_current(spark, root)
-    merged = upsert.latest_per_key(
-        target.select(F.lit(0).alias("_src"), *target.columns).unionByName(records.select(F.lit(1).alias("_src"), "exported_at", "line_no", *cols)),
-        "id",
-        # NULL sorts first, so any export record beats a row of the initial table.
-        ["exported_at", "line_no", "_src"],
-        ["exported_at", "line_no", *cols],
+        write_batch(seed, updates, 0)
+        last = 0
+    records = export_files.scan_reviews_with_time(fresh).select(
+        "exported_at", "line_no", F.lit(1).alias("_src"), *cols
     )
-    versioned.write_version(merged, root)
+    newest = upsert.latest_per_key(records, "id", ["exported_at", "line_no"], ["exported_at", "line_no", "_src", *cols])
+    write_batch(newest, updates, int(last) + 1)
     fresh.select("file").distinct().write.mode("append").parquet(f"{root.rstrip('/')}/_merged_files")
-    return versioned.read_current(spark, root).select(*cols)
+    return merged_table(spark, root)
 
 
 def write_table_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:

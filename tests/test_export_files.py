@@ -168,4 +168,6 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     one_by_one = tempfile.mkdtemp(prefix="tableprep-merge-") + "/one"
     for name in reversed(names):
         last = jobs.merge_exports(lines.where(lines.file == name), one_by_one)
+        jobs.compact_merged(spark, one_by_one)
     assert normalise(last.collect()) == once
+    assert normalise(jobs.merged_table(spark, one_by_one).collect()) == once
