@@ -125,12 +125,15 @@ def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None)
     cols = list(export_files.REVIEW_COLUMNS)
     done = _merged_files(spark, root)
     fresh = lines if done is None else lines.join(done.select(F.col("file").alias("_done")), F.col("file") == F.col("_done"), "left_anti")
+    records = export_files.scan_reviews_with_time(fresh).select(
+        "exported_at", "line_no", F.lit(1).alias("_src"), *cols
+    )
     try:
         last = read_batches(spark, updates).agg(F.max("batch")).first()[0]
     except AnalysisException:
         last = None
     if last is None:
-        base = initial if initial is not None else export_files.scan_reviews_with_time(lines).limit(0).select(*cols)
+        base = initial if initial is not None else records.select(*cols).limit(0)
         seed = base.select(
             F.lit(None).cast("timestamp").alias("exported_at"),
             F.lit(None).cast("bigint").alias("line_no"),
@@ -139,9 +142,6 @@ def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None)
         )
         write_batch(seed, updates, 0)
         last = 0
-    records = export_files.scan_reviews_with_time(fresh).select(
-        "exported_at", "line_no", F.lit(1).alias("_src"), *cols
-    )
     newest = upsert.latest_per_key(records, "id", ["exported_at", "line_no"], ["exported_at", "line_no", "_src", *cols])
     write_batch(newest, updates, int(last) + 1)
     fresh.select("file").distinct().write.mode("append").parquet(f"{root.rstrip('/')}/_merged_files")
