@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm import line_dedup, simhash, substring_dedup
+from tableprep.llm import decontamination, embedding_dedup, line_dedup, simhash, substring_dedup, suffix_dedup
 from tableprep.sources.tables import read_table
 
 
@@ -33,3 +33,21 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that three or more documents share."""
     kept = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"), min_length=20, min_docs=3)
     return kept.select("doc_id", "n_lines", "n_dropped", _digest("kept"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 400-byte strings that occur more than once in the corpus."""
+    kept = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", _digest("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, with their scores and overlaps."""
+    return decontamination.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), score=0.6, overlap=0.8
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and whether to keep it, for every embedding."""
+    return embedding_dedup.link_similar(read_table(spark, data_dir, "embeddings"), threshold=0.95)

@@ -62,11 +62,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Rows that repeat an id are taken as one document, so exact repeats of a
     row get the same result and are not copies of each other.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), "doc_id", "text")
+    # Both joins below read the same two columns, so that Spark shuffles the texts once.
+    texts = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), "text")
     marks = _marks(texts, window)
-    text_by_doc = texts.select("doc", "doc_id", "text")
     windows = (
-        text_by_doc.join(marks, "doc", "left")
+        texts.join(marks, "doc", "left")
         .where("marks is not null")
         .select("doc", "text", "marks")
         .mapInArrow(_branch_windows(window), "hash long, check int, doc long, pos int")
@@ -78,10 +78,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         .agg(F.collect_list("first.pos").alias("firsts"))
     )
     return (
-        text_by_doc.join(marks, "doc", "left")
+        texts.join(marks, "doc", "left")
         .join(firsts, "doc", "left")
-        .select("doc_id", "text", "marks", "firsts")
-        .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")
+        .select("doc", "text", "marks", "firsts")
+        .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, kept string")
+        .select(F.expr(f"nullif(doc, {LOWEST_ID})").alias("doc_id"), "n_words", "n_removed", "kept")
     )
 
 
@@ -218,12 +219,12 @@ def _cut(window: int):
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").cast(pa.int64()),
+                    batch.column("doc"),
                     pa.array(totals, pa.int64()),
                     pa.array(removed, pa.int64()),
                     pa.array(kept, pa.binary()).cast(pa.string()),
                 ],
-                names=["doc_id", "n_words", "n_removed", "kept"],
+                names=["doc", "n_words", "n_removed", "kept"],
             )
 
     return cut
