@@ -65,8 +65,9 @@ class LineRuns:
     def clean(self, docs: DataFrame, min_docs: int = 3) -> DataFrame:
         """Documents without the lines that at least ``min_docs`` indexed documents hold.
 
-        The document with the largest id keeps such a line. Returns
-        ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept``.
+        The document with the largest id keeps such a line. Adds ``n_lines``,
+        ``n_dropped`` and the remaining text ``kept`` to the documents;
+        columns of these names are replaced.
         """
         common = self.merged().where(F.col("docs") >= min_docs).withColumnsRenamed({"hash": "h", "check": "c"})
         lines = _lines(docs, self.min_length)
@@ -77,15 +78,19 @@ class LineRuns:
             .groupBy("doc")
             .agg(F.array_sort(F.array_distinct(F.collect_list("pos"))).alias("keep"))
         )
+        # The other columns travel in one struct, so their names cannot clash with those used here.
+        others = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "kept")]
         texts = docs.select(
-            F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text")
+            F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), F.struct(*others).alias("row")
         )
         split = texts.join(kept, "doc", "left").select(
-            "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("keep", F.array().cast("array<int>")).alias("keep")
+            "row",
+            F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"),
+            F.coalesce("keep", F.array().cast("array<int>")).alias("keep"),
         )
         left = F.filter(F.transform("keep", lambda i: F.get("lines", i)), lambda line: line.isNotNull())
-        return split.select("doc_id", F.size("lines").cast("long").alias("n_lines"), left.alias("left")).select(
-            "doc_id",
+        return split.select("row", F.size("lines").cast("long").alias("n_lines"), left.alias("left")).select(
+            "row.*",
             "n_lines",
             (F.col("n_lines") - F.size("left")).alias("n_dropped"),
             F.array_join("left", "\n").alias("kept"),

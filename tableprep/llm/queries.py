@@ -6,11 +6,25 @@ returned as digests, so that results stay small and comparable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm import decontamination, embedding_dedup, line_dedup, simhash, substring_dedup, suffix_dedup
+from tableprep.llm import (
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    main_text,
+    page_archive,
+    segmentation,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from tableprep.sources.tables import read_table
+from tableprep.workspace import new_run_dir
 
 
 def _digest(column: str):
@@ -31,7 +45,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that three or more documents share."""
-    kept = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"), min_length=20, min_docs=3)
+    kept = line_dedup.drop_common_lines(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=20, min_docs=3
+    )
     return kept.select("doc_id", "n_lines", "n_dropped", _digest("kept"))
 
 
@@ -51,3 +67,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, group and whether to keep it, for every embedding."""
     return embedding_dedup.link_similar(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them, by a checksum of the id, is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", (F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0).alias("held_out")
+    )
+    filters = language_id.train(docs.where("not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), filters).drop("text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    path = new_run_dir(spark, "pages-warc")
+    page_archive.archive_pages(read_table(spark, data_dir, "pages"), path)
+    return page_archive.read_pages(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = main_text.extract(pages, main_text.train(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two sampled SentencePiece encodings of every document; the model lies in the folder TOKENIZER_DIR."""
+    return segmentation.sample_segmentations(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
