@@ -26,7 +26,8 @@ from tableprep.workspace import materialize
 
 K = 32
 BLOCK = 1 << 17
-TILE_ROWS = 2048
+#: Sorting is cheap, and larger tiles mean fewer pairs of tiles: two of them hold about 50 MB of text.
+TILE_ROWS = 1 << 15
 LOWEST_ID = -(2**63)
 
 
