@@ -4,7 +4,6 @@ from tableprep.functions.expr import (
     RATING_COLUMNS,
     TEXT_COLUMNS,
     edge_trimmed,
-    month_start,
     rating,
     review_date,
     seeded_draw,
@@ -16,7 +15,6 @@ __all__ = [
     "RATING_COLUMNS",
     "TEXT_COLUMNS",
     "edge_trimmed",
-    "month_start",
     "rating",
     "review_date",
     "seeded_draw",

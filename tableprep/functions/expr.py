@@ -22,10 +22,11 @@ RATING_COLUMNS = (
 # The four free-text columns of the review table.
 TEXT_COLUMNS = ("summary", "pros", "cons", "advice_to_mgmt")
 
-EDGE_WHITESPACE = r"^\s+|\s+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Patterns end in \z: $ also matches before a line terminator that ends the text.
+EDGE_WHITESPACE = r"^\s+|\s+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A review date: three-letter month, day of one or two digits, comma, four-digit year.
-REVIEW_DATE_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
+REVIEW_DATE_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}\z"
 REVIEW_DATE_FORMAT = "MMM d, yyyy"
 
 _TWO_POW_53 = float(2**53)
@@ -47,7 +48,7 @@ def rating(c: str | Column) -> Column:
     so averages skip them instead of failing under ANSI casts.
     """
     t = edge_trimmed(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
 def review_date(c: str | Column) -> Column:
@@ -64,7 +65,7 @@ def review_date(c: str | Column) -> Column:
 def whole_number(c: str | Column) -> Column:
     """A count text as a 64-bit integer when it is only digits after trimming."""
     t = edge_trimmed(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def tokens(c: str | Column) -> Column:
@@ -84,7 +85,3 @@ def seeded_draw(seed: int, *key: str | Column) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *[as_column(k) for k in key])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
-
-
-def month_start(d: str | Column) -> Column:
-    return F.trunc(as_column(d), "month")

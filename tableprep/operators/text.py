@@ -214,17 +214,14 @@ def top_words(df: DataFrame, by: str, text: str, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(by, F.col("rank").cast("int"), "word", "n")
 
 
-def distinct_words_estimate(df: DataFrame, text: str, lg_k: int = 16) -> DataFrame:
-    """HyperLogLog estimate (Apache DataSketches) of the number of distinct non-empty words.
+def distinct_words_estimate(df: DataFrame, text: str, error: float = 0.005) -> DataFrame:
+    """Estimate of the number of distinct non-empty words, with relative standard error ``error``.
 
-    ``lg_k=16`` keeps 2^16 buckets (a 32 KiB sketch per task), a relative
-    standard error near 0.4%, so the estimate stays well within 2% of the
-    true count. Sketches merge across tasks, so the estimate is one pass
-    with no shuffle of the vocabulary; the same input gives the same value.
+    The sketches merge to the same state in any order, so the estimate does
+    not depend on how the input is partitioned.
     """
     words = df.select(F.explode(_words(text)).alias("word"))
-    sketch = F.hll_sketch_agg("word", lg_k)
-    return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_words"))
+    return words.agg(F.approx_count_distinct("word", error).alias("n_words"))
 
 
 def heavy_hitters(df: DataFrame, text: str, k: int = 100) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keep the newest record per key, and merge new records into a table.
+"""Keep the newest record per key.
 
 The winner per key is found with ``max`` over a struct whose leading fields
 are the version columns. It is an ordinary aggregate, so each executor
@@ -23,23 +23,3 @@ def latest_per_key(
         F.max(F.struct(*[F.col(v) for v in version], F.struct(*[F.col(c) for c in columns]).alias("_rec"))).alias("_best")
     )
     return best.select(*[F.col(f"_best._rec.{c}").alias(c) for c in columns])
-
-
-def upsert(
-    target: DataFrame,
-    records: DataFrame,
-    key: str,
-    version: Sequence[str],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Merge ``records`` into ``target``: newer records replace rows, new keys are added.
-
-    A key with records takes its newest record; a key only in the target keeps
-    its target row (identical repeated rows collapse to one).
-    """
-    vtypes = {v: records.schema[v].dataType for v in version}
-    old = target.select(
-        F.lit(0).alias("_src"), *[F.lit(None).cast(vtypes[v]).alias(v) for v in version], *columns
-    )
-    new = records.select(F.lit(1).alias("_src"), *version, *columns)
-    return latest_per_key(old.unionByName(new), key, ["_src", *version], columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import cleaning, upsert
 from tableprep.sources import csv_files, export_files
-from tableprep.streaming.batch_folders import compact, read_batches, read_current, write_batch
+from tableprep.streaming.batch_folders import compact, last_batch, read_current, write_batch
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -128,10 +128,7 @@ def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None)
     records = export_files.scan_reviews_with_time(fresh).select(
         "exported_at", "line_no", F.lit(1).alias("_src"), *cols
     )
-    try:
-        last = read_batches(spark, updates).agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        last = None
+    last = last_batch(spark, updates)
     if last is None:
         base = initial if initial is not None else records.select(*cols).limit(0)
         seed = base.select(
@@ -143,7 +140,7 @@ def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None)
         write_batch(seed, updates, 0)
         last = 0
     newest = upsert.latest_per_key(records, "id", ["exported_at", "line_no"], ["exported_at", "line_no", "_src", *cols])
-    write_batch(newest, updates, int(last) + 1)
+    write_batch(newest, updates, last + 1)
     fresh.select("file").distinct().write.mode("append").parquet(f"{root.rstrip('/')}/_merged_files")
     return merged_table(spark, root)
 

@@ -4,7 +4,7 @@ A table folder holds ``version=<n>`` subfolders and a small ``_versions`` log
 naming the versions written. Readers take the newest logged version, so
 writing a new version replaces the table for every later reader without
 deleting the earlier files, and a writer that dies before logging leaves the
-current version untouched.
+current version untouched; the next writer skips the number it had taken.
 """
 
 from __future__ import annotations
@@ -24,6 +24,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, finished or not."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def current_entry(spark: SparkSession, root: str) -> tuple[int, int | None] | None:
     """The newest logged ``(version, tag)``, or None for a table never written."""
     try:
@@ -44,6 +53,8 @@ def write_version(df: DataFrame, root: str, tag: int | None = None) -> int:
     spark = df.sparkSession
     latest = current_version(spark, root)
     version = 0 if latest is None else latest + 1
+    while exists(spark, version_path(root, version)):
+        version += 1
     df.write.mode("errorifexists").parquet(version_path(root, version))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(version, tag, now)], "version int, tag bigint, written_at timestamp").coalesce(1).write.mode(

@@ -1,13 +1,11 @@
 """Idempotent per-batch output for ``foreachBatch`` sinks.
 
-Each micro-batch writes into its own folder ``<root>/batch=<id>``. Spark's
-commit protocol moves the files into place and writes ``_SUCCESS`` only when
-the write job succeeds, so a batch replayed after a failure finds either a
-committed folder (and skips the write) or no data files (and writes them).
-Readers see all batches as one table with a ``batch`` partition column.
-(The marker is written by Hadoop's file output committer unless
-``mapreduce.fileoutputcommitter.marksuccessfuljobs`` is turned off; without
-it a replayed batch would be written twice.)
+Each attempt to write a micro-batch has a folder of its own,
+``<root>/batch=<id>/attempt=<n>``, and is noted in a small ``_finished`` log when
+all its files are in place. A batch replayed after a failure finds a finished
+attempt (and skips the write) or starts the next one; readers take finished
+attempts only, so files of an interrupted write are never seen. Readers see all
+batches as one table with a ``batch`` partition column.
 
 Compaction merges the batches written so far into a snapshot (a new version
 of ``<root>/_compacted``, tagged with the last batch it covers). Readers then
@@ -26,30 +24,53 @@ from pyspark.sql import functions as F
 from tableprep.sources import versioned
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def attempt_path(root: str, batch_id: int, attempt: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}/attempt={attempt}"
+
+
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_finished"
+
+
+def _finished(spark: SparkSession, root: str) -> dict[int, int]:
+    """The finished attempt of each batch; raises AnalysisException if no batch was written."""
+    return {r["batch"]: r["attempt"] for r in spark.read.parquet(_log_path(root)).collect()}
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest number of a finished batch, empty ones included."""
+    try:
+        return max(_finished(spark, root))
+    except AnalysisException:
+        return None
 
 
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """Whether the batch's folder holds a finished write."""
+    """Whether an attempt to write the batch has finished."""
     try:
-        spark.read.text(f"{batch_path(root, batch_id)}/_SUCCESS").limit(1).count()
-        return True
+        return batch_id in _finished(spark, root)
     except AnalysisException:
         return False
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write one batch's rows unless an earlier attempt already committed them."""
-    if committed(df.sparkSession, root, batch_id):
+    """Write one batch's rows unless an earlier attempt already finished."""
+    spark = df.sparkSession
+    if committed(spark, root, batch_id):
         return False
-    df.write.mode("append").parquet(batch_path(root, batch_id))
+    attempt = 0
+    while versioned.exists(spark, attempt_path(root, batch_id, attempt)):
+        attempt += 1
+    df.write.mode("errorifexists").parquet(attempt_path(root, batch_id, attempt))
+    done = spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt bigint").coalesce(1)
+    done.write.mode("append").parquet(_log_path(root))
     return True
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All committed batches, with their ``batch`` number as a column."""
-    return spark.read.option("basePath", root).parquet(root)
+    """All finished batches, with their ``batch`` number as a column."""
+    folders = [attempt_path(root, *x) for x in sorted(_finished(spark, root).items())]
+    return spark.read.option("basePath", root).parquet(*folders).drop("attempt")
 
 
 def _compacted_root(root: str) -> str:

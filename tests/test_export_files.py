@@ -171,3 +171,17 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
         jobs.compact_merged(spark, one_by_one)
     assert normalise(last.collect()) == once
     assert normalise(jobs.merged_table(spark, one_by_one).collect()) == once
+
+
+def test_merge_after_a_run_without_news(spark, sf001):
+    import tempfile
+
+    from tableprep.plans import jobs
+
+    lines = tables.export_lines(spark, sf001)
+    first, second = sorted(r["file"] for r in lines.select("file").distinct().collect())[:2]
+    both = lines.where(lines.file.isin(first, second))
+    root = tempfile.mkdtemp(prefix="tableprep-merge-")
+    for part in (lines.where(lines.file == first), lines.where(lines.file == first), both):
+        merged = jobs.merge_exports(part, f"{root}/steps")
+    assert normalise(merged.collect()) == normalise(jobs.merge_exports(both, f"{root}/once").collect())

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+from tableprep.functions.expr import rating
 from tableprep.operators import encoding
 from tableprep.sources import versioned
+from tableprep.streaming import batch_folders
 
 
 def test_versions_replace_for_readers(spark):
@@ -20,3 +22,22 @@ def test_versions_replace_for_readers(spark):
     assert first == [("a", 1), ("b", 0)]
     assert versioned.write_version(old, root, tag=7) == 2
     assert versioned.current_entry(spark, root) == (2, 7)
+
+
+def test_interrupted_writes_are_ignored(spark):
+    root = tempfile.mkdtemp(prefix="tableprep-interrupted-")
+    rows = spark.range(10)
+    # Folders that no log names, as if the job had stopped before its end.
+    for path in (versioned.version_path(root, 0), batch_folders.attempt_path(root, 0, 0)):
+        rows.write.parquet(path)
+    assert versioned.write_version(rows, root) == 1
+    assert versioned.read_current(spark, root).count() == 10
+    assert batch_folders.write_batch(rows, root, 0)
+    assert not batch_folders.write_batch(rows, root, 0)
+    assert batch_folders.read_batches(spark, root).count() == 10
+    assert batch_folders.last_batch(spark, root) == 0
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("4.0\u2028",), ("4.0\u0085",), (" 4.0\t",)], "value string")
+    assert [r[0] for r in rows.select(rating("value")).collect()] == [None, None, 4.0]
