@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.warc import read_warc, write_warc
+from tableprep.workspace import materialize
 
 ID = "urn:page:"
 
@@ -23,13 +24,15 @@ def archive_pages(pages: DataFrame, path: str, least: int = 100) -> None:
     whole = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_length"), F.sha2("payload", 256).alias("digest")
     )
-    first = (
+    # Stored, so that Spark knows its size and moves the payloads only if it is large.
+    first = materialize(
         pages.select("page_id", payload.alias("payload"))
         .where(F.octet_length("payload") >= least)
         .groupBy(F.sha2("payload", 256).alias("digest"))
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
+        .drop("n"),
+        "repeated-payloads",
     )
     revisit = F.col("page_id") > F.col("first")
     records = whole.join(first, "digest", "left").select(
