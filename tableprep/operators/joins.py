@@ -1,24 +1,16 @@
-"""Join helpers: broadcast a side only after checking its size."""
+"""Join helpers: let a side be broadcast only if its stored size allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableprep.workspace import materialize
 
-# Largest row count a side may have before it is shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Store a (usually small) side of a join, so that Spark knows its size in bytes.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a (usually small) side once, and broadcast it if it has at most ``max_rows`` rows.
-
-    The side is written once to the shared folder, so counting it does not
-    run its plan a second time and the join reads the stored rows. Above the
-    bound it is left to a shuffle join, where adaptive execution still
-    splits hot keys.
+    Spark then broadcasts it if it is below ``spark.sql.autoBroadcastJoinThreshold``,
+    and otherwise shuffles both sides, where adaptive execution splits hot keys.
     """
-    fixed = materialize(df, "join-side")
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
-
+    return materialize(df, "join-side")

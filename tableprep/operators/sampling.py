@@ -1,15 +1,20 @@
 """Slicing, k-fold splitting, class balancing and Bernoulli sampling.
 
 Random choices use :func:`seeded_draw`, a hash of a seed and the row key, so
-they do not depend on partitioning and reruns pick the same rows. Exact
-variants rank rows by that draw in buckets of the draw's range
-(:func:`rank_by_draw`), never by a window over a whole class. Folds rank rows
-by key with the distributed numbering of :func:`global_positions`.
+they do not depend on partitioning and reruns pick the same rows.
+
+Folds and exact sampling look for the few cut points first: the keys at which
+a fold ends, or the draw up to which a class gives rows. That takes only the
+key or the draw with its count. Whole rows are then compared with the cut
+points where they are; only rows that share the very value at a cut are
+brought together and divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,21 +24,10 @@ from tableprep.functions.expr import seeded_draw
 from tableprep.operators.joins import broadcast_if_small
 from tableprep.operators.ranking import global_positions
 from tableprep.operators.summary import balance_plan
+from tableprep.workspace import materialize
 
-# Above this many copies of one row, the copies are generated in chunks
-# spread over the cluster instead of by the single task that holds the row.
-COPY_CHUNK = 10_000
-# Rows per bucket (about) when ranking the rows of a class by their seeded draw.
-DRAW_BUCKET_ROWS = 1 << 18
-# Rows sharing one key above which identical rows are first collapsed into one
-# weighted row, so that such a group is never numbered inside a single task.
-HOT_KEY_ROWS = 1 << 18
-
-
-def largest_key_group(df: DataFrame, key: Sequence[str]) -> int:
-    """Rows of the most frequent key value (a key-only aggregate, combined per task)."""
-    top = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
+# Rows needing more copies than this have them generated in chunks, spread over the cluster.
+COPY_CHUNK = 256
 
 
 def collapse_copies(df: DataFrame, out: str = "_copies") -> DataFrame:
@@ -69,107 +63,145 @@ def kfold_split(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataF
     ``p div size``; the last ``N mod k`` rows are left out, and ``N < k``
     gives no rows.
     """
-    if largest_key_group(df, [key]) > HOT_KEY_ROWS:
-        return _kfold_collapsed(df, key, k, out)
-    ranked = global_positions(df, [_numeric_key(df, key).asc_nulls_last()], out="_fold_pos", total="_fold_n")
-    size = F.floor(F.col("_fold_n") / F.lit(k))
-    return (
-        ranked.where((size > 0) & (F.col("_fold_pos") < size * F.lit(k)))
-        .withColumn(out, F.floor(F.col("_fold_pos") / size).cast("int"))
-        .select(*df.columns, out)
-    )
-
-
-def _kfold_collapsed(df: DataFrame, key: str, k: int, out: str) -> DataFrame:
-    """K folds when one key holds very many rows: rank identical rows as one weighted row.
-
-    A collapsed row with ``c`` copies starting at rank ``s`` covers ranks
-    ``s`` to ``s + c - 1``; its copies are split over the folds those ranks
-    fall in and expanded again in chunks.
-    """
-    collapsed = collapse_copies(df)
+    own = _numeric_key(df, key)
+    counts = df.select(own.alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
     ranked = global_positions(
-        collapsed, [_numeric_key(df, key).asc_nulls_last()], out="_s", weight=F.col("_copies"), total="_n"
+        counts, [F.col("_key").asc_nulls_last()], out="_first", weight=F.col("_n"), total="_total"
     )
-    size = F.floor(F.col("_n") / F.lit(k))
-    lo = F.col("_s")
-    hi = F.least(F.col("_s") + F.col("_copies"), size * F.lit(k))
-    spans = ranked.where((size > 0) & (hi > lo)).withColumn(
-        out, F.explode(F.sequence(F.floor(lo / size), F.floor((hi - 1) / size)))
+    fold_size = F.nullif(F.floor(F.col("_total") / F.lit(k)), F.lit(0))
+    cut = F.ceil(F.col("_first") / fold_size) * fold_size
+    # Folds start at k + 1 ranks at most, the end of the last fold included.
+    cuts = (
+        ranked.where((cut < F.col("_first") + F.col("_n")) & (cut <= fold_size * F.lit(k)))
+        .select("_key", "_first", "_n", fold_size.alias("_size"))
+        .collect()
     )
-    in_fold = F.least(hi, (F.col(out) + 1) * size) - F.greatest(lo, F.col(out) * size)
-    placed = spans.withColumn("_in_fold", in_fold).withColumn(out, F.col(out).cast("int"))
-    return replicate(placed, F.col("_in_fold")).select(*df.columns, out)
-
-
-def rank_by_draw(
-    df: DataFrame, group: str, draw: str, size: str, out: str = "_pos", weight: str | None = None
-) -> DataFrame:
-    """Add ``out``: each row's 0-based rank by ``draw`` within its ``group``.
-
-    ``size`` holds the group's row count. Draws are uniform, so cutting
-    [0, 1) into ``ceil(size / DRAW_BUCKET_ROWS)`` equal buckets gives buckets
-    of about that many rows, even for a group holding a third of the table.
-    Rows are numbered within their bucket, and a table with one row per
-    bucket supplies each bucket's offset. Buckets depend only on the draw,
-    so a recomputed task finds the same rows in the same bucket. With
-    ``weight``, each row stands for that many rows and ``out`` is the total
-    weight of the rows before it.
+    if not cuts:
+        return df.where(F.lit(False)).withColumn(out, F.lit(None).cast("int"))
+    size = cuts[0]["_size"]
+    reached, divided = [], []
+    for c in cuts:
+        starts = range(-(-c["_first"] // size), min(k, (c["_first"] + c["_n"] - 1) // size) + 1)
+        if any(j * size > c["_first"] for j in starts):
+            divided.append(c)
+        reached += [_at_or_after(own, c["_key"]).cast("int") for j in starts if j > 0]
+    fold = reduce(lambda a, b: a + b, reached, F.lit(0))
+    inside = reduce(or_, [own.eqNullSafe(F.lit(c["_key"])) for c in divided], F.lit(False))
+    whole = df.where(~inside).withColumn(out, fold).where(F.col(out) < k)
+    if not divided:
+        return whole
+    return whole.unionByName(_divided_keys(df.where(inside), own, divided, size, k, out))
+
+
+def _at_or_after(key: Column, bound) -> Column:
+    """Whether a key is not before ``bound`` in ascending order, NULL last."""
+    return key.isNull() if bound is None else F.coalesce(key >= F.lit(bound), F.lit(True))
+
+
+def _divided_keys(df: DataFrame, key: Column, cuts: Sequence, size: int, k: int, out: str) -> DataFrame:
+    """Folds of the rows whose key holds the last rows of one fold and the first of the next.
+
+    Identical rows are ranked as one weighted row: with ``c`` copies from
+    rank ``s`` on it covers ranks ``s`` to ``s + c - 1``, and its copies are
+    shared out over the folds those ranks fall in.
     """
-    n_buckets = F.greatest(F.ceil(F.col(size) / F.lit(DRAW_BUCKET_ROWS)), F.lit(1))
-    bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(draw) * n_buckets), n_buckets - 1).cast("bigint"))
-    w = F.col(weight) if weight else F.lit(1)
-    counts = bucketed.groupBy(F.col(group).alias("_bgroup"), F.col("_bucket").alias("_bb")).agg(
-        F.sum(w).alias("_bn")
+    first = F.coalesce(*[F.when(F.col("_key").eqNullSafe(F.lit(c["_key"])), F.lit(c["_first"])) for c in cuts])
+    collapsed = collapse_copies(df.withColumn("_key", key))
+    ranked = global_positions(collapsed, [], out="_within", group="_key", weight=F.col("_copies"))
+    spans = ranked.withColumn("_from", first + F.col("_within")).withColumn(
+        "_to", F.least(F.col("_from") + F.col("_copies"), F.lit(size * k))
     )
-    earlier = Window.partitionBy("_bgroup").orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bgroup", "_bb", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_boff"))
-    cond = F.col(group).eqNullSafe(F.col("_bgroup")) & (F.col("_bucket") == F.col("_bb"))
-    placed = bucketed.join(broadcast_if_small(offsets), cond, "inner")
-    within = Window.partitionBy(group, "_bucket").orderBy(F.col(draw).asc())
-    if weight:
-        # Equal draws (rows sharing a key) are ordered by a hash of the row.
-        tie = F.xxhash64(*[F.col(c) for c in df.columns])
-        earlier = (
-            Window.partitionBy(group, "_bucket").orderBy(F.col(draw).asc(), tie).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        here = F.coalesce(F.sum(w).over(earlier), F.lit(0))
-    else:
-        here = F.row_number().over(within) - 1
-    return placed.withColumn(out, F.col("_boff") + here).drop("_bucket", "_bgroup", "_bb", "_boff")
+    folds = F.sequence(F.floor(F.col("_from") / size), F.floor((F.col("_to") - 1) / size))
+    placed = spans.where("_to > _from").withColumn(out, F.explode(folds.cast("array<int>")))
+    in_fold = F.least(F.col("_to"), (F.col(out) + 1) * F.lit(size)) - F.greatest(F.col("_from"), F.col(out) * F.lit(size))
+    return replicate(placed, in_fold).select(*df.columns, out)
 
 
-def replicate(df: DataFrame, copies: Column, max_copies: int | None = None) -> DataFrame:
-    """Repeat each row ``copies`` times (0 drops it).
+def replicate(df: DataFrame, copies: Column, max_copies: int | None = None, number: str | None = None) -> DataFrame:
+    """Repeat each row ``copies`` times (0 drops it), numbered from 1 in ``number`` if named.
 
     Rows needing more than ``COPY_CHUNK`` copies are first split into chunk
-    rows and redistributed, so a tiny class blown up to the size of the
-    largest does not leave all the work to one task. When the caller knows
-    that no row needs that many (``max_copies``), the rows are repeated
-    where they are, in one pass.
+    rows, which are spread over the session's shuffle partitions, so a tiny
+    class blown up to the size of the largest does not leave all the work to
+    one task. When the caller knows that no row needs that many
+    (``max_copies``), the rows are repeated where they are, in one pass.
     """
-    marked = df.withColumn("_copies", copies.cast("bigint"))
-    few = marked.where(F.col("_copies") <= COPY_CHUNK).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))
-    )
+    number = number or "_number"
+    columns = [c for c in df.columns if c != number] + ([number] if number != "_number" else [])
+    marked = df.withColumn("_times", copies.cast("bigint")).where("_times > 0")
+    one = F.lit(1).cast("bigint")
+    if max_copies is not None and max_copies <= 1:
+        return marked.withColumn(number, one).select(*columns)
+    few = marked.where(F.col("_times") <= COPY_CHUNK).withColumn(number, F.explode(F.sequence(one, F.col("_times"))))
     if max_copies is not None and max_copies <= COPY_CHUNK:
-        return few.select(*df.columns)
+        return few.select(*columns)
+    # Neither the list of chunks nor a chunk grows faster than the root of the number of copies.
+    step = F.greatest(F.lit(COPY_CHUNK).cast("bigint"), F.ceil(F.sqrt("_times")))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     many = (
-        marked.where(F.col("_copies") > COPY_CHUNK)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("bigint"))))
-        .repartition("_chunk")
+        marked.where(F.col("_times") > COPY_CHUNK)
+        .withColumn("_step", step)
+        .withColumn("_start", F.explode(F.sequence(one, F.col("_times"), F.col("_step"))))
+        .repartition(parts, F.xxhash64(*[F.col(c) for c in df.columns]), "_start")
         .withColumn(
-            "_copy",
-            F.explode(
-                F.array_repeat(
-                    F.lit(1),
-                    F.least(F.lit(COPY_CHUNK), F.col("_copies") - F.col("_chunk") * COPY_CHUNK).cast("int"),
-                )
-            ),
+            number, F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + F.col("_step") - 1, F.col("_times"))))
         )
-        .drop("_chunk")
     )
-    return few.unionByName(many).select(*df.columns)
+    return few.select(*columns).unionByName(many.select(*columns))
+
+
+def with_own_draws(df: DataFrame, key: Sequence[str], seed: int, out: str) -> DataFrame:
+    """Add ``out``, a seeded draw for every row, independent for rows that share a key.
+
+    A row with a key of its own is drawn by that key, without a shuffle of
+    whole rows. The others are grouped, numbered and drawn by their number.
+    """
+    names = [f"_key{i}" for i in range(len(key))]
+    keys = df.select(*[F.col(c).alias(n) for c, n in zip(key, names)])
+    repeated = broadcast_if_small(keys.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(key, names)])
+    alone = df.join(repeated, same, "left_anti").withColumn(out, seeded_draw(seed, *key))
+    copies = replicate(collapse_copies(df.join(repeated, same, "left_semi")), F.col("_copies"), number="_copy")
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    return alone.unionByName(copies.withColumn(out, seeded_draw(seed, row, "_copy")).select(*df.columns, out))
+
+
+def _repeat_exactly(
+    df: DataFrame, classes: Sequence[str], plan: DataFrame, times: Column, once_more: Column, key: Sequence[str], seed: int
+) -> DataFrame:
+    """Repeat each row of a class ``times`` times, and exactly ``once_more`` of its rows once more.
+
+    ``plan`` has one row per class. The rows with the smallest seeded draws
+    are taken; if several rows share the last draw, as copies do, the rest is
+    taken from among them.
+    """
+    own, draw = F.struct(*[F.col(c) for c in classes]), seeded_draw(seed, *key)
+    wanted = materialize(
+        plan.select(own.alias("_class"), times.cast("bigint").alias("_each"), once_more.cast("bigint").alias("_take")), "class-plan"
+    )
+    draws = df.select(own.alias("_of"), draw.alias("_cut")).groupBy("_of", "_cut").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_positions(draws, [F.col("_cut").asc()], out="_before", group="_of", weight=F.col("_n"))
+    cuts = (
+        ranked.join(wanted, F.col("_of").eqNullSafe(F.col("_class")))
+        .where("_before <= _take and _take < _before + _n")
+        .select("_of", "_cut", (F.col("_take") - F.col("_before")).alias("_rest"))
+    )
+    # A class that gives all its rows has no cut.
+    cut_plan = materialize(
+        wanted.join(cuts, F.col("_class").eqNullSafe(F.col("_of")), "left").drop("_of", "_take"), "class-cuts"
+    )
+    most = cut_plan.agg(F.max("_each").alias("each"), F.max("_rest").alias("rest")).first()
+    joined = df.withColumn("_draw", draw).join(cut_plan, own.eqNullSafe(F.col("_class")))
+    at_cut = F.coalesce((F.col("_draw") == F.col("_cut")) & (F.col("_rest") > 0), F.lit(False))
+    taken = F.coalesce(F.col("_draw") < F.col("_cut"), F.lit(True)).cast("int")
+    whole = replicate(joined.where(~at_cut), F.col("_each") + taken, (most["each"] or 0) + 1).select(*df.columns)
+    if not most["rest"]:
+        return whole
+    tied = global_positions(
+        collapse_copies(joined.where(at_cut)), [], out="_before", group="_class", weight=F.col("_copies")
+    )
+    taken = F.least(F.greatest(F.col("_rest") - F.col("_before"), F.lit(0)), F.col("_copies"))
+    return whole.unionByName(replicate(tied, F.col("_each") * F.col("_copies") + taken).select(*df.columns))
 
 
 def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exact: bool = False) -> DataFrame:
@@ -180,28 +212,14 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
     probability ``extra_fraction``; with ``exact=True`` exactly
     ``(max - n) mod n`` rows get it, chosen by the smallest seeded draws.
     """
-    u = seeded_draw(seed, *key)
-    plan = balance_plan(df, col).select(
-        F.col(col).alias("_plan_class"), "n", "full_copies", "extra_fraction", "to_add"
-    )
-    plan = broadcast_if_small(plan)
-    most = plan.agg(F.max("full_copies")).first()[0]
-    max_copies = None if most is None else int(most) + 2
-    if exact and largest_key_group(df, key) > HOT_KEY_ROWS:
-        # Copies of a hot key share a draw: rank identical rows as one weighted row.
-        joined = collapse_copies(df).join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
-        ranked = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n", weight="_copies")
-        extra = F.least(F.greatest((F.col("to_add") % F.col("n")) - F.col("_pos"), F.lit(0)), F.col("_copies"))
-        copies = F.col("_copies") * (F.lit(1) + F.col("full_copies")) + extra
-        return replicate(ranked.withColumn("_n_copies", copies), F.col("_n_copies")).select(*df.columns)
-    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
+    plan = balance_plan(df, col)
     if exact:
-        joined = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
-        extra = F.col("_pos") < (F.col("to_add") % F.col("n"))
-    else:
-        extra = u < F.col("extra_fraction")
-    copies = F.lit(1) + F.col("full_copies") + F.when(extra, 1).otherwise(0)
-    return replicate(joined.withColumn("_n_copies", copies), F.col("_n_copies"), max_copies).select(*df.columns)
+        return _repeat_exactly(df, [col], plan, F.col("full_copies") + 1, F.col("to_add") % F.col("n"), key, seed)
+    plan = broadcast_if_small(plan.select(F.col(col).alias("_plan_class"), "full_copies", "extra_fraction"))
+    most = plan.agg(F.max("full_copies")).first()[0] or 0
+    joined = with_own_draws(df, key, seed, "_u").join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
+    extra = (F.col("_u") < F.col("extra_fraction")).cast("int")
+    return replicate(joined, F.col("full_copies") + 1 + extra, most + 2).select(*df.columns)
 
 
 def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exact: bool = False) -> DataFrame:
@@ -209,25 +227,17 @@ def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exa
 
     The smallest class is kept whole. Each row is kept at most once.
     """
-    u = seeded_draw(seed, *key)
-    plan = broadcast_if_small(balance_plan(df, col).select(F.col(col).alias("_plan_class"), "n", "keep_fraction"))
-    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
-    keep_n = F.round(F.col("keep_fraction") * F.col("n")).cast("bigint")
-    if exact and largest_key_group(df, key) > HOT_KEY_ROWS:
-        # Copies of a hot key share a draw: rank identical rows as one weighted row.
-        collapsed = collapse_copies(df).join(plan, F.col(col).eqNullSafe(F.col("_plan_class")), "inner")
-        ranked = rank_by_draw(collapsed.withColumn("_u", u), "_plan_class", "_u", "n", weight="_copies")
-        kept = F.least(F.greatest(keep_n - F.col("_pos"), F.lit(0)), F.col("_copies"))
-        return replicate(ranked.withColumn("_kept", kept), F.col("_kept")).select(*df.columns)
+    plan = balance_plan(df, col)
     if exact:
-        ranked = rank_by_draw(joined.withColumn("_u", u), "_plan_class", "_u", "n")
-        return ranked.where(F.col("_pos") < keep_n).select(*df.columns)
-    return joined.where(u < F.col("keep_fraction")).select(*df.columns)
+        return _repeat_exactly(df, [col], plan, F.lit(0), F.round(F.col("keep_fraction") * F.col("n")), key, seed)
+    plan = broadcast_if_small(plan.select(F.col(col).alias("_plan_class"), "keep_fraction"))
+    joined = with_own_draws(df, key, seed, "_u").join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
+    return joined.where(F.col("_u") < F.col("keep_fraction")).select(*df.columns)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``, by a seeded draw."""
-    return df.where(seeded_draw(seed, *key) < F.lit(float(fraction)))
+    return with_own_draws(df, key, seed, "_u").where(F.col("_u") < F.lit(float(fraction))).select(*df.columns)
 
 
 def with_train_folds(df: DataFrame, fold: str, k: int, out: str = "train_fold") -> DataFrame:
@@ -240,34 +250,8 @@ def oversample_within(
     df: DataFrame, groups: str, col: str, key: Sequence[str], seed: int = 42
 ) -> DataFrame:
     """Exact oversampling done separately inside each value of ``groups``."""
-    u = seeded_draw(seed, *key)
     counts = df.groupBy(groups, col).agg(F.count(F.lit(1)).alias("n"))
     # One row per (group, class): the group's largest class by a window over this small table.
-    largest = F.max("n").over(Window.partitionBy(groups))
-    plan = counts.select(
-        F.col(groups).alias("_plan_group"),
-        F.col(col).alias("_plan_class"),
-        "n",
-        (largest - F.col("n")).alias("to_add"),
-    )
-    plan = broadcast_if_small(plan)
-    most = plan.agg(F.max(F.floor(F.col("to_add") / F.col("n")))).first()[0]
-    cond = F.col(groups).eqNullSafe(F.col("_plan_group")) & F.col(col).eqNullSafe(F.col("_plan_class"))
+    plan = counts.withColumn("to_add", F.max("n").over(Window.partitionBy(groups)) - F.col("n"))
     full = F.floor(F.col("to_add") / F.col("n"))
-    if largest_key_group(df, [groups, *key]) > HOT_KEY_ROWS:
-        # Copies of a hot key share a draw: rank identical rows as one weighted row.
-        joined = collapse_copies(df).join(plan, cond, "inner")
-        joined = joined.withColumn("_grp", F.struct(F.col("_plan_group"), F.col("_plan_class")))
-        ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n", weight="_copies")
-        extra = F.least(F.greatest((F.col("to_add") % F.col("n")) - F.col("_pos"), F.lit(0)), F.col("_copies"))
-        copies = F.col("_copies") * (F.lit(1) + full) + extra
-        return replicate(ranked.withColumn("_n_copies", copies), F.col("_n_copies")).select(*df.columns)
-    joined = df.join(plan, cond, "inner").withColumn(
-        "_grp", F.struct(F.col("_plan_group"), F.col("_plan_class"))
-    )
-    ranked = rank_by_draw(joined.withColumn("_u", u), "_grp", "_u", "n")
-    extra = F.when(F.col("_pos") < (F.col("to_add") % F.col("n")), 1).otherwise(0)
-    max_copies = None if most is None else int(most) + 2
-    return replicate(ranked.withColumn("_n_copies", F.lit(1) + full + extra), F.col("_n_copies"), max_copies).select(
-        *df.columns
-    )
+    return _repeat_exactly(df, [groups, col], plan, full + 1, F.col("to_add") % F.col("n"), key, seed)

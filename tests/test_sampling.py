@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tableprep.operators import sampling
 from tableprep.plans import review_queries as q
@@ -164,9 +165,8 @@ def test_key_slice_on_text_keys(spark):
 
 
 @pytest.fixture
-def hot_copies(spark, monkeypatch):
+def hot_copies(spark):
     """A table where one key holds most rows as identical copies; made up for the test."""
-    monkeypatch.setattr(sampling, "HOT_KEY_ROWS", 5)
     rows = [(7, "a", "same text")] * 60 + [(i, "a" if i % 3 else "b", f"t{i}") for i in range(100, 140)] + [(9, None, "x")] * 2
     return spark.createDataFrame(rows, "id bigint, company string, summary string").repartition(4)
 
@@ -206,3 +206,49 @@ def test_hot_copies_training_folds(spark, hot_copies):
     for f in range(5):
         sizes = {c: n for (tf, c), n in per_set.items() if tf == f}
         assert len(set(sizes.values())) == 1
+
+
+def test_copies_are_drawn_independently(spark):
+    # Made up: one key holds half of the rows, as identical copies.
+    df = spark.range(20000).selectExpr("if(id < 10000, 7, id) as id", "if(id % 4 = 0 and id >= 10000, 'small', 'large') as company")
+    n = sampling.bernoulli_sample(df, 0.01, 42, ["id"]).count()
+    assert abs(n - 200) <= 4 * math.sqrt(200) + 1
+    kept = {r["company"]: r["count"] for r in sampling.undersample(df, "company", ["id"], 42).groupBy("company").count().collect()}
+    assert kept["small"] == 2500
+    assert abs(kept["large"] - 2500) <= 4 * math.sqrt(2500) + 1
+
+
+def test_copies_are_spread_over_tasks(spark):
+    df = spark.range(300).coalesce(1)
+    out = sampling.replicate(df, F.lit(10001))
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 10001
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_one_key_with_different_rows(spark):
+    # Made up: most rows share a key but differ in their text.
+    df = spark.range(200).selectExpr("if(id < 150, 5, id) as id", "if(id % 10 = 0, 'b', 'a') as company", "cast(id as string) as text")
+    folds = sampling.kfold_split(df, "id", 7).collect()
+    assert Counter(r["fold"] for r in folds) == {f: 28 for f in range(7)}
+    assert len({r["text"] for r in folds}) == 196
+    under = sampling.undersample(df, "company", ["id"], 42, exact=True).collect()
+    assert class_sizes([(r["id"], r["company"]) for r in under]) == {"a": 20, "b": 20}
+    assert len({r["text"] for r in under}) == 40
+
+
+def test_null_keys_come_last_in_folds(spark):
+    df = spark.createDataFrame([(None, "n")] * 5 + [(i, "x") for i in range(5)], "id bigint, v string")
+    got = Counter((r["id"], r["fold"]) for r in sampling.kfold_split(df, "id", 3).collect())
+    assert got == {(0, 0): 1, (1, 0): 1, (2, 0): 1, (3, 1): 1, (4, 1): 1, (None, 1): 1, (None, 2): 3}
+
+
+def test_whole_rows_are_not_shuffled(spark):
+    df = spark.range(1000).selectExpr("id", "if(id % 5 = 0, 'b', 'a') as company", "repeat('x', 10) as text")
+    for out in (
+        sampling.kfold_split(df, "id", 5),
+        sampling.undersample(df, "company", ["id"], 42, exact=True),
+    ):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+        assert out.count() in (1000, 400)
