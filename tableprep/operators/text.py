@@ -80,22 +80,37 @@ def inverted_index(df: DataFrame, key: str, text: str) -> DataFrame:
     return merge_index_fragments(index_fragments(token_postings(df, key, text), key))
 
 
-def _word_occurrences(df: DataFrame, text: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Per row, each non-empty token with a flag on its first occurrence in the row.
+def _token_runs(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """Each distinct token of a row with its occurrences ``_n`` and the row's number of tokens ``_len``.
 
-    Tokens are sorted within the row, so a word's first occurrence is the one
-    whose predecessor differs; this stays linear in the text's length.
+    A row's tokens are sorted once, so that equal ones form a run. The work
+    is linear in the text but for that sort.
     """
-    sorted_words = F.array_sort(_words(text))
-    exploded = df.select(*extra, F.posexplode(sorted_words).alias("_p", "word"), sorted_words.alias("_s"))
-    first = F.coalesce(F.get(F.col("_s"), F.col("_p") - 1) != F.col("word"), F.lit(True))
-    return exploded.select(*extra, "word", first.alias("_first"))
+    ordered = df.select(*keep, F.array_sort(tokens(text)).alias("_s"))
+    starts = ordered.select(
+        *keep,
+        "_s",
+        F.filter(
+            F.sequence(F.lit(0), F.size("_s") - 1),
+            lambda i: F.coalesce(F.get("_s", i) != F.get("_s", i - 1), F.lit(True)),
+        ).alias("_at"),
+    )
+    runs = F.transform(
+        "_at",
+        lambda at, i: F.struct(
+            F.get("_s", at).alias("word"), (F.coalesce(F.get("_at", i + 1), F.size("_s")) - at).alias("n")
+        ),
+    )
+    found = starts.select(*keep, F.size("_s").alias("_len"), runs.alias("_runs"))
+    return found.select(*keep, "_len", F.explode("_runs").alias("_run")).select(
+        *keep, "_len", F.col("_run.word").alias("word"), F.col("_run.n").alias("_n")
+    )
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:
     """Per word: occurrences ``n`` and rows containing it ``n_docs``."""
-    occ = _word_occurrences(df, text)
-    return occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("_first").alias("n_docs"))
+    runs = _token_runs(df, text).where("word <> ''")
+    return runs.groupBy("word").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_docs"))
 
 
 def word_idf(df: DataFrame, text: str) -> DataFrame:
@@ -170,11 +185,8 @@ def term_tf_idf_many(df: DataFrame, key: str, text: str, terms: DataFrame, term:
     """TF-IDF of every listed term in every row whose tokens contain it."""
     stats = term_stats(df, text, terms, term, term_id).select(F.col(term_id).alias("_tid"), "idf")
     listed = terms.select(F.col(term_id).alias("_tid"), F.col(term).alias("_term"))
-    per_row = df.select(key, tokens(text).alias("_toks"))
-    hits = per_row.select(key, "_toks", F.explode(F.array_distinct("_toks")).alias("_token"))
-    joined = hits.join(broadcast_if_small(listed), F.col("_token") == F.col("_term"), "inner")
-    occ = F.size(F.filter("_toks", lambda t: t == F.col("_term")))
-    tf = occ / F.size("_toks")
+    joined = _token_runs(df, text, key).join(broadcast_if_small(listed), F.col("word") == F.col("_term"))
+    tf = F.col("_n") / F.col("_len")
     scored = joined.select(key, "_tid", tf.alias("tf")).join(broadcast_if_small(stats), "_tid")
     return scored.select(key, F.col("_tid").alias(term_id), "tf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
@@ -182,18 +194,12 @@ def term_tf_idf_many(df: DataFrame, key: str, text: str, terms: DataFrame, term:
 def tf_idf_matrix(df: DataFrame, key: str, text: str) -> DataFrame:
     """Score of every distinct non-empty word in every row: ``tf`` and ``tf * idf``.
 
-    Per row, each distinct word's occurrences are counted in place, so
+    Each distinct word's occurrences are counted within its row, so
     repeated input rows simply give repeated output rows; the idf table is
     joined by word.
     """
-    toks = tokens(text)
-    per_word = F.transform(
-        F.array_distinct(_words(text)),
-        lambda w: F.struct(w.alias("word"), F.size(F.filter(toks, lambda t: t == w)).alias("occ")),
-    )
-    cells = df.select(key, F.size(toks).alias("_len"), F.explode(per_word).alias("_w")).select(
-        key, F.col("_w.word").alias("word"), (F.col("_w.occ") / F.col("_len")).alias("tf")
-    )
+    runs = _token_runs(df, text, key).where("word <> ''")
+    cells = runs.select(key, "word", (F.col("_n") / F.col("_len")).alias("tf"))
     # Each cell is one (row, distinct word), so counting cells per word gives its document frequency.
     docs = cells.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     idf = broadcast_if_small(docs.select("word", _idf(doc_count(df), F.col("_df")).alias("idf")))

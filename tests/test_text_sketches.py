@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tableprep.operators import text
 from tableprep.plans import review_queries as q
 
 SCALES = ["sf0.01", "odd", "sf0.1"]
@@ -56,3 +57,17 @@ def test_rating_quantiles(spark, scale):
         lo = sum(1 for x in present if x < v) + 1
         hi = sum(1 for x in present if x <= v)
         assert lo - 0.01 * p <= target <= hi + 0.01 * p
+
+
+def test_word_scores_by_hand(spark):
+    rows = [(1, "b a  b"), (1, "b a  b"), (2, "a"), (3, None), (4, "c\td b")]
+    df = spark.createDataFrame(rows, "id bigint, summary string")
+    a, b, c = math.log(5 / 3), math.log(5 / 3), math.log(5)
+    got = sorted((r["id"], r["word"], r["tf"], round(r["tf_idf"], 12)) for r in text.tf_idf_matrix(df, "id", "summary").collect())
+    first = [(1, "a", 0.25, round(a / 4, 12))] * 2 + [(1, "b", 0.5, round(b / 2, 12))] * 2
+    assert got == first + [(2, "a", 1.0, round(a, 12)), (4, "b", 0.5, round(b / 2, 12)), (4, "c\td", 0.5, round(c / 2, 12))]
+    counts = {r["word"]: (r["n"], r["n_docs"]) for r in text.word_counts(df, "summary").collect()}
+    assert counts == {"a": (3, 3), "b": (5, 3), "c\td": (1, 1)}
+    terms = spark.createDataFrame([(1, "b"), (2, ""), (3, "zzz")], "term_id int, term string")
+    many = sorted((r["id"], r["term_id"], r["tf"]) for r in text.term_tf_idf_many(df, "id", "summary", terms).collect())
+    assert many == [(1, 1, 0.5), (1, 1, 0.5), (1, 2, 0.25), (1, 2, 0.25), (3, 2, 1.0), (4, 1, 0.5)]
