@@ -246,18 +246,18 @@ def oversample_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _reviews(spark, data_dir)
     out = _run_dir(spark, "oversample_companies")
     jobs.write_csv(summary.class_counts(df, CLASS), f"{out}/counts_before", single_file=True)
-    written = jobs.write_csv(sampling.oversample(df, CLASS, [KEY], SEED), f"{out}/oversampled")
-    jobs.write_csv(summary.class_counts(written, CLASS), f"{out}/counts_after", single_file=True)
-    return written
+    balanced = sampling.oversample(df, CLASS, [KEY], SEED)
+    jobs.write_csv(summary.class_counts(balanced, CLASS), f"{out}/counts_after", single_file=True)
+    return jobs.write_csv(balanced, f"{out}/oversampled")
 
 
 def undersample_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undersampled reviews; writes class counts after sampling and the result as CSV."""
     df = _reviews(spark, data_dir)
     out = _run_dir(spark, "undersample_companies")
-    written = jobs.write_csv(sampling.undersample(df, CLASS, [KEY], SEED), f"{out}/undersampled")
-    jobs.write_csv(summary.class_counts(written, CLASS), f"{out}/counts_after", single_file=True)
-    return written
+    balanced = sampling.undersample(df, CLASS, [KEY], SEED)
+    jobs.write_csv(summary.class_counts(balanced, CLASS), f"{out}/counts_after", single_file=True)
+    return jobs.write_csv(balanced, f"{out}/undersampled")
 
 
 def oversample_exact(spark: SparkSession, data_dir: str) -> DataFrame:

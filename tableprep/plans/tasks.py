@@ -79,15 +79,13 @@ def _task_2(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:
     run.write(summary.class_counts(reviews, q.CLASS), "counts_before", single_file=True)
     over = sampling.oversample(reviews, q.CLASS, [q.KEY], q.SEED)
     run.write(over, "oversampled")
-    written = csv_files.csv_scan(spark, run.path("oversampled"), schema=reviews.schema)
-    run.write(summary.class_counts(written, q.CLASS), "counts_after", single_file=True)
+    run.write(summary.class_counts(over, q.CLASS), "counts_after", single_file=True)
 
 
 def _task_3(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:
     under = sampling.undersample(reviews, q.CLASS, [q.KEY], q.SEED)
     run.write(under, "undersampled")
-    written = csv_files.csv_scan(spark, run.path("undersampled"), schema=reviews.schema)
-    run.write(summary.class_counts(written, q.CLASS), "counts_after", single_file=True)
+    run.write(summary.class_counts(under, q.CLASS), "counts_after", single_file=True)
 
 
 def _task_4(spark: SparkSession, reviews: DataFrame, run: TaskRun) -> None:
@@ -155,34 +153,36 @@ LOG_SCHEMA = "run_id string, task int, name string, message string, logged_at ti
 def run_tasks(spark: SparkSession, reviews: DataFrame, out_dir: str, tasks: Iterable[int] = range(1, 13)) -> str:
     """Run the given tasks in order on ``reviews`` and write their outputs; returns the run id.
 
-    The input is cached once for all tasks. The log of the run is appended
-    to ``<out>/_log`` and the finished tasks to ``<out>/_runs``.
+    All tasks share one DataFrame, of which each reads the columns it needs.
+    As each task ends, its log is appended to ``<out>/_log`` and, if it
+    finished, the task to ``<out>/_runs``. A task that fails is logged with
+    its error, which is then raised; later tasks do not run.
     """
     chosen = list(tasks)
     for t in chosen:
         if t not in TASKS:
             raise ValueError(f"task must be 1 to 12, not {t}")
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    cached = reviews.persist()
-    entries: list[tuple] = []
-    try:
-        for t in chosen:
-            run = TaskRun(out_dir, t, run_id)
-            run.note("started")
-            TASKS[t](spark, cached, run)
-            run.note("finished")
-            entries += [(run_id, task, name, msg, at) for task, name, msg, at in run.log]
-    finally:
-        cached.unpersist()
-        if entries:
-            spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/_log")
-    done = sorted({(e[0], e[1]) for e in entries if e[3] == "finished"})
-    spark.createDataFrame(done, "run_id string, task int").coalesce(1).write.mode("append").parquet(
-        f"{out_dir.rstrip('/')}/_runs"
-    )
+    # Later runs have larger ids: the time comes first, down to the microsecond.
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    for t in chosen:
+        run = TaskRun(out_dir, t, run_id)
+        run.note("started")
+        try:
+            TASKS[t](spark, reviews, run)
+        except Exception as error:
+            run.note(f"failed: {error}")
+            _append(spark, out_dir, "_log", [(run_id, *entry) for entry in run.log], LOG_SCHEMA)
+            raise
+        run.note("finished")
+        _append(spark, out_dir, "_log", [(run_id, *entry) for entry in run.log], LOG_SCHEMA)
+        _append(spark, out_dir, "_runs", [(run_id, t)], "run_id string, task int")
     return run_id
 
 
+def _append(spark: SparkSession, out_dir: str, table: str, rows: list[tuple], schema: str) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/{table}")
+
+
 def run_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_log")
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableprep.plans import review_queries as q
@@ -32,6 +33,21 @@ def test_all_tasks_and_rerun(spark, sf001):
     assert index.count() == q.inverted_index(spark, sf001).count()
 
 
+def test_failed_task_is_logged(spark, sf001, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("disk full")
+
+    monkeypatch.setitem(tasks.TASKS, 12, fail)
+    out = os.path.join(tempfile.mkdtemp(prefix="tableprep-tasks-"), "out")
+    with pytest.raises(RuntimeError):
+        tasks.run_tasks(spark, tables.reviews(spark, sf001), out, [5, 12])
+    log = {(r["task"], r["message"]) for r in tasks.run_log(spark, out).collect()}
+    assert (5, "finished") in log and (12, "failed: disk full") in log
+    assert tasks.task_output(spark, out, 5, "probabilities").count() > 0
+    with pytest.raises(FileNotFoundError):
+        tasks.task_output(spark, out, 12, "pivot")
+
+
 def test_reviews_from_export_csv(spark, sf001):
     folder = os.path.join(tempfile.mkdtemp(prefix="tableprep-csv-"), "reviews")
     df = tables.reviews(spark, sf001)
@@ -47,8 +63,6 @@ def test_reviews_from_export_csv(spark, sf001):
 
 
 def test_strict_rating_check(spark, sf001):
-    import pytest
-
     from tableprep.plans import jobs
 
     listed = q.quarantine_bad_ratings(spark, sf001)
