@@ -86,7 +86,7 @@ def _token_runs(df: DataFrame, text: str, *keep: str) -> DataFrame:
     A row's tokens are sorted once, so that equal ones form a run. The work
     is linear in the text but for that sort.
     """
-    ordered = df.select(*keep, F.array_sort(tokens(text)).alias("_s"))
+    ordered = df.select(*keep, F.sort_array(tokens(text)).alias("_s"))
     starts = ordered.select(
         *keep,
         "_s",
@@ -102,7 +102,8 @@ def _token_runs(df: DataFrame, text: str, *keep: str) -> DataFrame:
         ),
     )
     found = starts.select(*keep, F.size("_s").alias("_len"), runs.alias("_runs"))
-    return found.select(*keep, "_len", F.explode("_runs").alias("_run")).select(
+    # Every row has a token. A plain explode would first filter on the size of the runs, computed a second time.
+    return found.select(*keep, "_len", F.explode_outer("_runs").alias("_run")).select(
         *keep, "_len", F.col("_run.word").alias("word"), F.col("_run.n").alias("_n")
     )
 
