@@ -17,8 +17,14 @@ from tableprep.workspace import materialize
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without any text to read go."""
-    known = language_id.identify(docs, language_id.train(docs))
+    """Documents in a language; those without any text to read go.
+
+    If no document is labelled, no language can be told and all of them stay.
+    """
+    filters = language_id.train(docs)
+    if not filters.languages:
+        return docs
+    known = language_id.identify(docs, filters)
     return known.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

@@ -60,6 +60,8 @@ class LanguageFilters:
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
         """The language of each text and the share of its n-grams known to it."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         runs = [grams(t) for t in texts]
         ends = np.cumsum([0] + [len(r) for r in runs])
         values = np.concatenate(runs) if runs else np.empty(0, np.uint64)
@@ -81,11 +83,13 @@ def train(labelled: DataFrame, documents_per_language: int = 2000, slots: int =
     Uses a random sample of about ``documents_per_language`` documents of each
     language, or all if there are fewer. An n-gram belongs to the languages in
     which it is at least half as common as in the language that uses it most.
+    Without any labelled text there is no language to tell, and every text is
+    ``und`` to the filters.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageFilters([], slots=1)
     languages = sorted(sizes)
     shares = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents_per_language / sizes[k]))])
     draw = F.pmod(F.xxhash64(F.lit(N), "doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tableprep.llm import bm25, decontamination, embedding_dedup, language_id, line_dedup, main_text, page_archive
 from tableprep.llm import segmentation, simhash, substring_dedup, suffix_dedup, suffix_sorting
@@ -154,6 +155,12 @@ def test_languages_held_out(spark, sf001):
     assert {r.lang_pred for r in language_id.identify(odd, filters).collect()} == {"und"}
 
 
+def test_languages_without_labels(docs):
+    for labelled in (docs.limit(0), docs):
+        filters = language_id.train(labelled.withColumn("lang", F.lit(None).cast("string")))
+        assert {(r.lang_pred, r.score) for r in language_id.identify(docs, filters).collect()} == {("und", 0.0)}
+
+
 def test_pages_round_trip(spark, tmp_path):
     html = ["<p>é" + "x" * 200, "<p>é" + "x" * 200, "short", "short", None, "", "y\r\n\r\nWARC/1.1\r\n" * 20]
     pages = spark.createDataFrame([(i, f"http://a/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
