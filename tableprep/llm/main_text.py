@@ -1,9 +1,11 @@
 """Main text of web pages by inference over their trees.
 
-Every block of a page is either content or not. A block's looks (its names,
-length and links) speak for one of the two, and a potential for each kind of
-tag ties a block to its parent. Sum-product messages, passed up and then down
-the tree, combine all of this into each block's probability of being content.
+Every block of a page is part of the page's frame, of its content, or of
+something else (a menu, an advert, comments). A block's looks (its names,
+length and links) speak for one of these states, and a potential for each kind
+of tag ties a block to its parent. Sum-product messages, passed up and then
+down the tree, combine all of this into each block's probability of being
+content.
 """
 
 from __future__ import annotations
@@ -18,33 +20,54 @@ from pyspark.sql import functions as F
 
 from tableprep.llm.page_tree import Node, Page
 
+FRAME, CONTENT, OTHER = STATES = range(3)
 #: Marks by which authors label parts of their pages: elements, and words in class, id or role.
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav", "select"}
+CONTENT_NAMES = {"article", "content", "entry", "post", "story"}
 OTHER_NAMES = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer menu modal nav navigation newsletter notice popup promo promoted related replies respond share sharing "
-    "sidebar social sponsored subscribe widget".split()
+    "footer menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond share "
+    "sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Names of these elements describe the page as a whole, such as ``has-sidebar``.
+WHOLE = {"html", "body"} | CONTENT_TAGS
+#: How a block of an unknown kind follows its parent: the chances of its states for each state above it.
+FOLLOWS = ((0.60, 0.25, 0.15), (0.001, 0.98, 0.019), (0.0001, 0.0001, 0.9998))
+#: Most examples that count, so that pages built unlike the labelled ones are still judged by all their blocks.
+TIE_EXAMPLES, LOOK_EXAMPLES = 20, 50
+#: The tie of a block marked as something else, which it is under any parent.
+MARKED_OTHER = ((1e-12, 1e-12, 1.0),) * 3
+#: The tie of a block marked as content, which it is unless it lies in something else.
+MARKED_CONTENT = ((1e-12, 1.0, 1e-12), (1e-12, 1.0, 1e-12), (1e-12, 1e-12, 1.0))
+
+
+def is_other(node: Node, above: int) -> bool:
+    """Whether a block's own marks set it apart from the content; a header of the content belongs to it."""
+    return (
+        node.tag in OTHER_TAGS
+        or (node.tag == "header" and above == FRAME)
+        or (node.tag not in WHOLE and not OTHER_NAMES.isdisjoint(node.names))
+    )
 
 
 def author_labels(nodes: list[Node]) -> list[int] | None:
-    """1 for blocks that the page's own marks place in its content, else 0; None without such marks."""
+    """State of each block by the page's own marks; None if they name no content."""
     labels: list[int] = []
     for node in nodes:
-        above = labels[node.parent] if node.parent >= 0 else 0
-        if node.tag in OTHER_TAGS or OTHER_NAMES & set(node.names):
-            labels.append(-1)
+        above = labels[node.parent] if node.parent >= 0 else FRAME
+        if above == OTHER or is_other(node, above):
+            labels.append(OTHER)
         else:
-            labels.append(-1 if above < 0 else 1 if node.tag in CONTENT_TAGS else above)
-    return [max(x, 0) for x in labels] if 1 in labels else None
+            labels.append(CONTENT if node.tag in CONTENT_TAGS else above)
+    return labels if CONTENT in labels else None
 
 
-def looks(node: Node) -> list[str]:
+def looks(node: Node) -> tuple[str, ...]:
     """Features of a block by itself."""
     length = "length " + str(min(node.length, 4096).bit_length() // 2)
     linked = "linked " + str(4 * min(node.linked, node.length) // node.length) if node.length else "no text"
-    return [length, linked, *("name " + x for x in set(node.names))]
+    return (length, linked, *("name " + x for x in sorted(set(node.names))))
 
 
 class TreeModel:
@@ -52,69 +75,76 @@ class TreeModel:
 
     def __init__(self, counts: dict[str, int]) -> None:
         self.counts = Counter(counts)
-        # The marks are known beforehand to say what they say, even if no labelled page has them.
-        for tag in CONTENT_TAGS:
-            self.counts.update({f"tag {tag}|0|1": 20, f"tag {tag}|1|1": 20})
-        for tag in OTHER_TAGS:
-            self.counts.update({f"tag {tag}|0|0": 20, f"tag {tag}|1|0": 20})
-        for name in OTHER_NAMES:
-            self.counts[f"name {name}|0"] += 20
-        self.blocks = [sum(n for k, n in self.counts.items() if k.startswith("length ") and k.endswith(f"|{y}")) for y in (0, 1)]
-        self.seen: dict[str, tuple[float, float]] = {}
+        self.blocks = [sum(n for k, n in self.counts.items() if k.startswith("length ") and k.endswith(f"|{y}")) for y in STATES]
+        self.ties: dict[str, tuple[tuple[float, ...], ...]] = {}
+        self.seen: dict[tuple[str, ...], tuple[float, ...]] = {}
 
     @staticmethod
     def count(page: Page, labels: list[int]) -> Counter:
         """What one labelled page adds to the counts."""
         counts: Counter = Counter()
         for node, y in zip(page.nodes, labels):
-            above = labels[node.parent] if node.parent >= 0 else 0
-            counts[f"tag {node.tag}|{above}|{y}"] += 1
+            above = labels[node.parent] if node.parent >= 0 else FRAME
+            if not is_other(node, above):  # a mark says nothing about other blocks of the same kind
+                counts[f"tag {node.tag}|{above}|{y}"] += 1
             counts.update(f"{x}|{y}" for x in looks(node))
         return counts
 
-    def _tie(self, tag: str, above: int) -> tuple[float, float]:
-        """Potential of a block's two states, given its tag and its parent's state."""
-        key = f"{tag}|{above}"
-        if key not in self.seen:
-            same = [0.2, 0.2]
-            same[above] = 1.8  # unknown tags tend to follow their parent
-            n = [self.counts[f"tag {tag}|{above}|{y}"] + same[y] for y in (0, 1)]
-            self.seen[key] = (n[0] / sum(n), n[1] / sum(n))
-        return self.seen[key]
-
-    def _look(self, feature: str) -> tuple[float, float]:
-        if feature not in self.seen:
-            p = [(self.counts[f"{feature}|{y}"] + 0.5) / (self.blocks[y] + 1) for y in (0, 1)]
-            self.seen[feature] = (p[0] / sum(p), p[1] / sum(p))
-        return self.seen[feature]
+    def _tie(self, tag: str) -> tuple[tuple[float, ...], ...]:
+        """Chances of a block's states given its tag, for each state of its parent."""
+        if tag not in self.ties:
+            rows = []
+            for above in STATES:
+                n = [self.counts[f"tag {tag}|{above}|{y}"] for y in STATES]
+                weight = min(1.0, TIE_EXAMPLES / max(1, sum(n)))
+                p = [weight * x + 2 * follows for x, follows in zip(n, FOLLOWS[above])]
+                if above == FRAME and tag == "header":
+                    p[OTHER] += 50 * TIE_EXAMPLES
+                rows.append(tuple(x / sum(p) for x in p))
+            self.ties[tag] = tuple(rows)
+        return self.ties[tag]
+
+    def _look(self, features: tuple[str, ...]) -> tuple[float, ...]:
+        """How well a block's features fit each state."""
+        if features not in self.seen:
+            if len(self.seen) > 100_000:
+                self.seen.clear()
+            p = [1.0] * 3
+            for x in features:
+                for y in STATES:
+                    weight = min(1.0, LOOK_EXAMPLES / max(1, self.blocks[y]))
+                    # The root, as the features of a block and of its neighbours repeat each other.
+                    p[y] *= ((weight * self.counts[f"{x}|{y}"] + 1) / (weight * self.blocks[y] + 8)) ** 0.5
+                if x.removeprefix("name ") in CONTENT_NAMES:
+                    p[CONTENT] *= 5
+            self.seen[features] = tuple(x / sum(p) for x in p)
+        return self.seen[features]
 
     def marginals(self, nodes: list[Node]) -> list[float]:
-        """Probability of each block to be content."""
-        belief = []
-        for node in nodes:
-            no = yes = 1.0
-            for feature in looks(node):
-                a, b = self._look(feature)
-                no, yes = no * a, yes * b
-            belief.append((no / (no + yes), yes / (no + yes)))
-        ties = [(self._tie(n.tag, 0), self._tie(n.tag, 1)) for n in nodes]
-        up: list[tuple[float, float]] = [(1.0, 1.0)] * len(nodes)
+        """Probability of each block to be content.
+
+        Marked blocks are observed: what they hold changes neither their own
+        state nor that of the blocks above them.
+        """
+        ties = [
+            MARKED_OTHER if is_other(n, CONTENT) else MARKED_CONTENT if n.tag in CONTENT_TAGS else self._tie(n.tag)
+            for n in nodes
+        ]
+        marked = [tie is MARKED_OTHER or tie is MARKED_CONTENT for tie in ties]
+        belief = [(1.0, 1.0, 1.0) if known else self._look(looks(n)) for n, known in zip(nodes, marked)]
+        up: list[tuple[float, ...]] = [(1.0, 1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
-            (t00, t01), (t10, t11) = ties[i]
-            no, yes = belief[i]
-            up[i] = (t00 * no + t01 * yes, t10 * no + t11 * yes)
-            a, b = belief[nodes[i].parent]
-            a, b = a * up[i][0], b * up[i][1]
-            belief[nodes[i].parent] = (a / (a + b), b / (a + b))
-        no, yes = belief[0][0] * ties[0][0][0], belief[0][1] * ties[0][0][1]
-        whole = [(no / (no + yes), yes / (no + yes))]
+            if marked[i] or marked[nodes[i].parent]:
+                continue
+            f, c, o = belief[i]
+            up[i] = tuple(a * f + b * c + d * o for a, b, d in ties[i])
+            belief[nodes[i].parent] = _scaled(x * y for x, y in zip(belief[nodes[i].parent], up[i]))
+        whole = [_scaled(x * y for x, y in zip(belief[0], ties[0][FRAME]))]
         for i in range(1, len(nodes)):
-            above = whole[nodes[i].parent]
-            a, b = above[0] / up[i][0], above[1] / up[i][1]  # the parent's belief without this child's message
-            (t00, t01), (t10, t11) = ties[i]
-            no, yes = (a * t00 + b * t10) * belief[i][0], (a * t01 + b * t11) * belief[i][1]
-            whole.append((no / (no + yes), yes / (no + yes)))
-        return [yes for _, yes in whole]
+            # The parent's belief without this child's message.
+            f, c, o = (x / y for x, y in zip(whole[nodes[i].parent], up[i]))
+            whole.append(_scaled((f * x + c * y + o * z) * own for x, y, z, own in zip(*ties[i], belief[i])))
+        return [p[CONTENT] for p in whole]
 
     def text(self, html: str | None) -> str:
         """Blocks that are content, in page order, one per line."""
@@ -123,6 +153,13 @@ class TreeModel:
         return "\n".join(text for node, text in page.texts if content[node] > 0.5)
 
 
+def _scaled(values: Iterator[float]) -> tuple[float, ...]:
+    """Values that sum to one; none is zero, so that messages can be divided out again."""
+    values = [max(x, 1e-200) for x in values]
+    total = sum(values)
+    return tuple([max(x / total, 1e-200) for x in values])
+
+
 def train(pages: DataFrame, sample: int = 2000) -> TreeModel:
     """Learn potentials from about ``sample`` random pages whose authors marked their content."""
     n = pages.where("html is not null").count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 #: Elements that start a new block of text.
@@ -11,7 +12,7 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head iframe math noscript object script style svg template textarea title".split())
+HIDDEN = frozenset("audio button canvas head iframe math noscript object script style svg template textarea title video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Open elements that a start tag ends, up to the nearest element of the second set.
 ENDS = {
@@ -23,6 +24,8 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+#: The words of names such as ``cookie-banner``, ``cookie_banner2`` and ``cookieBanner``.
+NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
@@ -88,8 +91,8 @@ class Page(HTMLParser):
         self._end_text()
         if tag in VOID or tag == "html":
             return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.nodes.append(Node(tag, names.lower().replace("-", " ").replace("_", " ").split(), self.open[-1][1]))
+        names = [x.lower() for k, v in attrs if v and k in ("class", "id", "role") for x in NAME.findall(v)]
+        self.nodes.append(Node(tag, names, self.open[-1][1]))
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -183,6 +183,22 @@ def test_main_text():
     assert model.text(None) == model.text("") == ""
 
 
+LONG = "A long made-up sentence about a river, its bridges and its mills, as only the text of an article holds."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<div class=menu><a href=1>No</a></div><div id=content><h1>Title</h1><p>{LONG}<ul><li>a<li>b</ul></div>", f"Title\n{LONG}\na\nb"),
+    (f"<div class=cookieBanner><p>{LONG}</div><article><p>Hi<div class=related-posts><p>{LONG}</div></article>", "Hi"),
+    (f"<header>No</header><main><header><h1>T</h1></header><p>{LONG}<table><tr><td>x<td>y</table><form>No</form></main>", f"T\n{LONG}\nx\ny"),
+    ("<article>" + "<p>No." * 3000 + "</article>", "\n".join(["No."] * 3000)),
+    (f"<body class=has-sidebar><article><p>{LONG}</article><section id=comments><p>{LONG}<p>{LONG}</section>", LONG),
+])
+def test_main_text_of_unlike_pages(spark, page, text):
+    like = f"<nav><ul><li><a href=/>No</a></ul></nav><div class=ad>No, no.</div><article><h1>T</h1><p>{LONG}<p>{LONG}</article><footer>No</footer>"
+    model = main_text.train(spark.createDataFrame([(like,)] * 30, "html string"))
+    assert model.text(page) == text
+
+
 def test_segmentations(docs, rows):
     texts = dict(rows)
     got = segmentation.sample_segmentations(docs, tokenizer_file(), k=3).collect()
