@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tableprep.functions.expr import DECIMAL_NUMBER, edge_trimmed, rating, review_date, whole_number
+from tableprep.operators.upsert import latest_per_key
 
 
 def fill_missing_mean(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
@@ -77,3 +79,27 @@ def bad_ratings(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
 def undated_values(df: DataFrame, date_col: str) -> DataFrame:
     """Each distinct raw date text that does not parse, NULL included, with its row count."""
     return df.where(review_date(date_col).isNull()).groupBy(date_col).agg(F.count(F.lit(1)).alias("n"))
+
+
+def clean_table(
+    df: DataFrame, key: str, ratings: Sequence[str], date_col: str, count_col: str, class_col: str
+) -> DataFrame:
+    """The analysis-ready table: one row per ``key``, typed columns, NULL for missing values.
+
+    ``class_col`` gets one spelling per class: trimmed and in lower case. In
+    the other text columns exactly ``none`` and the empty text are missing;
+    all other values stay as they are. Rows that share a key are copies; if
+    they are not, the greatest one is kept.
+    """
+    spelled = F.lower(edge_trimmed(class_col))
+    once = latest_per_key(df, key, [], df.columns)
+    typed = typed_columns(once.withColumn(class_col, spelled), ratings, date_col, count_col)
+    missing = F.lit("none"), F.lit("")
+    return typed.select(
+        *[
+            F.when(~F.col(f.name).isin(*missing), F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in typed.schema
+        ]
+    )

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.expr import rating, review_date
+from tableprep.functions.expr import edge_trimmed, rating, review_date
 from tableprep.operators.encoding import DEFAULT_RATING_EDGES, bin_expr
 
 
@@ -131,3 +131,43 @@ def yearly_means(df: DataFrame, by: str, date_col: str, measure: str) -> DataFra
         .groupBy(by, F.year(d).alias("year"))
         .agg(F.count(F.lit(1)).alias("n"), F.avg(rating(measure)).alias("avg_overall"))
     )
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, missing values of each kind, distinct values and the most frequent one.
+
+    All columns are counted in one pass over the table, as rows of (column,
+    value) that combine before the shuffle. Values are compared exactly, as
+    text; equally frequent ones are ordered by code point.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns])
+    counts = df.select(F.inline(cells)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A row without occurrences per column, so that an empty table has a profile too.
+    columns = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column"),
+        F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("bigint").alias("n"),
+    )
+    bare = edge_trimmed("value")
+    top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("less"), "value")))
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        counts.unionByName(columns)
+        .groupBy("column")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            rows(F.col("value").isNull()).alias("n_null"),
+            rows(bare == "").alias("n_blank"),
+            rows(F.lower(bare) == "none").alias("n_none"),
+            F.count("value").alias("n_distinct"),
+            top.alias("top"),
+        )
+        .select(
+            "column", "n_rows", "n_null", "n_blank", "n_none", "n_distinct",
+            F.col("top.value").alias("top_value"),
+            F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_n"),
+        )
+    )

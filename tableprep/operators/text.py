@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.expr import tokens
 from tableprep.operators.joins import broadcast_if_small
+from tableprep.workspace import materialize
 
 # Ids of one word are first gathered per block of this many consecutive id
 # values, then the sorted blocks are joined; the sort of a frequent word's
@@ -239,3 +240,35 @@ def heavy_hitters(df: DataFrame, text: str, k: int = 100) -> DataFrame:
     """
     counts = df.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
+
+
+def search(
+    df: DataFrame, key: str, text: str, queries: DataFrame, query: str = "term", query_id: str = "term_id", k: int = 10
+) -> DataFrame:
+    """The ``k`` rows that match each query best, by the summed TF-IDF of the query's words they hold.
+
+    A query's words are its distinct non-empty tokens. Document frequencies
+    count every row, while rows that repeat a key give one match. Ranked by
+    score, ties by key. Only the words of queries are looked up, and each task
+    keeps its own best ``k`` of a query before the shuffle.
+    """
+    asked = broadcast_if_small(queries.select(query_id, F.explode(F.array_distinct(_words(query))).alias("_word")))
+    wanted = broadcast_if_small(asked.select("_word").distinct())
+    runs = _token_runs(df, text, key)
+    cells = materialize(
+        runs.join(wanted, runs["word"] == wanted["_word"], "left_semi").select(
+            key, "word", (F.col("_n") / F.col("_len")).alias("tf")
+        ),
+        "searched-words",
+    )
+    found = cells.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    idf = broadcast_if_small(found.select("word", _idf(doc_count(df), F.col("_df")).alias("_idf")))
+    scored = cells.distinct().join(idf, "word").select(key, "word", (F.col("tf") * F.col("_idf")).alias("_part"))
+    # Added up in order of size, so that rows with equal parts get equal scores.
+    score = F.aggregate(F.array_sort(F.collect_list("_part")), F.lit(0.0), lambda a, b: a + b)
+    matches = (
+        scored.join(asked, F.col("word") == F.col("_word")).groupBy(query_id, key).agg(score.alias("score"))
+    )
+    order = Window.partitionBy(query_id).orderBy(F.col("score").desc(), F.col(key).asc())
+    ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(query_id, F.col("rank").cast("int"), key, "score")

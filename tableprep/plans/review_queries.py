@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.expr import RATING_COLUMNS, TEXT_COLUMNS, rating
-from tableprep.operators import cleaning, encoding, sampling, summary, text
+from tableprep.operators import cleaning, encoding, rating_model, sampling, summary, text, upsert
 from tableprep.plans import jobs
 from tableprep.sources import csv_files, export_files, tables, versioned
 from tableprep.workspace import new_run_dir
@@ -40,6 +40,7 @@ SAMPLE_FRACTION = 0.01
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 TOP_WORDS = 10
 HEAVY_HITTERS = 100
+SEARCH_RESULTS = 10
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +394,7 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review table as CSV in parallel parts, then read the files back."""
     df = _reviews(spark, data_dir)
     path = new_run_dir(spark, "export_reviews_csv")
-    csv_files.csv_sink_parallel(df, path)
+    csv_files.csv_sink_quoted(df, path)
     return csv_files.csv_scan(spark, path, schema=df.schema)
 
 
@@ -431,3 +432,34 @@ def merge_exports_into_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{_run_dir(spark, 'merge_exports_into_reviews')}/reviews"
     return jobs.merge_exports(tables.export_lines(spark, data_dir), root, initial=_reviews(spark, data_dir))
 
+
+# Preparation and analysis
+
+
+def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis-ready review table: one row per review, typed, one spelling per company; written as a table."""
+    clean = cleaning.clean_table(_reviews(spark, data_dir), KEY, RATING_COLUMNS, DATES, "helpful_count", CLASS)
+    return jobs.write_table(clean, f"{_run_dir(spark, 'clean_reviews')}/reviews")
+
+
+def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every column of the raw review table."""
+    return summary.profile(_reviews(spark, data_dir))
+
+
+def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reviews whose summaries match each listed query best."""
+    return text.search(_reviews(spark, data_dir), KEY, SUMMARY, tables.query_terms(spark, data_dir), k=SEARCH_RESULTS)
+
+
+def cross_validate_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the five other ratings predict the overall one, per fold, on seen and on unseen reviews."""
+    folds = sampling.kfold_split(_reviews(spark, data_dir), KEY, FOLDS)
+    return rating_model.cross_validate(folds, RATING, [c for c in RATING_COLUMNS if c != RATING], FOLDS)
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each exported review and when it was current, written as a table."""
+    records = export_files.scan_reviews_with_time(tables.export_lines(spark, data_dir))
+    history = upsert.version_history(records, KEY, "exported_at", ["file", "line_no"], export_files.REVIEW_COLUMNS)
+    return jobs.write_table(history, f"{_run_dir(spark, 'review_history')}/history")

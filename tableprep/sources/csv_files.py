@@ -8,7 +8,8 @@ as they are. Reading back keeps NULL and the empty string apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark reads an unquoted empty field as the reader's null marker and a quoted
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 # the two apart.
 _READ_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
+# Empty text, white space at either end, or a character that has a meaning in CSV.
+_NEEDS_QUOTES = r'^\z|^\s|\s\z|[,"\r\n]'
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -61,6 +65,28 @@ def csv_sink_parallel(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.csv(path)
 
 
+def csv_sink_quoted(df: DataFrame, path: str) -> None:
+    """As :func:`csv_sink_parallel`, with fields that begin or end in white space quoted too.
+
+    Readers that trim unquoted fields then keep such spaces. Spark's own CSV
+    writer has no option for this, so the lines are put together here and
+    written as text. The first row of each part brings the header.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def field(text: Column) -> Column:
+        plain = F.when(text.rlike(_NEEDS_QUOTES), quoted(text)).otherwise(text)
+        return F.coalesce(plain, F.lit(""))
+
+    header = F.concat_ws(",", *[field(F.lit(c)) for c in df.columns])
+    line = F.concat_ws(",", *[field(F.col(f"`{c}`").cast("string")) for c in df.columns])
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # the lower bits number a part's rows
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("line"))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", "0").text(path)
+
+
 def csv_sink_single(df: DataFrame, path: str, **options: str) -> None:
     """Write a small result as one CSV file with a header; fails if ``path`` exists.
 
@@ -72,8 +98,6 @@ def csv_sink_single(df: DataFrame, path: str, **options: str) -> None:
 
 def reviews_from_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """An export CSV (source header spellings) as the review table: ``id`` a bigint, the rest strings."""
-    from pyspark.sql import functions as F
-
     from tableprep.sources.export_files import REVIEW_COLUMNS
 
     raw = csv_scan(spark, path)

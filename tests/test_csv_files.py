@@ -65,3 +65,20 @@ def test_lines_written_per_file_in_order(spark):
             with open(os.path.join(part_dir, p), encoding="utf-8") as handle:
                 text += handle.read().splitlines()
         assert text == [f"line {n} of {f}" for n in range(1, 400)]
+
+
+def test_quoted_export_on_disk(spark, tmp_path):
+    rows = [(1, " a "), (2, None), (3, ""), (4, 'b"c,\nd\t'), (5, "plain text")]
+    df = spark.createDataFrame(rows, "id bigint, `text, raw` string").coalesce(1)
+    csv_files.csv_sink_quoted(df, str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_text() == 'id,"text, raw"\n1," a "\n2,\n3,""\n4,"b""c,\nd\t"\n5,plain text\n'
+    assert sorted(csv_files.csv_scan(spark, str(tmp_path / "out"), schema=df.schema).collect()) == rows
+
+
+def test_quoted_export_of_many_parts(spark, tmp_path):
+    df = spark.range(100).selectExpr("id", "concat(' ', id) as text")
+    for name, table in (("many", df.repartition(7)), ("none", df.limit(0))):
+        csv_files.csv_sink_quoted(table, str(tmp_path / name))
+        back = csv_files.csv_scan(spark, str(tmp_path / name), schema=df.schema)
+        assert sorted(back.collect()) == sorted(table.collect())
