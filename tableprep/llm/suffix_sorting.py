@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 #: Bytes compared at a time, and the depth at which a group of suffixes is left to a blind trie.
 STEP, SHALLOW = 8, 96
 
@@ -122,24 +124,36 @@ class _Neighbours:
     def most(self, i: int) -> int:
         return max(self.shared[self.rank[i]], self.shared[self.rank[i] + 1])
 
-    def farthest(self, i: int, across: _Neighbours, length: int) -> int:
-        """Longest prefix shared with a text that shares enough on the other side too.
-
-        Goes outwards from the text's rank, longest shared prefix first, and
-        stops where no text could reach ``length``.
-        """
+    def near(self, i: int, enough: int) -> Iterator[tuple[int, int]]:
+        """(shared prefix, index) of the texts that share ``enough`` bytes with text ``i``, longest first."""
         low, high = self.rank[i], self.rank[i] + 1
-        down, up, enough = self.shared[low], self.shared[high] if high < len(self.shared) else 0, length - across.most(i)
-        mine = across.texts[i]
-        while max(down, up) and max(down, up) >= enough:
+        down, up = self.shared[low], self.shared[high]
+        while max(down, up) >= max(enough, 1):
             if down >= up:
                 low -= 1
-                shared, other = down, self.order[low]
+                yield down, self.order[low]
                 down = min(down, self.shared[low])
             else:
-                shared, other = up, self.order[high]
+                yield up, self.order[high]
                 high += 1
                 up = min(up, self.shared[high])
-            if shared + common_prefix(mine, across.texts[other]) >= length:
+
+    def farthest(self, i: int, across: _Neighbours, length: int) -> int:
+        """Longest prefix shared with a text that shares enough on the other side too.
+
+        Goes outwards from the text's rank on both sides at once. Either walk
+        alone meets every text that could reach ``length``, so the shorter one
+        decides, and a prefix that very many texts share costs little.
+        """
+        others = across.near(i, length - self.most(i))
+        best = 0
+        for shared, j in self.near(i, length - across.most(i)):
+            if shared + common_prefix(across.texts[i], across.texts[j]) >= length:
                 return shared
+            other = next(others, None)
+            if other is None:
+                return best
+            own = common_prefix(self.texts[i], self.texts[other[1]])
+            if own + other[0] >= length:
+                best = max(best, own)
         return 0
