@@ -192,6 +192,10 @@ LONG = "A long made-up sentence about a river, its bridges and its mills, as onl
     (f"<header>No</header><main><header><h1>T</h1></header><p>{LONG}<table><tr><td>x<td>y</table><form>No</form></main>", f"T\n{LONG}\nx\ny"),
     ("<article>" + "<p>No." * 3000 + "</article>", "\n".join(["No."] * 3000)),
     (f"<body class=has-sidebar><article><p>{LONG}</article><section id=comments><p>{LONG}<p>{LONG}</section>", LONG),
+    (f"<nav>No</nav><div class='content has-sidebar'><article><p>{LONG}</article><div class=sidebar><p>{LONG}</div></div>", LONG),
+    (f"<div class=menu>No</div><div class='elementor-widget elementor-widget-theme-post-content'><p>{LONG}<p>{LONG}</div>", f"{LONG}\n{LONG}"),
+    (f"<form id=page><div class=menu><a href=1>No</a></div><div><h1>Title</h1><p>{LONG}<p>{LONG}</div></form><footer>No</footer>", f"Title\n{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</article><section id=comments><ol>" + f"<li><div><h4>No</h4><p>{LONG}<p>{LONG}</div>" * 50 + "</ol></section>", LONG),
 ])
 def test_main_text_of_unlike_pages(spark, page, text):
     like = f"<nav><ul><li><a href=/>No</a></ul></nav><div class=ad>No, no.</div><article><h1>T</h1><p>{LONG}<p>{LONG}</article><footer>No</footer>"
