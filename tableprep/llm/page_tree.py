@@ -96,7 +96,8 @@ class Page(HTMLParser):
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # "<div/>" opens a div, as in browsers
+        if tag not in ("svg", "math"):  # only these can close themselves
+            self.handle_starttag(tag, attrs)  # "<div/>" opens a div, as in browsers
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:

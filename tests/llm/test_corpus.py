@@ -203,6 +203,11 @@ def test_main_text_of_unlike_pages(spark, page, text):
     assert model.text(page) == text
 
 
+def test_text_after_self_closed_icons():
+    model = main_text.TreeModel({})
+    assert model.text("<article><p>One <svg class=icon /> two<p><math/>Three<svg><text>No</text></svg></article>") == "One two\nThree"
+
+
 def test_segmentations(docs, rows):
     texts = dict(rows)
     got = segmentation.sample_segmentations(docs, tokenizer_file(), k=3).collect()
