@@ -1,8 +1,10 @@
 """Sampled SentencePiece encodings without repeats, and their decoding.
 
-The lattice of a text starts from its usual encoding: every piece may stay
-whole or be built from smaller pieces of the vocabulary. Choosing one way per
-piece gives a segmentation, whose probability is the product of its choices.
+The lattice of a text holds every way to build it from pieces of the
+vocabulary: an arc for each piece at each place where it fits. A log-sum pass
+from the end gives the total probability of all that can follow a place, and
+with it the chance of each arc there. Places that no piece spans, mostly those
+between words, cut the lattice into units, which are solved once and kept.
 
 Segmentations are drawn by Gumbel top-k, which samples without replacement: each
 one gets its log-probability plus Gumbel noise, and the k largest win. An
@@ -29,91 +31,210 @@ SPACE = "\u2581"
 
 
 class Lattice:
-    """For each piece, its ``ways`` most probable segmentations and their probabilities.
+    """All segmentations of texts into the model's pieces, and their probabilities.
 
     Pieces of a unigram model have log-probabilities. A merge-based model only
     ranks its pieces; they are then taken to be as frequent as the inverse of
     their rank. ``sharpness`` above 1 favours whole pieces, below 1 splits.
+    What the usual encoding writes as bytes or as unknown stays as it is.
     """
 
-    def __init__(self, model: bytes, ways: int, sharpness: float) -> None:
+    #: Arcs kept before the solved units are forgotten.
+    LIMIT = 2_000_000
+    #: Characters solved at once.
+    PORTION = 1 << 16
+
+    def __init__(self, model: bytes, sharpness: float) -> None:
         self.model = model
         p = sentencepiece.SentencePieceProcessor(model_proto=model)
-        plain = [i for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
+        self.pieces = [p.id_to_piece(i) for i in range(p.get_piece_size())]
+        plain = [i for i in range(len(self.pieces)) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))]
         scores = {i: p.get_score(i) for i in plain}
         ranked = all(float(s).is_integer() for s in scores.values())
         order = {i: n for n, i in enumerate(sorted(plain, key=lambda i: -scores[i]))}
-        logs = {p.id_to_piece(i): (-math.log(order[i] + 2) if ranked else scores[i], i) for i in plain}
-        longest = max(map(len, logs))
-        lengths, ids, chances, sizes = [], [], [], []
-        for i in range(p.get_piece_size()):
-            found = best_segmentations(p.id_to_piece(i), logs, ways, longest) if i in order else [(0.0, (i,))]
-            weights = np.exp(sharpness * (np.array([s for s, _ in found]) - found[0][0]))
-            chances.append(weights / weights.sum())
-            sizes.append(len(found))
-            for _, way in found:
-                lengths.append(len(way))
-                ids += way
+        #: Log-weight and id of each piece.
+        self.known = {self.pieces[i]: (sharpness * (-math.log(order[i] + 2) if ranked else scores[i]), i) for i in plain}
         self.surface = [
             bytes([int(x[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i) else x.replace(SPACE, " ").encode()
-            for i, x in enumerate(map(p.id_to_piece, range(p.get_piece_size())))
+            for i, x in enumerate(self.pieces)
         ]
-        self.first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)  # of each piece's ways
-        self.chance = np.concatenate(chances)
-        self.log = np.log(self.chance)
-        self.rest = np.log(np.maximum(1 - self.chance, 1e-300))
-        self.rest[self.first[:-1][np.array(sizes) == 1]] = -np.inf  # nothing else to choose
-        self.sums = np.concatenate([i + np.cumsum(c) for i, c in enumerate(chances)])
-        self.sums[self.first[1:] - 1] = np.arange(1, len(sizes) + 1)
-        self.start = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        self.ids = np.array(ids, np.int32)
+        # Pieces as characters; one that is no plain text is a character of its own, which no other piece holds.
+        spelled = [[ord(c) for c in x] if i in order else [0x110000 + i] for i, x in enumerate(self.pieces)]
+        self.codes = np.array([c for x in spelled for c in x], np.int64)
+        self.start = np.cumsum([0, *map(len, spelled)])
+        # Two pieces can be spanned by another only if some piece holds the characters where they meet.
+        self.meeting = np.unique([a << 21 | b for x in spelled for a, b in zip(x, x[1:])] or [-1])
+        # The pieces as a tree: (node, character) leads to a node, which may end a piece.
+        branches: dict[int, int] = {}
+        ends = {}
+        for i, x in enumerate(spelled):
+            node = 0
+            for c in x:
+                node = branches.setdefault(node << 21 | c, len(branches) + 1)
+            ends[node] = i
+        self.branch, self.child = np.array(sorted(branches.items()), np.int64).T.copy()
+        self.piece = np.full(len(branches) + 1, -1, np.int64)
+        self.piece[list(ends)] = list(ends.values())
+        self.weight = np.array([self.known[x][0] if i in order else 0.0 for i, x in enumerate(self.pieces)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.units: dict[bytes, int] = {}  # first place of each solved unit
+        self.room: dict[str, np.ndarray] = {}
+        self.first = np.zeros(1, np.int64)  # arc of each place, and the end of the last one's
+        self.ids, self.next = np.empty((2, 0), np.int64)
+        self.chance, self.sums, self.log, self.rest = np.empty((4, 0))
+
+    def _keep(self, name: str, values: np.ndarray) -> None:
+        """Append to one of the arrays, which has room to grow."""
+        old = getattr(self, name)
+        size = len(old) + len(values)
+        if name not in self.room or size > len(self.room[name]):
+            self.room[name] = np.empty(2 * size, old.dtype)
+            self.room[name][: len(old)] = old
+        self.room[name][len(old) : size] = values
+        setattr(self, name, self.room[name][:size])
+
+    def places(self, encodings: list[np.ndarray]) -> list[np.ndarray]:
+        """First places of the units of each text, given by its usual encoding."""
+        if len(self.ids) > self.LIMIT:
+            self._forget()
+        place, waiting, found = len(self.first) - 1, [], []
+        solved = place
+        for pieces in encodings:
+            start = self.start[pieces]
+            end = self.start[pieces + 1]
+            pair = self.codes[end[:-1] - 1] << 21 | self.codes[start[1:]]
+            spanned = self.meeting[np.minimum(np.searchsorted(self.meeting, pair), len(self.meeting) - 1)] == pair
+            cuts = np.concatenate([[0], np.flatnonzero(~spanned) + 1, [len(pieces)]]) if len(pieces) else np.zeros(1, np.int64)
+            sizes = np.add.reduceat(end - start, cuts[:-1]).tolist() if len(pieces) else []
+            data, own = pieces.tobytes(), []
+            cuts = (cuts * pieces.itemsize).tolist()
+            for a, b, size in zip(cuts, cuts[1:], sizes):
+                key = data[a:b]
+                at = self.units.get(key)
+                if at is None:
+                    at = self.units[key] = place
+                    place += size
+                    waiting.append((key, size))
+                    if place - solved > self.PORTION:
+                        self._solve(waiting, pieces.dtype)
+                        waiting, solved = [], place
+                own.append(at)
+            found.append(np.array(own, np.int64))
+        if waiting:
+            self._solve(waiting, encodings[0].dtype)
+        return found
+
+    def _solve(self, units: list[tuple[bytes, int]], kind: np.dtype) -> None:
+        """Add the arcs of new units, each given by its piece ids and its number of characters."""
+        pieces = np.frombuffer(b"".join([key for key, _ in units]), kind)
+        length = self.start[pieces + 1] - self.start[pieces]
+        text = self.codes[np.arange(length.sum()) + np.repeat(self.start[pieces] - np.cumsum(length) + length, length)]
+        sizes = np.array([size for _, size in units])
+        stop = np.repeat(np.cumsum(sizes), sizes)
+        # Follow the tree of pieces from all characters at once.
+        at, node, step, arcs = np.arange(len(text)), np.zeros(len(text), np.int64), 0, []
+        while len(at):
+            key = node << 21 | text[at + step]
+            where = np.minimum(np.searchsorted(self.branch, key), len(self.branch) - 1)
+            known = self.branch[where] == key
+            at, node, step = at[known], self.child[where[known]], step + 1
+            whole = self.piece[node] >= 0
+            arcs.append((at[whole], at[whole] + step, self.piece[node[whole]]))
+            going = at + step < stop[at]
+            at, node = at[going], node[going]
+        start, end, ids = (np.concatenate(x) for x in zip(*arcs))
+        # Log-sums of all ways to the end, for the last character of every unit, then for the one before it, and so on.
+        left = (stop - np.arange(len(text)))[start]
+        order = np.lexsort((start, left))
+        start, end, ids, left = start[order], end[order], ids[order], left[order]
+        target = np.where(end == stop[start], len(text), end)
+        weight = self.weight[ids]
+        total = np.full(len(text) + 1, -np.inf)
+        total[-1] = 0.0
+        heads = np.flatnonzero(np.diff(start, prepend=-1))
+        steps = np.flatnonzero(np.diff(left[heads], prepend=0)).tolist()
+        for a, b in zip(steps, [*steps[1:], len(heads)]):
+            low, high = heads[a], heads[b] if b < len(heads) else len(start)
+            values = weight[low:high] + total[target[low:high]]
+            own = heads[a:b] - low
+            top = np.maximum.reduceat(values, own)
+            values = np.exp(values - np.repeat(top, np.diff(own, append=high - low)))
+            total[start[heads[a:b]]] = top + np.log(np.add.reduceat(values, own))
+        order = np.argsort(start, kind="stable")
+        start, end, ids, target, weight = start[order], end[order], ids[order], target[order], weight[order]
+        chance = np.exp(weight + total[target] - total[start])
+        count = np.bincount(start, minlength=len(text))
+        base, first = len(self.first) - 1, np.cumsum(count) - count
+        summed = np.cumsum(chance)
+        self._keep("ids", ids)
+        self._keep("next", np.where(target == len(text), -1, base + end))
+        self._keep("chance", chance)
+        self._keep("sums", base + start + summed - (summed - chance)[first[start]])
+        self._keep("log", weight + total[target] - total[start])
+        # Where there is one arc, there is nothing else to choose.
+        self._keep("rest", np.where(count[start] == 1, -np.inf, np.log(np.maximum(1 - chance, 1e-300))))
+        self._keep("first", self.first[-1] + np.cumsum(count))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for; the model puts one space before each text."""
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
-    def choose(self, pieces: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """A random way for each piece."""
-        draw, way = rng.random(len(pieces)), self.first[pieces]
-        other = np.flatnonzero(draw >= self.chance[way])
-        way[other] = np.searchsorted(self.sums, pieces[other] + draw[other], "right")
-        return way
-
-    def spell(self, ways: np.ndarray) -> np.ndarray:
-        """The piece ids of the chosen ways, one after another."""
-        size = self.start[ways + 1] - self.start[ways]
-        ends = np.cumsum(size)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[ways] - ends + size, size)]
+    def choose(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Random arcs from each place to the end of its unit, in text order, and the index of the place each began at."""
+        arcs, owners = [], []
+        owner = np.flatnonzero(places >= 0)
+        places = places[owner]
+        while len(places):
+            arc = np.searchsorted(self.sums, places + rng.random(len(places)), "right")
+            arc = np.clip(arc, self.first[places], self.first[places + 1] - 1)  # the sums are rounded
+            arcs.append(arc)
+            owners.append(owner)
+            places = self.next[arc]
+            going = places >= 0
+            places, owner = places[going], owner[going]
+        if not arcs:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(arcs)[order], owner[order]
 
     def sample(self, pieces: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+        """``search`` in the lattice of the text with this usual encoding."""
+        return self.search(self.places([pieces])[0], k, rng)
+
+    def search(self, units: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations: (ids, log-probability, log inclusion score), best first.
 
         The inclusion score is the probability that a segmentation exceeds
         the best perturbed value left out; it is 1 if nothing is left.
         """
         serial = 0
-        # A region: segmentations that follow `ways` up to piece `at`, where they take none of `barred`.
+        # A region: segmentations that follow a path up to its arc `at`, where they take none of `barred`.
         queue = [(-rng.gumbel(), serial, None, -1, [])]
         found: list[tuple[np.ndarray, float]] = []
         while queue and len(found) < k:
-            value, _, ways, at, barred = heapq.heappop(queue)
+            value, _, path, at, barred = heapq.heappop(queue)
             top = -value
-            if ways is None:
-                new = self.choose(pieces, rng)
+            if path is None:
+                new, unit = self.choose(units, rng)
             else:
-                options = np.setdiff1d(np.arange(self.first[pieces[at]], self.first[pieces[at] + 1]), barred)
-                chance = self.chance[options]
-                pick = options[min(np.searchsorted(np.cumsum(chance), rng.random() * chance.sum(), "right"), len(options) - 1)]
-                new = np.concatenate([ways[:at], [pick], self.choose(pieces[at + 1 :], rng)]).astype(np.int64)
-            logs = self.log[new]
-            before = np.concatenate([[0.0], np.cumsum(logs)])
+                old, old_unit = path
+                options = self._others(old[at], barred)
+                chance = np.cumsum(self.chance[options])
+                pick = options[min(np.searchsorted(chance, rng.random() * chance[-1], "right"), len(options) - 1)]
+                here = old_unit[at]
+                more, owner = self.choose(np.concatenate([self.next[[pick]], units[here + 1 :]]), rng)
+                new, unit = np.concatenate([old[:at], [pick], more]), np.concatenate([old_unit[: at + 1], owner + here])
+            before = np.concatenate([[0.0], np.cumsum(self.log[new])])
             found.append((new, float(before[-1])))
             mass = before[:-1] + self.rest[new]
             mass[: max(at, 0)] = -np.inf
             if at >= 0:
                 barred = [*barred, int(new[at])]
-                options = np.setdiff1d(np.arange(self.first[pieces[at]], self.first[pieces[at] + 1]), barred)
-                mass[at] = before[at] + math.log(self.chance[options].sum()) if len(options) else -np.inf
+                options = self._others(new[at], barred)
+                mass[at] = before[at] + math.log(max(self.chance[options].sum(), 1e-300)) if len(options) else -np.inf
             open_ = np.flatnonzero(mass > -np.inf)
             # The largest perturbed value of each region, given that none exceeds the one just taken.
             best = -np.logaddexp(-top, -(mass[open_] + rng.gumbel(size=len(open_))))
@@ -121,9 +242,14 @@ class Lattice:
             for j in np.argpartition(-best, keep - 1)[:keep] if len(best) > keep else range(len(best)):
                 serial += 1
                 place = int(open_[j])
-                heapq.heappush(queue, (-float(best[j]), serial, new, place, barred if place == at else [int(new[place])]))
+                heapq.heappush(queue, (-float(best[j]), serial, (new, unit), place, barred if place == at else [int(new[place])]))
         left_out = -queue[0][0] if queue else -math.inf
-        return [(self.spell(ways), log, _log_inclusion(log - left_out)) for ways, log in found]
+        return [(self.ids[arcs].astype(np.int32), log, _log_inclusion(log - left_out)) for arcs, log in found]
+
+    def _others(self, arc: int, barred: list[int]) -> np.ndarray:
+        """Arcs from the same place as this one, without those barred."""
+        place = np.searchsorted(self.first, arc, "right") - 1
+        return np.setdiff1d(np.arange(self.first[place], self.first[place + 1]), barred)
 
 
 def _log_inclusion(above: float) -> float:
@@ -133,22 +259,8 @@ def _log_inclusion(above: float) -> float:
     return math.log(-math.expm1(-math.exp(min(above, 30.0))))
 
 
-def best_segmentations(
-    piece: str, logs: dict[str, tuple[float, int]], ways: int, longest: int
-) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``ways`` most probable ways to build a piece from pieces: (log-probability, ids)."""
-    best: list[list[tuple[float, tuple[int, ...]]]] = [[(0.0, ())]]
-    for end in range(1, len(piece) + 1):
-        options = []
-        for start in range(max(0, end - longest), end):
-            if best[start] and (last := logs.get(piece[start:end])):
-                options += [(log + last[0], (*way, last[1])) for log, way in best[start]]
-        best.append(heapq.nsmallest(ways, options, key=lambda x: (-x[0], x[1])))
-    return best[-1]
-
-
 def sample_segmentations(
-    docs: DataFrame, model_file: str, k: int = 2, ways: int = 32, sharpness: float = 1.0, seed: int = 0
+    docs: DataFrame, model_file: str, k: int = 2, sharpness: float = 1.0, seed: int = 0
 ) -> DataFrame:
     """``k`` distinct sampled encodings of every text, the same in each run for a ``doc_id``.
 
@@ -161,19 +273,20 @@ def sample_segmentations(
     segmentations get all of them. Repeated rows get equal samples.
     """
     with open(model_file, "rb") as file:
-        lattice = Lattice(file.read(), ways, sharpness)
+        lattice = Lattice(file.read(), sharpness)
     item = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=lattice.model)
         for whole in batches:
-            for at in range(0, whole.num_rows, 128):
-                batch = whole.slice(at, 128)
+            for at in range(0, whole.num_rows, 64):
+                batch = whole.slice(at, 64)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 encoded = model.encode(texts, num_threads=1)
+                places = lattice.places([np.array(ids, np.int64) for ids in encoded])
                 found = [
-                    lattice.sample(np.array(ids, np.int64), k, np.random.default_rng([seed, (doc or 0) & MASK]))
-                    for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded)
+                    lattice.search(units, k, np.random.default_rng([seed, (doc or 0) & MASK]))
+                    for doc, units in zip(batch.column("doc_id").to_pylist(), places)
                 ]
                 flat = [s for samples in found for s in samples]
                 ids = pa.ListArray.from_arrays(

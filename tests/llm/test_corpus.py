@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tableprep.llm import bm25, decontamination, embedding_dedup, language_id, line_dedup, main_text, page_archive
@@ -217,7 +218,7 @@ def test_segmentations(docs, rows):
 
 def test_samples_follow_their_probabilities():
     with open(tokenizer_file(), "rb") as file:
-        lattice = segmentation.Lattice(file.read(), 8, 1.0)
+        lattice = segmentation.Lattice(file.read(), 1.0)
     pieces, rng, first, chance = np.array([278, 372]), np.random.default_rng(1), Counter(), {}
     for _ in range(4000):
         samples = lattice.sample(pieces, 2, rng)
@@ -226,6 +227,23 @@ def test_samples_follow_their_probabilities():
     assert max(abs(first[k] / 4000 - p) for k, p in chance.items()) < 0.04
 
 
+def test_all_segmentations_of_a_word():
+    with open(tokenizer_file(), "rb") as file:
+        lattice = segmentation.Lattice(file.read(), 1.0)
+    model = sentencepiece.SentencePieceProcessor(model_proto=lattice.model)
+    usual = model.encode("unbelievable a")
+    text = "".join(map(model.id_to_piece, usual))
+    ways = [{(): 0.0}] + [{} for _ in text]
+    for end in range(1, len(text) + 1):
+        for start in range(end):
+            if piece := lattice.known.get(text[start:end]):
+                ways[end] |= {(*way, piece[1]): log + piece[0] for way, log in ways[start].items()}
+    total = np.logaddexp.reduce(list(ways[-1].values()))
+    got = {tuple(s[0].tolist()): s[1] for s in lattice.sample(np.array(usual), len(ways[-1]) + 1, np.random.default_rng(1))}
+    assert got == pytest.approx({way: log - total for way, log in ways[-1].items()})
+    assert any(model.piece_to_id("eli") in way for way in got)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
