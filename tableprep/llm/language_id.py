@@ -36,26 +36,24 @@ def grams(text: bytes) -> np.ndarray:
 
 
 class LanguageFilters:
-    """A slot table whose entries are bitmasks over ``languages`` (at most 64)."""
+    """Slots whose entries are bitmasks over ``languages``, in one table for every 64 of them."""
 
     def __init__(self, languages: list[str], slots: int = 1 << 20) -> None:
-        if len(languages) > 64:
-            raise ValueError("one table holds at most 64 languages")
         self.languages = languages
-        self.table = np.zeros(slots, np.uint64)
+        self.tables = np.zeros((-(-len(languages) // 64), slots), np.uint64)
 
     def _slots(self, values: np.ndarray) -> Iterator[np.ndarray]:
         mixed = seq.mix(values + np.uint64(1))
         for i in range(HASHES):
-            yield (mixed >> np.uint64(21 * i)) % np.uint64(len(self.table))
+            yield (mixed >> np.uint64(21 * i)) % np.uint64(self.tables.shape[1])
 
     def add(self, language: int, values: np.ndarray) -> None:
         for slots in self._slots(values):
-            np.bitwise_or.at(self.table, slots, np.uint64(1 << language))
+            np.bitwise_or.at(self.tables[language // 64], slots, np.uint64(1 << language % 64))
 
     def close(self) -> None:
         """Measure, per language, how often a lookup succeeds by chance."""
-        filled = np.array([np.mean(self.table >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))])
+        filled = np.array([np.mean(self.tables[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(self.languages))])
         self.chance = np.minimum(filled**HASHES, 0.999)
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
@@ -65,13 +63,13 @@ class LanguageFilters:
         runs = [grams(t) for t in texts]
         ends = np.cumsum([0] + [len(r) for r in runs])
         values = np.concatenate(runs) if runs else np.empty(0, np.uint64)
-        masks = np.full(len(values), ~np.uint64(0))
-        for slots in self._slots(values):
-            masks &= self.table[slots]
+        slots = list(self._slots(values))
         total = np.maximum(np.diff(ends), 1)
         known = np.empty((len(self.languages), len(texts)))
         for i, chance in enumerate(self.chance):
-            sums = np.concatenate([[0], np.cumsum(masks >> np.uint64(i) & np.uint64(1), dtype=np.int64)])
+            if i % 64 == 0:
+                masks = np.bitwise_and.reduce([self.tables[i // 64][x] for x in slots])
+            sums = np.concatenate([[0], np.cumsum(masks >> np.uint64(i % 64) & np.uint64(1), dtype=np.int64)])
             known[i] = (np.diff(sums[ends]) / total - chance) / (1 - chance)
         best = known.argmax(axis=0)
         return [self.languages[i] for i in best], np.clip(known.max(axis=0), 0, 1).tolist()

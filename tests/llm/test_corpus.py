@@ -162,6 +162,15 @@ def test_languages_without_labels(docs):
         assert {(r.lang_pred, r.score) for r in language_id.identify(docs, filters).collect()} == {("und", 0.0)}
 
 
+def test_more_languages_than_bits(spark):
+    rng = random.Random(4)  # made-up languages of ten words each
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(10)] for _ in range(130)]
+    rows = [(10 * i + j, " ".join(rng.sample(own, 9)), f"x{i:03}") for i, own in enumerate(words) for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.identify(docs, language_id.train(docs))
+    assert got.where("lang = lang_pred").count() == len(rows)
+
+
 def test_pages_round_trip(spark, tmp_path):
     html = ["<p>é" + "x" * 200, "<p>é" + "x" * 200, "short", "short", None, "", "y\r\n\r\nWARC/1.1\r\n" * 20]
     pages = spark.createDataFrame([(i, f"http://a/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
