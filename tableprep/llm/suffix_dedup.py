@@ -39,29 +39,37 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept`` (binary, as
     a cut may fall inside a character).
 
-    A null text is empty. A null ``doc_id`` counts as the smallest id. Rows
-    that repeat an id are taken as one document, each copy of which is removed.
+    A null text is empty. Rows with the same ``doc_id``, or none, and the
+    same text are taken as one document, each copy of which is removed; with
+    different texts they are different documents.
     ``length`` must be at least 40.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), "text")
-    anchors = materialize(texts.mapInArrow(_anchors(length), "key long, around long, doc long, pos int"), "anchors")
-    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos")).alias("first"))
+    # A document is known by its id and a hash of its text, as ids can be missing or repeated.
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), F.xxhash64("text").alias("version"), "text"
+    )
+    anchors = materialize(texts.mapInArrow(_anchors(length), "key long, around long, doc long, version long, pos int"), "anchors")
+    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "version", "pos")).alias("first"))
     same = anchors.join(contexts.where("n > 1").select("key", "around"), ["key", "around"]).select(
-        "doc", "pos", F.lit(length).alias("before"), F.lit(length).alias("after")
+        "doc", "version", "pos", F.lit(length).alias("before"), F.lit(length).alias("after")
     )
-    alone = contexts.select("key", "first.doc", "first.pos", (F.col("n") == 1).alias("alone"), F.lit(0).alias("level"))
+    alone = contexts.select("key", "first.*", (F.col("n") == 1).alias("alone"), F.lit(0).alias("level"))
     dealt = (
         tile_pairs(alone, ["key"], "level", 0, TILE_ROWS)
-        .groupBy("doc")
+        .groupBy("doc", "version")
         .agg(F.collect_list(F.struct("unit", "pos", "alone")).alias("suffixes"))
     )
-    suffixes = texts.join(dealt, "doc", "left").where("suffixes is not null").mapInArrow(
-        _suffixes(length), "unit long, doc long, pos int, alone boolean, before binary, after binary"
+    suffixes = texts.join(dealt, ["doc", "version"], "left").where("suffixes is not null").mapInArrow(
+        _suffixes(length), "unit long, doc long, version long, pos int, alone boolean, before binary, after binary"
+    )
+    partial = by_unit(suffixes).mapInArrow(_repeats(length), "doc long, version long, pos int, before int, after int")
+    spans = (
+        partial.unionByName(same)
+        .groupBy("doc", "version")
+        .agg(F.collect_list(F.struct("pos", "before", "after")).alias("spans"))
     )
-    partial = by_unit(suffixes).mapInArrow(_repeats(length), "doc long, pos int, before int, after int")
-    spans = partial.unionByName(same).groupBy("doc").agg(F.collect_list(F.struct("pos", "before", "after")).alias("spans"))
     return (
-        texts.join(spans, "doc", "left")
+        texts.join(spans, ["doc", "version"], "left")
         .select("doc", "text", "spans")
         .mapInArrow(_cut(length), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
         .select(F.expr(f"nullif(doc, {LOWEST_ID})").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
@@ -74,7 +82,7 @@ def _anchors(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = seq.utf8(batch.column("text"))
-            docs = np.asarray(batch.column("doc"))
+            docs, versions = np.asarray(batch.column("doc")), np.asarray(batch.column("version"))
             done = 0
             arrays = (np.frombuffer(t, np.uint8).astype(np.uint64) for t in texts)
             for data, bounds in seq.joined(arrays, BLOCK):
@@ -95,9 +103,10 @@ def _anchors(length: int):
                         pa.array(runs[at].view(np.int64)),
                         pa.array(around.view(np.int64)),
                         pa.array(docs[done + doc]),
+                        pa.array(versions[done + doc]),
                         pa.array(pos.astype(np.int32)),
                     ],
-                    names=["key", "around", "doc", "pos"],
+                    names=["key", "around", "doc", "version", "pos"],
                 )
                 done += len(bounds) - 1
 
@@ -105,20 +114,23 @@ def _anchors(length: int):
 
 
 def _suffixes(length: int):
-    names = ["unit", "doc", "pos", "alone", "before", "after"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
+    names = ["unit", "doc", "version", "pos", "alone", "before", "after"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
     schema = pa.schema(list(zip(names, kinds)))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for batch in batches:
-            for doc, text, found in zip(
-                batch.column("doc").to_pylist(), seq.utf8(batch.column("text")), batch.column("suffixes"), strict=True
+            for doc, version, text, found in zip(
+                *(batch.column(c).to_pylist() for c in ("doc", "version")),
+                seq.utf8(batch.column("text")),
+                batch.column("suffixes"),
+                strict=True,
             ):
                 for x in found.as_py():
                     p = x["pos"]
                     before, after = text[max(0, p - length + K) : p][::-1], text[p : p + length]
-                    rows.append((x["unit"], doc, p, x["alone"], before, after))
+                    rows.append((x["unit"], doc, version, p, x["alone"], before, after))
                     if len(rows) == 4096:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], schema=schema)
                         rows = []
@@ -133,11 +145,11 @@ def _repeats(length: int):
         out: list[tuple] = []
         for unit in units(batches):
             reach = longest_repeats(unit.column("before").to_pylist(), unit.column("after").to_pylist(), length, K)
-            for doc, pos, alone, (before, after) in zip(
-                *(unit.column(c).to_pylist() for c in ("doc", "pos", "alone")), reach, strict=True
+            for doc, version, pos, alone, (before, after) in zip(
+                *(unit.column(c).to_pylist() for c in ("doc", "version", "pos", "alone")), reach, strict=True
             ):
                 if alone and after:
-                    out.append((doc, pos, before, after))
+                    out.append((doc, version, pos, before, after))
             if len(out) >= 4096:
                 yield _spans(out)
                 out = []
@@ -148,9 +160,9 @@ def _repeats(length: int):
 
 
 def _spans(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc", "pos", "before", "after"]
+        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc", "version", "pos", "before", "after"]
     )
 
 

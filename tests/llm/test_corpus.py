@@ -67,6 +67,15 @@ def test_repeated_strings(docs, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeated_strings_of_texts_that_share_an_id(spark, doc_id):
+    rng = random.Random(6)
+    shared, *others = ("".join(rng.choices("abcdefgh ", k=1000)) for _ in range(4))
+    rows = [(doc_id, shared + others[0]), (doc_id, others[1] + others[2]), (1, shared)]
+    got = suffix_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in got} == {(doc_id, others[0]), (doc_id, others[1] + others[2]), (1, "")}
+
+
 def test_suffix_order():
     rng = random.Random(1)
     stem = bytes(rng.choices(b"ab", k=120))
