@@ -19,6 +19,7 @@ from tableprep.llm import (
     main_text,
     page_archive,
     segmentation,
+    sharding,
     simhash,
     substring_dedup,
     suffix_dedup,
@@ -101,3 +102,17 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle, with its size and a checksum of its text.
+
+    Shards hold equal numbers of documents, so ``grown_shard``, the shard after adding one more, is not kept stable and is null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, ["doc_id"], shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
