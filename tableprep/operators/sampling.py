@@ -12,7 +12,7 @@ brought together and divided.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -28,6 +28,8 @@ from tableprep.workspace import materialize
 
 # Rows needing more copies than this have them generated in chunks, spread over the cluster.
 COPY_CHUNK = 256
+# Up to this many rows of one key are numbered in one task, more of them across tasks.
+KEY_ROWS = 100_000
 
 
 def collapse_copies(df: DataFrame, out: str = "_copies") -> DataFrame:
@@ -150,20 +152,49 @@ def replicate(df: DataFrame, copies: Column, max_copies: int | None = None, numb
     return few.select(*columns).unionByName(many.select(*columns))
 
 
-def with_own_draws(df: DataFrame, key: Sequence[str], seed: int, out: str) -> DataFrame:
-    """Add ``out``, a seeded draw for every row, independent for rows that share a key.
+def _draw_rows(df: DataFrame, chance: str, key: Sequence[str], seed: int) -> DataFrame:
+    """Keep each row with the probability in its column ``chance``, which rows of one key share.
 
-    A row with a key of its own is drawn by that key, without a shuffle of
-    whole rows. The others are grouped, numbered and drawn by their number.
+    A row with a key of its own is drawn by that key. Rows that share a key are
+    numbered, and each is drawn by the key and its number. How many there are
+    and which numbers are drawn takes only the keys, so whole rows are moved
+    only for keys with a drawn number.
     """
     names = [f"_key{i}" for i in range(len(key))]
-    keys = df.select(*[F.col(c).alias(n) for c, n in zip(key, names)])
-    repeated = broadcast_if_small(keys.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(key, names)])
-    alone = df.join(repeated, same, "left_anti").withColumn(out, seeded_draw(seed, *key))
-    copies = replicate(collapse_copies(df.join(repeated, same, "left_semi")), F.col("_copies"), number="_copy")
-    row = F.xxhash64(*[F.col(c) for c in df.columns])
-    return alone.unionByName(copies.withColumn(out, seeded_draw(seed, row, "_copy")).select(*df.columns, out))
+    keys = df.select(*[F.col(c).alias(n) for c, n in zip(key, names)], F.col(chance).alias("_chance"))
+    repeated = broadcast_if_small(
+        keys.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"), F.max("_chance").alias("_chance")).where("_n > 1")
+    )
+    alone = df.where(seeded_draw(seed, *key) < F.col(chance)).join(repeated.select(*names), same, "left_anti")
+    numbers = replicate(repeated, F.col("_n"), number="_number_of_key")
+    drawn = (
+        numbers.where(seeded_draw(seed, *names, "_number_of_key") < F.col("_chance")).groupBy(*names).agg(F.max("_n").alias("_n"))
+    )
+    most = drawn.agg(F.max("_n")).first()[0]
+    if most is None:
+        return alone
+
+    def copies(shared: DataFrame, number: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The drawn rows of ``shared``, in which ``number`` tells how many rows of the key come before each."""
+        of_key = F.struct(*[F.col(c) for c in key])
+        placed = number(collapse_copies(shared).withColumn("_of_key", of_key))
+        repeats = replicate(placed, F.col("_copies"), min(most, COPY_CHUNK + 1), number="_copy")
+        return repeats.where(seeded_draw(seed, *key, F.col("_before") + F.col("_copy")) < F.col(chance)).select(*df.columns)
+
+    def within_key(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in df.columns])
+        earlier = Window.partitionBy("_of_key").orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0).cast("bigint")))
+
+    few = copies(df.join(drawn.where(F.col("_n") <= KEY_ROWS), same, "left_semi"), within_key)
+    if most <= KEY_ROWS:
+        return alone.unionByName(few)
+    many = copies(
+        df.join(drawn.where(F.col("_n") > KEY_ROWS), same, "left_semi"),
+        lambda rows: global_positions(rows, [], out="_before", group="_of_key", weight=F.col("_copies")),
+    )
+    return alone.unionByName(few).unionByName(many)
 
 
 def _repeat_exactly(
@@ -217,9 +248,9 @@ def oversample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exac
         return _repeat_exactly(df, [col], plan, F.col("full_copies") + 1, F.col("to_add") % F.col("n"), key, seed)
     plan = broadcast_if_small(plan.select(F.col(col).alias("_plan_class"), "full_copies", "extra_fraction"))
     most = plan.agg(F.max("full_copies")).first()[0] or 0
-    joined = with_own_draws(df, key, seed, "_u").join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
-    extra = (F.col("_u") < F.col("extra_fraction")).cast("int")
-    return replicate(joined, F.col("full_copies") + 1 + extra, most + 2).select(*df.columns)
+    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
+    whole = replicate(joined, F.col("full_copies") + 1, most + 1).select(*df.columns)
+    return whole.unionByName(_draw_rows(joined, "extra_fraction", [*key, col], seed).select(*df.columns))
 
 
 def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exact: bool = False) -> DataFrame:
@@ -231,13 +262,13 @@ def undersample(df: DataFrame, col: str, key: Sequence[str], seed: int = 42, exa
     if exact:
         return _repeat_exactly(df, [col], plan, F.lit(0), F.round(F.col("keep_fraction") * F.col("n")), key, seed)
     plan = broadcast_if_small(plan.select(F.col(col).alias("_plan_class"), "keep_fraction"))
-    joined = with_own_draws(df, key, seed, "_u").join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
-    return joined.where(F.col("_u") < F.col("keep_fraction")).select(*df.columns)
+    joined = df.join(plan, F.col(col).eqNullSafe(F.col("_plan_class")))
+    return _draw_rows(joined, "keep_fraction", [*key, col], seed).select(*df.columns)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``, by a seeded draw."""
-    return with_own_draws(df, key, seed, "_u").where(F.col("_u") < F.lit(float(fraction))).select(*df.columns)
+    return _draw_rows(df.withColumn("_sampled", F.lit(float(fraction))), "_sampled", key, seed).select(*df.columns)
 
 
 def with_train_folds(df: DataFrame, fold: str, k: int, out: str = "train_fold") -> DataFrame:

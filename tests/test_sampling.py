@@ -252,3 +252,39 @@ def test_whole_rows_are_not_shuffled(spark):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
         assert out.count() in (1000, 400)
+
+
+def shuffled_columns(df) -> set[str]:
+    """Names of all columns that an exchange of rows moves, broadcasts aside."""
+    plan = df._jdf.queryExecution().executedPlan()
+    found, open_nodes = set(), [plan]
+    while open_nodes:
+        node = open_nodes.pop()
+        if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            node = node.initialPlan()
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+        open_nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_sampling_moves_only_keys(spark):
+    # Made up: ids 0 to 9 occur twice. Their rows are only fetched if a copy is drawn, which none is here.
+    df = spark.range(10010).selectExpr("id % 10000 as id", "if(id % 5 = 0, 'b', 'a') as company", "repeat('x', 10) as text")
+    sample = sampling.bernoulli_sample(df, 0.001, 43, ["id"])
+    assert "text" not in shuffled_columns(sample)
+    assert "text" in shuffled_columns(df.repartition("id"))
+    assert 0 < sample.count() < 30
+
+
+@pytest.mark.parametrize("key_rows", [100_000, 100])
+def test_different_rows_of_one_key_are_drawn_independently(spark, monkeypatch, key_rows):
+    monkeypatch.setattr(sampling, "KEY_ROWS", key_rows)
+    # Made up: most rows have no id but texts of their own.
+    df = spark.range(12000).selectExpr("if(id < 9000, null, id) as id", "if(id % 4 = 0, 'b', 'a') as company", "cast(id as string) as text")
+    sample = sampling.bernoulli_sample(df, 0.1, 42, ["id"]).collect()
+    without_id = sum(r["id"] is None for r in sample)
+    assert abs(without_id - 900) < 4 * math.sqrt(810) and abs(len(sample) - without_id - 300) < 4 * math.sqrt(270)
+    assert len({r["text"] for r in sample}) == len(sample)
+    over = Counter(r["company"] for r in sampling.oversample(df, "company", ["id"], 42).collect())
+    assert over["a"] == 9000 and over["b"] == 9000
