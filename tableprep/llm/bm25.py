@@ -6,6 +6,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Mapping
 
 K1, B = 1.2, 0.75
 BLOCK = 32
@@ -22,16 +23,23 @@ class Index:
 
     Weights are BM25 scores divided by what an item scores against its own
     words, so 1.0 means that all of an item was found, however long it is.
+
+    ``statistics`` describe the collection that ``items`` are a part of: how many
+    items hold each word, how many items there are, and their mean length.
+    Without them the given items are the whole collection.
     """
 
-    def __init__(self, items: list[list[str]]) -> None:
-        df = Counter(w for words in items for w in set(words))
-        mean = sum(map(len, items)) / max(1, len(items)) or 1
+    def __init__(self, items: list[list[str]], statistics: tuple[Mapping[str, int], int, float] | None = None) -> None:
+        df, total, mean = statistics or (
+            Counter(w for words in items for w in set(words)),
+            len(items),
+            sum(map(len, items)) / max(1, len(items)) or 1,
+        )
         self.items: dict[str, list[int]] = {}
         self.weights: dict[str, list[float]] = {}
         for i, words in enumerate(items):
             scores = {
-                w: math.log(1 + (len(items) - df[w] + 0.5) / (df[w] + 0.5))
+                w: math.log(1 + (total - df[w] + 0.5) / (df[w] + 0.5))
                 * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean))
                 for w, tf in Counter(words).items()
             }
@@ -44,7 +52,7 @@ class Index:
         }
         self.most = {w: max(x) for w, x in self.weights.items()}
 
-        self.common = {w for w, n in df.items() if n > max(2, len(items) / 50)}
+        self.common = {w for w in self.items if df[w] > max(2, total / 50)}
 
     def needed(self, threshold: float) -> dict[str, list[tuple[int, float]]]:
         """Per word, (item, share): the shares of an item in any words that reach ``threshold`` sum to 1.

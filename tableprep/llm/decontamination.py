@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.bm25 import Index, words_of
+from tableprep.workspace import materialize
 
 SHINGLE = 5
 #: Benchmark words indexed at a time. A larger benchmark is searched in several passes.
@@ -35,12 +36,19 @@ def _shingles(words: list[str], n: int) -> set[tuple[str, ...]]:
 
 
 class Matcher:
-    """Looks for the items of one index in documents."""
+    """Looks for the items of one index in documents.
 
-    def __init__(self, items: list[tuple[int, str]], score: float, overlap: float) -> None:
+    An item is sought in passages of twice its own length, rounded up to a
+    power of two, so the other items have no say in where it is found.
+    Passages overlap by half, so one of them holds any copy whole.
+    """
+
+    def __init__(
+        self, items: list[tuple[int, str]], statistics: tuple[dict[str, int], int, float] | None, score: float, overlap: float
+    ) -> None:
         words = [words_of(text) for _, text in items]
         self.ids = [i for i, _ in items]
-        self.index = Index(words)
+        self.index = Index(words, statistics)
         needed = self.index.needed(score)
         self.rows = {w: row for row, w in enumerate(needed)}
         self.first = np.concatenate([[0], np.cumsum([len(x) for x in needed.values()])]).astype(np.int64)
@@ -50,58 +58,89 @@ class Matcher:
         self.parts = [
             [(min(SHINGLE, len(p)), _shingles(p, SHINGLE)) for p in question_and_answer(text)] for _, text in items
         ]
-        #: Passages overlap by half, so one of them holds any item whole.
-        self.step = max(map(len, words))
+        #: Half the length of each item's passages.
+        self.half = np.array([1 << (len(w) - 1).bit_length() for w in words], np.int64)
 
     def matches(self, texts: list[str | None]) -> list[dict[int, tuple[float, float, float]]]:
         """For each text, item_id: (score, question overlap, answer overlap) of its best passage."""
         found: list[dict[int, tuple[float, float, float]]] = [{} for _ in texts]
         documents = [words_of(text) for text in texts]
-        for doc, cell in self._promising(documents):
-            passage = documents[doc][cell * self.step : (cell + 2) * self.step]
+        for doc, start, half in self._promising(documents):
+            passage = documents[doc][start : start + 2 * half]
             for i, score in self.index.search(set(passage), self.score):
+                if self.half[i] != half:
+                    continue
                 held = tuple(len(x & _shingles(passage, n)) / len(x) for n, x in self.parts[i])
                 if min(held) >= self.overlap:
                     best = found[doc].get(self.ids[i], (0.0, 0.0, 0.0))
                     found[doc][self.ids[i]] = max(best, (score, *held))
         return found
 
-    def _promising(self, documents: list[list[str]]) -> list[tuple[int, int]]:
-        """(document, half passage) where a passage starts that some item's score bound lets through.
+    def _promising(self, documents: list[list[str]]) -> list[tuple[int, int, int]]:
+        """(document, first word, half length) of the passages that some item's score bound lets through.
 
         Sums the bounds of each item over every half passage at once; a
         passage is two halves that follow each other.
         """
-        sizes = np.array([len(words) // self.step + 2 for words in documents])  # an empty half ends each document
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        halves, rows = [], []
+        # Documents are laid out in a row, each from a multiple of every half length, with an empty half in between.
+        widest = int(self.half.max())
+        starts = np.concatenate([[0], np.cumsum([(len(words) // widest + 2) * widest for words in documents])])
+        places, rows = [], []
         for start, words in zip(starts.tolist(), documents):
             row = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
             at = np.flatnonzero(row >= 0)
-            halves.append(start + at // self.step)
+            places.append(start + at)
             rows.append(row[at])
-        half, row = np.concatenate(halves), np.concatenate(rows)
+        place, row = np.concatenate(places), np.concatenate(rows)
         count = self.first[row + 1] - self.first[row]
         posting = np.arange(count.sum()) + np.repeat(self.first[row] - np.cumsum(count) + count, count)
-        key, at = np.unique(np.repeat(half, count) * len(self.ids) + self.item[posting], return_inverse=True)
+        item = self.item[posting]
+        span = int(starts[-1]) + 1
+        key, at = np.unique(item * span + np.repeat(place, count) // self.half[item], return_inverse=True)
         bound = np.bincount(at, self.share[posting], len(key))
-        after = np.minimum(np.searchsorted(key, key + len(self.ids)), max(0, len(key) - 1))
-        both = bound + np.where(key[after] == key + len(self.ids), bound[after], 0.0)
-        halves = np.unique(key[both >= 1 - 1e-9] // len(self.ids))
-        docs = np.searchsorted(starts, halves, "right") - 1
-        return list(zip(docs.tolist(), (halves - starts[docs]).tolist()))
+        after = np.minimum(np.arange(1, len(key) + 1), max(0, len(key) - 1))
+        both = bound + np.where(key[after] == key + 1, bound[after], 0.0)
+        item, number = np.divmod(key[both >= 1 - 1e-9], span)
+        half = self.half[item]
+        passages = np.unique(np.stack([number * half, half]), axis=1)
+        docs = np.searchsorted(starts, passages[0], "right") - 1
+        return list(zip(docs.tolist(), (passages[0] - starts[docs]).tolist(), passages[1].tolist()))
 
 
 def _matchers(benchmark: DataFrame, score: float, overlap: float) -> Iterator[Matcher]:
-    """Matchers that together cover the benchmark, each of a bounded number of words."""
-    items = benchmark.select("item_id", "text").where(F.regexp_like("text", F.lit(r"[\p{L}\p{N}]")))
-    total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    parts = total // INDEX_WORDS + 1
+    """Matchers that together cover the benchmark, each of a bounded number of words.
+
+    Word frequencies and the mean length are those of the whole benchmark, so
+    scores do not depend on how it is divided.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.array([words_of(t) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
+            yield batch.append_column("words", words)
+
+    items = materialize(
+        benchmark.select(F.col("item_id").cast("long"), "text")
+        .where("text is not null")
+        .distinct()
+        .mapInArrow(split, "item_id long, text string, words array<string>")
+        .where(F.size("words") > 0),
+        "benchmark",
+    )
+    size = items.agg(F.count("*").alias("items"), F.sum(F.size("words")).alias("words")).first()
+    if not size["items"]:
+        return
+    parts = size["words"] // INDEX_WORDS + 1
+    held = items.select(F.explode(F.array_distinct("words")).alias("word"), F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part"))
+    frequencies = held.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    if parts > 1:
+        frequencies = materialize(frequencies, "benchmark-words")
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        rows = sorted({(r.item_id, r.text) for r in rows if words_of(r.text)}, key=lambda x: (x[0] is None, x))
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").collect()
         if rows:
-            yield Matcher(rows, score, overlap)
+            counts = {r["word"]: r["n"] for r in frequencies.where(F.array_contains("parts", F.lit(part).cast("long"))).collect()}
+            ordered = sorted(((r.item_id, r.text) for r in rows), key=lambda x: (x[0] is None, x))
+            yield Matcher(ordered, (counts, size["items"], size["words"] / size["items"]), score, overlap)
 
 
 def _in_parts(matcher: Matcher, batch: pa.RecordBatch) -> Iterator[dict]:
