@@ -16,6 +16,16 @@ from tableprep.sources.tables import read_table
 from tableprep.workspace import materialize
 
 
+def _set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """Documents whose columns, but for the ``used`` ones, have names that no operator gives."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in used else f"column {i}") for i, c in enumerate(docs.columns)])
+
+
+def _put_back(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` under their own names, after ``_set_apart``."""
+    return rows.select(*[F.col(c if c in used else f"column {i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without any text to read go.
 
@@ -24,20 +34,22 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     filters = language_id.train(docs)
     if not filters.languages:
         return docs
-    known = language_id.identify(docs, filters)
-    return known.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    known = language_id.identify(_set_apart(docs, "text"), filters)
+    return _put_back(known.where(F.col("lang_pred") != language_id.UNKNOWN), docs, "text")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines of 20 or more characters that three or more of them share."""
-    cleaned = line_dedup.drop_common_lines(docs, min_length=20, min_docs=3)
-    return cleaned.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = line_dedup.drop_common_lines(_set_apart(docs, "doc_id", "text"), min_length=20, min_docs=3)
+    rest = _put_back(cleaned.withColumn("text", F.col("kept")), docs, "doc_id", "text")
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
+    """One document, that with the smallest id, of each group of near duplicates; repeated rows go too."""
     groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    lowest = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return lowest.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
