@@ -25,6 +25,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from tableprep.llm.sequences import mix
+
 MASK = (1 << 64) - 1
 #: How the model writes a space.
 SPACE = "\u2581"
@@ -40,7 +42,7 @@ class Lattice:
     """
 
     #: Arcs kept before the solved units are forgotten.
-    LIMIT = 2_000_000
+    LIMIT = 4_000_000
     #: Characters solved at once.
     PORTION = 1 << 16
 
@@ -79,11 +81,12 @@ class Lattice:
         self._forget()
 
     def _forget(self) -> None:
-        self.units: dict[bytes, int] = {}  # first place of each solved unit
+        self.units, self.unit_places = np.empty(0, np.uint64), np.empty(0, np.int64)  # hash and first place of each solved unit
         self.room: dict[str, np.ndarray] = {}
         self.first = np.zeros(1, np.int64)  # arc of each place, and the end of the last one's
-        self.ids, self.next = np.empty((2, 0), np.int64)
-        self.chance, self.sums, self.log, self.rest = np.empty((4, 0))
+        self.ids, self.next = np.empty((2, 0), np.int32)
+        self.sums, self.rest = np.empty((2, 0), np.float32)
+        self.log = np.empty(0)
 
     def _keep(self, name: str, values: np.ndarray) -> None:
         """Append to one of the arrays, which has room to grow."""
@@ -99,39 +102,39 @@ class Lattice:
         """First places of the units of each text, given by its usual encoding."""
         if len(self.ids) > self.LIMIT:
             self._forget()
-        place, waiting, found = len(self.first) - 1, [], []
-        solved = place
-        for pieces in encodings:
-            start = self.start[pieces]
-            end = self.start[pieces + 1]
-            pair = self.codes[end[:-1] - 1] << 21 | self.codes[start[1:]]
-            spanned = self.meeting[np.minimum(np.searchsorted(self.meeting, pair), len(self.meeting) - 1)] == pair
-            cuts = np.concatenate([[0], np.flatnonzero(~spanned) + 1, [len(pieces)]]) if len(pieces) else np.zeros(1, np.int64)
-            sizes = np.add.reduceat(end - start, cuts[:-1]).tolist() if len(pieces) else []
-            data, own = pieces.tobytes(), []
-            cuts = (cuts * pieces.itemsize).tolist()
-            for a, b, size in zip(cuts, cuts[1:], sizes):
-                key = data[a:b]
-                at = self.units.get(key)
-                if at is None:
-                    at = self.units[key] = place
-                    place += size
-                    waiting.append((key, size))
-                    if place - solved > self.PORTION:
-                        self._solve(waiting, pieces.dtype)
-                        waiting, solved = [], place
-                own.append(at)
-            found.append(np.array(own, np.int64))
-        if waiting:
-            self._solve(waiting, encodings[0].dtype)
-        return found
+        pieces, text = np.concatenate(encodings), np.repeat(np.arange(len(encodings)), list(map(len, encodings)))
+        if not len(pieces):
+            return [pieces] * len(encodings)
+        start, end = self.start[pieces], self.start[pieces + 1]
+        pair = self.codes[end[:-1] - 1] << 21 | self.codes[start[1:]]
+        spanned = self.meeting[np.minimum(np.searchsorted(self.meeting, pair), len(self.meeting) - 1)] == pair
+        cuts = np.flatnonzero(np.append(True, ~spanned | (text[1:] != text[:-1])))
+        count = np.diff(cuts, append=len(pieces))
+        # Units are told apart by a 64-bit hash of their pieces and the places of these.
+        number = np.arange(len(pieces)) - np.repeat(cuts, count)
+        hashes = np.add.reduceat(mix((pieces << 32 | number).astype(np.uint64)), cuts)
+        hashes, sample, unit = np.unique(hashes, return_index=True, return_inverse=True)
+        row = np.searchsorted(self.units, hashes)
+        new = np.append(self.units, np.uint64(0))[row] != hashes
+        new |= row == len(self.units)
+        size = np.add.reduceat(end - start, cuts)[sample[new]]
+        place = np.empty(len(hashes), np.int64)
+        place[~new] = self.unit_places[row[~new]]
+        place[new] = len(self.first) - 1 + np.cumsum(size) - size
+        self.units = np.insert(self.units, row[new], hashes[new])
+        self.unit_places = np.insert(self.unit_places, row[new], place[new])
+        portion = np.cumsum(size) // self.PORTION
+        for part in np.split(np.arange(len(size)), np.flatnonzero(np.diff(portion)) + 1):
+            if len(part):
+                own = sample[new][part]
+                held = np.arange(count[own].sum()) + np.repeat(cuts[own] - np.cumsum(count[own]) + count[own], count[own])
+                self._solve(pieces[held], size[part])
+        return np.split(place[unit], np.searchsorted(text[cuts], np.arange(1, len(encodings))))
 
-    def _solve(self, units: list[tuple[bytes, int]], kind: np.dtype) -> None:
-        """Add the arcs of new units, each given by its piece ids and its number of characters."""
-        pieces = np.frombuffer(b"".join([key for key, _ in units]), kind)
+    def _solve(self, pieces: np.ndarray, sizes: np.ndarray) -> None:
+        """Add the arcs of new units, given by their piece ids in a row and their numbers of characters."""
         length = self.start[pieces + 1] - self.start[pieces]
         text = self.codes[np.arange(length.sum()) + np.repeat(self.start[pieces] - np.cumsum(length) + length, length)]
-        sizes = np.array([size for _, size in units])
         stop = np.repeat(np.cumsum(sizes), sizes)
         # Follow the tree of pieces from all characters at once.
         at, node, step, arcs = np.arange(len(text)), np.zeros(len(text), np.int64), 0, []
@@ -162,16 +165,17 @@ class Lattice:
             top = np.maximum.reduceat(values, own)
             values = np.exp(values - np.repeat(top, np.diff(own, append=high - low)))
             total[start[heads[a:b]]] = top + np.log(np.add.reduceat(values, own))
-        order = np.argsort(start, kind="stable")
-        start, end, ids, target, weight = start[order], end[order], ids[order], target[order], weight[order]
         chance = np.exp(weight + total[target] - total[start])
+        order = np.lexsort((-chance, start))  # the likeliest arc of a place comes first
+        start, end, ids, target, weight, chance = (x[order] for x in (start, end, ids, target, weight, chance))
         count = np.bincount(start, minlength=len(text))
         base, first = len(self.first) - 1, np.cumsum(count) - count
         summed = np.cumsum(chance)
         self._keep("ids", ids)
         self._keep("next", np.where(target == len(text), -1, base + end))
-        self._keep("chance", chance)
-        self._keep("sums", base + start + summed - (summed - chance)[first[start]])
+        sums = summed - (summed - chance)[first[start]]
+        sums[first + count - 1] = np.inf
+        self._keep("sums", sums)
         self._keep("log", weight + total[target] - total[start])
         # Where there is one arc, there is nothing else to choose.
         self._keep("rest", np.where(count[start] == 1, -np.inf, np.log(np.maximum(1 - chance, 1e-300))))
@@ -187,8 +191,11 @@ class Lattice:
         owner = np.flatnonzero(places >= 0)
         places = places[owner]
         while len(places):
-            arc = np.searchsorted(self.sums, places + rng.random(len(places)), "right")
-            arc = np.clip(arc, self.first[places], self.first[places + 1] - 1)  # the sums are rounded
+            arc, draw = self.first[places], rng.random(len(places))
+            later = np.flatnonzero(draw >= self.sums[arc])
+            while len(later):
+                arc[later] += 1
+                later = later[draw[later] >= self.sums[arc[later]]]
             arcs.append(arc)
             owners.append(owner)
             places = self.next[arc]
@@ -222,7 +229,7 @@ class Lattice:
             else:
                 old, old_unit = path
                 options = self._others(old[at], barred)
-                chance = np.cumsum(self.chance[options])
+                chance = np.cumsum(np.exp(self.log[options]))
                 pick = options[min(np.searchsorted(chance, rng.random() * chance[-1], "right"), len(options) - 1)]
                 here = old_unit[at]
                 more, owner = self.choose(np.concatenate([self.next[[pick]], units[here + 1 :]]), rng)
@@ -234,17 +241,22 @@ class Lattice:
             if at >= 0:
                 barred = [*barred, int(new[at])]
                 options = self._others(new[at], barred)
-                mass[at] = before[at] + math.log(max(self.chance[options].sum(), 1e-300)) if len(options) else -np.inf
+                mass[at] = before[at] + math.log(max(np.exp(self.log[options]).sum(), 1e-300)) if len(options) else -np.inf
             open_ = np.flatnonzero(mass > -np.inf)
-            # The largest perturbed value of each region, given that none exceeds the one just taken.
-            best = -np.logaddexp(-top, -(mass[open_] + rng.gumbel(size=len(open_))))
-            keep = k - len(found) + 1
-            for j in np.argpartition(-best, keep - 1)[:keep] if len(best) > keep else range(len(best)):
+            # Perturbed values of the best regions, the largest first; none exceeds the one before it. No more can be
+            # needed than segmentations are wanted, and one that is left out.
+            masses, bound = mass[open_], top
+            for _ in range(min(len(open_), k - len(found) + 1)):
+                most = masses.max()
+                shares = np.cumsum(np.exp(masses - most))
+                bound = -float(np.logaddexp(-bound, -(most + math.log(shares[-1]) + rng.gumbel())))
+                j = int(np.searchsorted(shares, rng.random() * shares[-1], "right"))
+                masses[j] = -np.inf
                 serial += 1
                 place = int(open_[j])
-                heapq.heappush(queue, (-float(best[j]), serial, (new, unit), place, barred if place == at else [int(new[place])]))
+                heapq.heappush(queue, (-bound, serial, (new, unit), place, barred if place == at else [int(new[place])]))
         left_out = -queue[0][0] if queue else -math.inf
-        return [(self.ids[arcs].astype(np.int32), log, _log_inclusion(log - left_out)) for arcs, log in found]
+        return [(self.ids[arcs], log, _log_inclusion(log - left_out)) for arcs, log in found]
 
     def _others(self, arc: int, barred: list[int]) -> np.ndarray:
         """Arcs from the same place as this one, without those barred."""
