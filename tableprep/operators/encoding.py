@@ -30,11 +30,12 @@ def lookup_table(df: DataFrame, col: str, code: str = "id") -> DataFrame:
     return coded.select(col, F.col(code).cast("bigint").alias(code))
 
 
-def extend_lookup(old: DataFrame, df: DataFrame, col: str, code: str = "id") -> DataFrame:
-    """Add codes for values of ``df[col]`` missing from ``old`` without renumbering.
+def new_codes(old: DataFrame, df: DataFrame, col: str, code: str = "id") -> DataFrame:
+    """Codes for the values of ``df[col]`` that the lookup ``old`` lacks.
 
-    New values get ``max(old code) + 1, + 2, ...`` in ascending code-point
-    order, NULL last; an empty old lookup starts them at 0.
+    They are ``max(old code) + 1, + 2, ...`` in ascending code-point order,
+    NULL last; an empty old lookup starts them at 0. Old codes never change, so
+    a stored lookup is extended by appending these rows to it.
     """
     seen = old.select(F.col(col).alias("_seen"))
     fresh = (
@@ -44,8 +45,12 @@ def extend_lookup(old: DataFrame, df: DataFrame, col: str, code: str = "id") ->
     )
     numbered = global_positions(fresh, [F.col(col).asc_nulls_last()], out="_pos")
     start = old.agg(F.coalesce(F.max(code) + 1, F.lit(0))).scalar()
-    added = numbered.select(col, (start + F.col("_pos")).cast("bigint").alias(code))
-    return old.select(col, F.col(code).cast("bigint")).unionByName(added)
+    return numbered.select(col, (start + F.col("_pos")).cast("bigint").alias(code))
+
+
+def extend_lookup(old: DataFrame, df: DataFrame, col: str, code: str = "id") -> DataFrame:
+    """The lookup ``old`` with :func:`new_codes` for the values of ``df[col]`` added."""
+    return old.select(col, F.col(code).cast("bigint")).unionByName(new_codes(old, df, col, code))
 
 
 def dictionary_encode(df: DataFrame, col: str, lookup: DataFrame | None = None, code: str = "id") -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import cleaning, upsert
 from tableprep.sources import csv_files, export_files
-from tableprep.streaming.batch_folders import compact, last_batch, read_current, write_batch
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -80,68 +79,37 @@ def ingest_exports(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     return {"headers": headers, "quarantine": quarantine, "reviews": spark.read.parquet(f"{root}/reviews")}
 
 
-def _merged_files(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/_merged_files")
-    except AnalysisException:
-        return None
-
-
-def _updates_root(root: str) -> str:
-    return f"{root.rstrip('/')}/updates"
-
-
 def merged_table(spark: SparkSession, root: str) -> DataFrame:
-    """The review table at ``root``: the newest record per id over its snapshot and later updates."""
-    cols = list(export_files.REVIEW_COLUMNS)
-    rows = read_current(spark, _updates_root(root))
-    # NULL sorts first, so any export record beats a row of the initial table.
-    return upsert.latest_per_key(rows, "id", ["exported_at", "line_no", "_src"], cols)
+    """The review table at ``root``: the newest record per id over all merged files."""
+    return upsert.latest_per_key(_merged_records(spark, root), "id", export_files.NEWEST, list(export_files.REVIEW_COLUMNS))
 
 
-def compact_merged(spark: SparkSession, root: str) -> int | None:
-    """Fold the updates written so far into a snapshot, keeping only the newest record per id."""
-    keep = ["exported_at", "line_no", "_src", *export_files.REVIEW_COLUMNS, "batch"]
-    return compact(
-        spark, _updates_root(root), lambda rows: upsert.latest_per_key(rows, "id", ["exported_at", "line_no", "_src"], keep)
-    )
+def _merged_records(spark: SparkSession, root: str) -> DataFrame:
+    columns = [f"{c} {'bigint' if c == 'id' else 'string'}" for c in export_files.REVIEW_COLUMNS]
+    schema = ", ".join(["exported_at timestamp_ntz", "line_no bigint", *columns, "file string"])
+    return spark.read.schema(schema).parquet(root)
 
 
 def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge export files into the review table at ``root``, newest export winning per id.
 
-    The table is updated in place without rewriting it: each run appends, as
-    the next numbered update, only the newest record per id of the files it
-    has not merged before; readers take the newest record per id over all
-    updates (see :func:`merged_table`), and :func:`compact_merged` folds the
-    updates into a snapshot now and then. Every row keeps its
-    ``exported_at`` and ``line_no``, so an older file merged later never
-    overwrites a newer record. ``initial`` seeds a table that has no update
-    yet. Files merged by an earlier run are skipped, and rerunning with the
-    same files changes nothing.
+    Each run appends the records of the files it finds, partitioned by ``file``,
+    and readers take the newest record per id (see :func:`merged_table`). The
+    partitions also tell which files are merged: those are skipped, so a
+    rerun changes nothing, and an older file merged later never overwrites a
+    newer record. ``initial`` seeds a table that does not exist yet; its rows
+    belong to no file, and any exported record is newer.
     """
     spark = lines.sparkSession
-    updates = _updates_root(root)
-    cols = list(export_files.REVIEW_COLUMNS)
-    done = _merged_files(spark, root)
-    fresh = lines if done is None else lines.join(done.select(F.col("file").alias("_done")), F.col("file") == F.col("_done"), "left_anti")
-    records = export_files.scan_reviews_with_time(fresh).select(
-        "exported_at", "line_no", F.lit(1).alias("_src"), *cols
-    )
-    last = last_batch(spark, updates)
-    if last is None:
-        base = initial if initial is not None else records.select(*cols).limit(0)
-        seed = base.select(
-            F.lit(None).cast("timestamp").alias("exported_at"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.lit(0).alias("_src"),
-            *cols,
-        )
-        write_batch(seed, updates, 0)
-        last = 0
-    newest = upsert.latest_per_key(records, "id", ["exported_at", "line_no"], ["exported_at", "line_no", "_src", *cols])
-    write_batch(newest, updates, last + 1)
-    fresh.select("file").distinct().write.mode("append").parquet(f"{root.rstrip('/')}/_merged_files")
+    try:
+        done = _merged_records(spark, root).select(F.col("file").alias("_done")).distinct()
+        lines = lines.join(done, F.col("file") == F.col("_done"), "left_anti")
+    except AnalysisException:
+        if initial is not None:
+            seed = {"exported_at": F.lit(None).cast("timestamp_ntz"), "line_no": F.lit(None).cast("bigint"), "file": F.lit(None).cast("string")}
+            initial.withColumns(seed).write.partitionBy("file").parquet(root)
+    records = export_files.scan_reviews_with_time(lines).withColumn("exported_at", F.col("exported_at").cast("timestamp_ntz"))
+    records.write.mode("append").partitionBy("file").parquet(root)
     return merged_table(spark, root)
 
 

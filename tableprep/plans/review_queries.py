@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.expr import RATING_COLUMNS, TEXT_COLUMNS, rating
 from tableprep.operators import cleaning, encoding, rating_model, sampling, summary, text, upsert
 from tableprep.plans import jobs
-from tableprep.sources import csv_files, export_files, tables, versioned
+from tableprep.sources import csv_files, export_files, tables
 from tableprep.workspace import new_run_dir
 
 KEY = "id"
@@ -80,10 +80,9 @@ def extend_company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _reviews(spark, data_dir)
     table = f"{_run_dir(spark, 'extend_company_lookup')}/lookup"
     older = df.where(~F.coalesce(cleaning.since_date(DATES, CUTOFF), F.lit(False)))
-    versioned.write_version(encoding.lookup_table(older, CLASS), table)
-    extended = encoding.extend_lookup(versioned.read_current(spark, table), df, CLASS)
-    versioned.write_version(extended, table)
-    return versioned.read_current(spark, table)
+    old = jobs.write_table(encoding.lookup_table(older, CLASS), table)
+    encoding.new_codes(old, df, CLASS).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def job_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,6 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     one_by_one = tempfile.mkdtemp(prefix="tableprep-merge-") + "/one"
     for name in reversed(names):
         last = jobs.merge_exports(lines.where(lines.file == name), one_by_one)
-        jobs.compact_merged(spark, one_by_one)
     assert normalise(last.collect()) == once
     assert normalise(jobs.merged_table(spark, one_by_one).collect()) == once
 
@@ -185,3 +184,25 @@ def test_merge_after_a_run_without_news(spark, sf001):
     for part in (lines.where(lines.file == first), lines.where(lines.file == first), both):
         merged = jobs.merge_exports(part, f"{root}/steps")
     assert normalise(merged.collect()) == normalise(jobs.merge_exports(both, f"{root}/once").collect())
+
+
+def test_exports_of_one_time(spark):
+    """Two files made up for the test share their time: merge, stream and history keep the record of the same one."""
+    import tempfile
+
+    from tableprep.plans import jobs
+    from tableprep.streaming import review_streams as rs
+
+    time, end = dt.datetime(2020, 1, 1), "," * 15
+    files = {"b.csv": [H, f"7,second{end}"], "a.csv": [H, f"8,other{end}", f"7,first{end}", f"7,first again{end}"]}
+    lines = spark_lines(spark, [(f, time, n, v) for f, values in files.items() for n, v in enumerate(values, 1)])
+    root = tempfile.mkdtemp(prefix="tableprep-merge-")
+    merged = jobs.merge_exports(lines, f"{root}/merged").collect()
+    lines.write.parquet(f"{root}/landing")
+    paths = rs.StreamPaths.under(f"{root}/stream")
+    rs.run_until_caught_up(rs.start_export_upsert, rs.file_stream(spark, f"{root}/landing", lines.schema), paths)
+    records = export_files.scan_reviews_with_time(lines)
+    history = upsert.version_history(records, "id", "exported_at", ["file", "line_no"], export_files.REVIEW_COLUMNS)
+    current = history.where("valid_to is null").drop("valid_from", "valid_to").collect()
+    assert sorted(r["company"] for r in merged) == ["other", "second"]
+    assert normalise(merged) == normalise(rs.current_reviews(spark, paths).collect()) == normalise(current)
