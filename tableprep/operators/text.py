@@ -23,7 +23,8 @@ from tableprep.workspace import materialize
 POSTING_BLOCK = 1 << 16
 
 
-def _words(text: str | Column) -> Column:
+def words(text: str | Column) -> Column:
+    """The non-empty tokens of a text, as an array."""
     return F.filter(tokens(text), lambda t: t != F.lit(""))
 
 
@@ -38,7 +39,7 @@ def doc_count(df: DataFrame) -> Column:
 
 def token_postings(df: DataFrame, key: str, text: str) -> DataFrame:
     """One ``(word, key)`` row per non-empty token occurrence; NULL text gives none."""
-    return df.select(F.explode(_words(text)).alias("word"), F.col(key))
+    return df.select(F.explode(words(text)).alias("word"), F.col(key))
 
 
 def field_postings(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def field_postings(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])
     per_field = df.select(F.col(key), F.explode(pairs).alias("_f"))
     return per_field.select(
-        F.explode(_words(F.col("_f.text"))).alias("word"), F.col(key), F.col("_f.field").alias("field")
+        F.explode(words(F.col("_f.text"))).alias("word"), F.col(key), F.col("_f.field").alias("field")
     )
 
 
@@ -117,7 +118,7 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 
 def word_idf(df: DataFrame, text: str) -> DataFrame:
     """Per word: rows containing it and the unsmoothed ``ln(N / doc_freq)``."""
-    distinct_words = df.select(F.explode(F.array_distinct(_words(text))).alias("word"))
+    distinct_words = df.select(F.explode(F.array_distinct(words(text))).alias("word"))
     docs = distinct_words.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     return docs.select("word", "doc_freq", _idf(doc_count(df), F.col("doc_freq")).alias("idf"))
 
@@ -214,7 +215,7 @@ def top_words(df: DataFrame, by: str, text: str, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark keep only the top ``k`` per class in each
     task before the shuffle.
     """
-    counts = df.select(by, F.explode(_words(text)).alias("word")).groupBy(by, "word").agg(
+    counts = df.select(by, F.explode(words(text)).alias("word")).groupBy(by, "word").agg(
         F.count(F.lit(1)).alias("n")
     )
     order = Window.partitionBy(by).orderBy(F.col("n").desc(), F.col("word").asc())
@@ -228,8 +229,8 @@ def distinct_words_estimate(df: DataFrame, text: str, error: float = 0.005) -> D
     The sketches merge to the same state in any order, so the estimate does
     not depend on how the input is partitioned.
     """
-    words = df.select(F.explode(_words(text)).alias("word"))
-    return words.agg(F.approx_count_distinct("word", error).alias("n_words"))
+    found = df.select(F.explode(words(text)).alias("word"))
+    return found.agg(F.approx_count_distinct("word", error).alias("n_words"))
 
 
 def heavy_hitters(df: DataFrame, text: str, k: int = 100) -> DataFrame:
@@ -238,7 +239,7 @@ def heavy_hitters(df: DataFrame, text: str, k: int = 100) -> DataFrame:
     Counts are exact (partial aggregation keeps the shuffle to one row per
     word and task); the top ``k`` is a bounded take-ordered.
     """
-    counts = df.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = df.select(F.explode(words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
 
 
@@ -252,7 +253,7 @@ def search(
     score, ties by key. Only the words of queries are looked up, and each task
     keeps its own best ``k`` of a query before the shuffle.
     """
-    asked = broadcast_if_small(queries.select(query_id, F.explode(F.array_distinct(_words(query))).alias("_word")))
+    asked = broadcast_if_small(queries.select(query_id, F.explode(F.array_distinct(words(query))).alias("_word")))
     wanted = broadcast_if_small(asked.select("_word").distinct())
     runs = _token_runs(df, text, key)
     cells = materialize(
