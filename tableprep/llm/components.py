@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.joins import broadcast_if_small
 from tableprep.workspace import materialize
 
 
@@ -40,12 +41,15 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link each node's larger (or smaller) neighbours to its smallest neighbour or itself."""
+    """Link each node's larger (or smaller) neighbours to its smallest neighbour or itself.
+
+    The smallest neighbours are stored before they are joined, so that Spark can split the join at nodes with very many links.
+    """
     if larger:
         around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        lowest = broadcast_if_small(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         moved = edges.select(F.col("b").alias("a"), F.col("a").alias("b")).join(lowest, "a")
         return moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = broadcast_if_small(edges.groupBy("a").agg(F.min("b").alias("low")))
     moved = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.unionByName(lowest.select("a", F.col("low").alias("b")))

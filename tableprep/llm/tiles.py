@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.joins import broadcast_if_small
+
 
 def tile_pairs(rows: DataFrame, bucket: list[str], level: str, radius: int, tile_rows: int) -> DataFrame:
     """Deal ``rows`` out to comparisons.
@@ -39,7 +41,8 @@ def tile_pairs(rows: DataFrame, bucket: list[str], level: str, radius: int, tile
         .where("rows > 1")
         .withColumn("parts", F.when(F.col("rows") > tile_rows, F.col("parts")))
     )
-    dealt = rows.join(sizes.drop("rows"), bucket)
+    # Stored, the sizes are broadcast if small; otherwise Spark can split the join at buckets with very many rows.
+    dealt = rows.join(broadcast_if_small(sizes.drop("rows")), bucket)
     own = f"filter(parts, p -> p.level = `{level}`)[0].tiles"
     tile = f"named_struct('level', cast(`{level}` as int), 'tile', cast(pmod(hash(*), {own}) as int))"
     near = (
