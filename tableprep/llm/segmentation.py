@@ -25,7 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tableprep.llm.sequences import mix
+from tableprep.llm.sequences import mix, utf8
 
 MASK = (1 << 64) - 1
 #: How the model writes a space.
@@ -150,7 +150,7 @@ class Lattice:
         start, end, ids = (np.concatenate(x) for x in zip(*arcs))
         # Log-sums of all ways to the end, for the last character of every unit, then for the one before it, and so on.
         left = (stop - np.arange(len(text)))[start]
-        order = np.lexsort((start, left))
+        order = np.argsort(left * len(text) + start)
         start, end, ids, left = start[order], end[order], ids[order], left[order]
         target = np.where(end == stop[start], len(text), end)
         weight = self.weight[ids]
@@ -166,7 +166,7 @@ class Lattice:
             values = np.exp(values - np.repeat(top, np.diff(own, append=high - low)))
             total[start[heads[a:b]]] = top + np.log(np.add.reduceat(values, own))
         chance = np.exp(weight + total[target] - total[start])
-        order = np.lexsort((-chance, start))  # the likeliest arc of a place comes first
+        order = np.argsort(start - 0.999 * chance)  # by place, the likeliest arc first
         start, end, ids, target, weight, chance = (x[order] for x in (start, end, ids, target, weight, chance))
         count = np.bincount(start, minlength=len(text))
         base, first = len(self.first) - 1, np.cumsum(count) - count
@@ -181,9 +181,9 @@ class Lattice:
         self._keep("rest", np.where(count[start] == 1, -np.inf, np.log(np.maximum(1 - chance, 1e-300))))
         self._keep("first", self.first[-1] + np.cumsum(count))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that piece ids stand for; the model puts one space before each text."""
-        return b"".join(map(self.surface.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text, in UTF-8, that piece ids stand for; the model puts one space before each text."""
+        return b"".join(map(self.surface.__getitem__, ids.tolist())).removeprefix(b" ")
 
     def choose(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random arcs from each place to the end of its unit, in text order, and the index of the place each began at."""
@@ -261,7 +261,7 @@ class Lattice:
     def _others(self, arc: int, barred: list[int]) -> np.ndarray:
         """Arcs from the same place as this one, without those barred."""
         place = np.searchsorted(self.first, arc, "right") - 1
-        return np.setdiff1d(np.arange(self.first[place], self.first[place + 1]), barred)
+        return np.array([a for a in range(self.first[place], self.first[place + 1]) if a not in barred], np.int64)
 
 
 def _log_inclusion(above: float) -> float:
@@ -308,7 +308,7 @@ def sample_segmentations(
                     [ids, pa.array([s[1] for s in flat]), pa.array([s[2] for s in flat])], fields=list(item)
                 )
                 samples = pa.ListArray.from_arrays(np.cumsum([0] + [len(x) for x in found]).astype(np.int32), structs)
-                exact = [all(lattice.decode(s[0]) == text for s in x) for text, x in zip(texts, found)]
+                exact = [all(lattice.decode(s[0]) == text for s in x) for text, x in zip(utf8(batch.column("text")), found)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()), pa.array(list(map(len, encoded)), pa.int64()), samples, pa.array(exact)],
                     names=["doc_id", "n_pieces", "samples", "exact"],
