@@ -56,10 +56,12 @@ class Lattice:
         order = {i: n for n, i in enumerate(sorted(plain, key=lambda i: -scores[i]))}
         #: Log-weight and id of each piece.
         self.known = {self.pieces[i]: (sharpness * (-math.log(order[i] + 2) if ranked else scores[i]), i) for i in plain}
-        self.surface = [
+        surface = [
             bytes([int(x[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i) else x.replace(SPACE, " ").encode()
             for i, x in enumerate(self.pieces)
         ]
+        self.surface = np.frombuffer(b"".join(surface), np.uint8)
+        self.surface_start = np.cumsum([0, *map(len, surface)])
         # Pieces as characters; one that is no plain text is a character of its own, which no other piece holds.
         spelled = [[ord(c) for c in x] if i in order else [0x110000 + i] for i, x in enumerate(self.pieces)]
         self.codes = np.array([c for x in spelled for c in x], np.int64)
@@ -183,7 +185,11 @@ class Lattice:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text, in UTF-8, that piece ids stand for; the model puts one space before each text."""
-        return b"".join(map(self.surface.__getitem__, ids.tolist())).removeprefix(b" ")
+        size = self.surface_start[ids + 1] - self.surface_start[ids]
+        end = np.cumsum(size)
+        if not len(end):
+            return b""
+        return self.surface[np.arange(end[-1]) + np.repeat(self.surface_start[ids] - end + size, size)].tobytes().removeprefix(b" ")
 
     def choose(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Random arcs from each place to the end of its unit, in text order, and the index of the place each began at."""
