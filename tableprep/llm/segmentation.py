@@ -43,6 +43,9 @@ class Lattice:
 
     #: Arcs kept before the solved units are forgotten.
     LIMIT = 4_000_000
+    #: What is known of an arc lies together in memory, as it is looked up together: its piece, the place behind it (-1 at
+    #: the end), the summed chances up to it, and the log-probabilities of the other arcs and of this one.
+    ARC = np.dtype([("ids", "i4"), ("next", "i4"), ("sums", "f4"), ("rest", "f4"), ("log", "f8")])
     #: Characters solved at once.
     PORTION = 1 << 16
 
@@ -86,9 +89,11 @@ class Lattice:
         self.units, self.unit_places = np.empty(0, np.uint64), np.empty(0, np.int64)  # hash and first place of each solved unit
         self.room: dict[str, np.ndarray] = {}
         self.first = np.zeros(1, np.int64)  # arc of each place, and the end of the last one's
-        self.ids, self.next = np.empty((2, 0), np.int32)
-        self.sums, self.rest = np.empty((2, 0), np.float32)
-        self.log = np.empty(0)
+        self.arcs = np.empty(0, self.ARC)
+        self._name_fields()
+
+    def _name_fields(self) -> None:
+        self.ids, self.next, self.sums, self.rest, self.log = (self.arcs[x] for x in ("ids", "next", "sums", "rest", "log"))
 
     def _keep(self, name: str, values: np.ndarray) -> None:
         """Append to one of the arrays, which has room to grow."""
@@ -173,14 +178,15 @@ class Lattice:
         count = np.bincount(start, minlength=len(text))
         base, first = len(self.first) - 1, np.cumsum(count) - count
         summed = np.cumsum(chance)
-        self._keep("ids", ids)
-        self._keep("next", np.where(target == len(text), -1, base + end))
         sums = summed - (summed - chance)[first[start]]
         sums[first + count - 1] = np.inf
-        self._keep("sums", sums)
-        self._keep("log", weight + total[target] - total[start])
+        arcs = np.empty(len(ids), self.ARC)
+        arcs["ids"], arcs["next"], arcs["sums"] = ids, np.where(target == len(text), -1, base + end), sums
+        arcs["log"] = weight + total[target] - total[start]
         # Where there is one arc, there is nothing else to choose.
-        self._keep("rest", np.where(count[start] == 1, -np.inf, np.log(np.maximum(1 - chance, 1e-300))))
+        arcs["rest"] = np.where(count[start] == 1, -np.inf, np.log(np.maximum(1 - chance, 1e-300)))
+        self._keep("arcs", arcs)
+        self._name_fields()
         self._keep("first", self.first[-1] + np.cumsum(count))
 
     def decode(self, ids: np.ndarray) -> bytes:
