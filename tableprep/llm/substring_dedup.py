@@ -9,10 +9,11 @@ names its first source coordinates, and a join tells every other occurrence
 that its windows are copies. Only around branching edges, where copies differ
 nearby, are single windows hashed and compared at their source coordinates.
 
-Steps, as Spark jobs: count edges; join the repeated ones back to their
-documents; compare the windows around branches; cut the copied words.
-Aggregations combine on the map side, so an edge present in a third of all
-documents is no hot spot, and text is shuffled once, by document.
+Steps, as Spark jobs: store the edges; find where each occurs first and whether
+it branches; compare the windows around branches; cut the copied words. An edge
+is followed through its occurrences in one sorted pass, which a very frequent
+edge would hold up. Those edges, found on a sample, are aggregated on the map
+side and joined by broadcast instead, with the same result.
 """
 
 from __future__ import annotations
@@ -23,16 +24,21 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.llm import sequences as seq
+from tableprep.workspace import materialize
 
 K = 5
 #: An occurrence whose windows all occur earlier, and one whose windows must be compared singly.
 COPY, BRANCH = 1, 2
 CHECK_MULTIPLIER = 0xD6E8FEB86659FD93
 LOWEST_ID = -(2**63)
+#: Edges are frequent from this share of all of them, so there are at most as many as its inverse.
+FREQUENT = 1 / 20_000
+#: Frequent edges are looked for in about this many occurrences.
+SAMPLE = 2_000_000
 
 
 class WordHashes(dict):
@@ -59,72 +65,108 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``kept`` (the kept words joined by one space); other columns are ignored.
 
     A null text has no words. A null ``doc_id`` counts as the smallest id.
-    Rows that repeat an id are taken as one document, so exact repeats of a
-    row get the same result and are not copies of each other.
+    Rows with the same ``doc_id``, or none, and the same text are taken as one
+    document: they get the same result and are not copies of each other. With
+    different texts they are different documents, ordered by a hash of the text.
+    An empty table gives an empty result.
     """
-    # Both joins below read the same two columns, so that Spark shuffles the texts once.
-    texts = docs.select(F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), "text")
+    texts = _told_apart(docs)
     marks = _marks(texts, window)
+    # Both joins below read the same columns, so that Spark shuffles the texts once.
     windows = (
-        texts.join(marks, "doc", "left")
+        texts.join(marks, ["doc", "version"], "left")
         .where("marks is not null")
-        .select("doc", "text", "marks")
-        .mapInArrow(_branch_windows(window), "hash long, check int, doc long, pos int")
+        .select("doc", "version", "text", "marks")
+        .mapInArrow(_branch_windows(window), "hash long, check int, doc long, version long, pos int")
     )
     firsts = (
         windows.groupBy("hash", "check")
-        .agg(F.min(F.struct("doc", "pos")).alias("first"))
-        .groupBy(F.col("first.doc").alias("doc"))
+        .agg(F.min(F.struct("doc", "version", "pos")).alias("first"))
+        .groupBy(F.col("first.doc").alias("doc"), F.col("first.version").alias("version"))
         .agg(F.collect_list("first.pos").alias("firsts"))
     )
     return (
-        texts.join(marks, "doc", "left")
-        .join(firsts, "doc", "left")
+        texts.join(marks, ["doc", "version"], "left")
+        .join(firsts, ["doc", "version"], "left")
         .select("doc", "text", "marks", "firsts")
         .mapInArrow(_cut(window), "doc long, n_words long, n_removed long, kept string")
         .select(F.expr(f"nullif(doc, {LOWEST_ID})").alias("doc_id"), "n_words", "n_removed", "kept")
     )
 
 
-def _marks(texts: DataFrame, window: int) -> DataFrame:
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``doc``, ``version`` and ``text``: the version is a hash of the text where the id alone does not name a document.
+
+    Elsewhere it is 0, which takes next to no room when millions of edges are shuffled.
+    """
+    texts = docs.select("doc_id", "text")
+    repeated = materialize(
+        texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("again")),
+        "repeated-ids",
+    )
+    own = F.when(F.col("doc_id").isNull() | F.col("again"), F.xxhash64("text")).otherwise(0)
+    return texts.join(repeated, "doc_id", "left").select(
+        F.coalesce("doc_id", F.lit(LOWEST_ID)).cast("long").alias("doc"), own.alias("version"), "text"
+    )
+
+
+def _marks(texts: DataFrame, window: int, frequent: float = FREQUENT) -> DataFrame:
     """Per document, the repeated edges in it: array of pos * 4 + COPY or BRANCH."""
-    edges = texts.select("doc", "text").mapInArrow(_edges(window), "edge long, path long, doc long, pos int")
-    paths = (
-        edges.groupBy("edge")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("path").alias("low"),
-            F.max("path").alias("high"),
-            F.min(F.struct("doc", "pos", "path")).alias("first"),
-        )
-        .where("n > 1")
-        .select("edge", "first", (F.expr("low = high and low <> 0")).alias("unbranched"))
+    edges = materialize(texts.mapInArrow(_edges(window), "edge long, path long, doc long, version long, pos int"), "edges")
+    total = max(edges.count(), 1)
+    share = min(1.0, SAMPLE / total)
+    sampled = edges.select("edge").sample(share, seed=1).groupBy("edge").count()
+    hot = materialize(sampled.where(F.col("count") > max(frequent * share * total, 1)).select("edge"), "frequent-edges")
+    place = F.struct("doc", "version", "pos", "path")
+
+    occurrences = Window.partitionBy("edge").orderBy("doc", "version", "pos")
+    every = occurrences.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    followed = edges.join(F.broadcast(hot), "edge", "left_anti").select(
+        "doc",
+        "version",
+        "pos",
+        "path",
+        F.struct(*[F.first(c).over(every).alias(c) for c in ("doc", "version", "pos", "path")]).alias("first"),
+        F.min("path").over(every).alias("low"),
+        F.max("path").over(every).alias("high"),
+        F.count("*").over(every).alias("n"),
     )
-    is_first = F.expr("first.doc = doc and first.pos = pos")
-    state = (
-        F.when(is_first & F.col("unbranched"), None)
-        .when(~is_first & (F.col("path") != 0) & (F.col("path") == F.col("first.path")), COPY)
-        .otherwise(BRANCH)
+    often = edges.join(F.broadcast(hot), "edge")
+    known = often.groupBy("edge").agg(
+        F.min(place).alias("first"), F.min("path").alias("low"), F.max("path").alias("high"), F.count("*").alias("n")
     )
+    often = often.join(F.broadcast(known), "edge").select(followed.columns)
     return (
-        edges.join(paths, "edge")
-        .select("doc", (F.col("pos").cast("long") * 4 + state).alias("mark"))
+        followed.unionByName(often)
+        .where("n > 1")
+        .select("doc", "version", (F.col("pos").cast("long") * 4 + _state()).alias("mark"))
         .where("mark is not null")
-        .groupBy("doc")
+        .groupBy("doc", "version")
         .agg(F.collect_list("mark").alias("marks"))
     )
 
 
+def _state() -> Column:
+    """COPY, BRANCH or null (nothing to do) for an occurrence of a repeated edge."""
+    is_first = F.expr("first.doc = doc and first.version = version and first.pos = pos")
+    unbranched = F.expr("low = high and low <> 0")
+    return (
+        F.when(is_first & unbranched, None)
+        .when(~is_first & (F.col("path") != 0) & (F.col("path") == F.col("first.path")), COPY)
+        .otherwise(BRANCH)
+    )
+
+
 def _edges(window: int):
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         before = window - K  # words a window can reach before its edge
         for batch in batches:
-            docs = np.asarray(batch.column("doc"))
+            docs, versions = np.asarray(batch.column("doc")), np.asarray(batch.column("version"))
             done = 0
             for words, bounds in seq.joined(hashes.of(t.split()) for t in seq.utf8(batch.column("text"))):
-                own = docs[done : done + len(bounds) - 1]
-                done += len(own)
+                first = done
+                done += len(bounds) - 1
                 runs, anchors = seq.window_anchors(words, window, K)
                 at = np.unique(anchors[seq.inside(bounds, len(anchors), window)])
                 if not len(at):
@@ -138,10 +180,11 @@ def _edges(window: int):
                     [
                         pa.array(runs[at].view(np.int64)),
                         pa.array(path.view(np.int64)),
-                        pa.array(own[doc]),
+                        pa.array(docs[first + doc]),
+                        pa.array(versions[first + doc]),
                         pa.array((at - bounds[doc]).astype(np.int32)),
                     ],
-                    names=["edge", "path", "doc", "pos"],
+                    names=["edge", "path", "doc", "version", "pos"],
                 )
 
     return edges
@@ -161,8 +204,11 @@ def _branch_windows(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for doc, text, marks in zip(
-                batch.column("doc").to_pylist(), seq.utf8(batch.column("text")), batch.column("marks"), strict=True
+            for doc, version, text, marks in zip(
+                *(batch.column(c).to_pylist() for c in ("doc", "version")),
+                seq.utf8(batch.column("text")),
+                batch.column("marks"),
+                strict=True,
             ):
                 marks = marks.values.to_numpy()
                 if not (marks & 3 == BRANCH).any():
@@ -179,9 +225,10 @@ def _branch_windows(window: int):
                         pa.array(digest.view(np.int64)),
                         pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                         pa.array(np.full(len(at), doc, np.int64)),
+                        pa.array(np.full(len(at), version, np.int64)),
                         pa.array(at.astype(np.int32)),
                     ],
-                    names=["hash", "check", "doc", "pos"],
+                    names=["hash", "check", "doc", "version", "pos"],
                 )
 
     return windows

@@ -52,6 +52,27 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeated_passages_of_texts_that_share_an_id(spark, doc_id):
+    rng = random.Random(7)
+    shared, *others = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(4))
+    source = -5 if doc_id else None
+    rows = [(source, shared), (doc_id, f"{others[0]} {shared}"), (doc_id, f"{others[1]} {others[2]}"), (9, shared), (9, shared)]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_removed for r in got) == 90
+    assert [(r.n_removed, r.kept) for r in got if r.doc_id == 9] == [(30, "")] * 2
+    assert f"{others[1]} {others[2]}" in {r.kept for r in got}
+
+
+def test_frequent_edges(spark, docs):
+    texts = substring_dedup._told_apart(docs)
+    marks = [
+        {(r.doc, r.version, *sorted(r.marks)) for r in substring_dedup._marks(texts, 20, frequent).collect()}
+        for frequent in (0.0, 0.001, 1.0)
+    ]
+    assert marks[0] == marks[1] == marks[2]
+
+
 def test_repeated_strings(docs, rows):
     data = {i: (t or "").encode() for i, t in rows}
     counts = Counter(d[at : at + 400] for d in data.values() for at in range(len(d) - 399))
@@ -99,6 +120,31 @@ def test_common_lines(docs, rows):
     assert {r.pos for r in got} == {1}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_common_lines_of_texts_that_share_an_id(spark, doc_id):
+    line = "a line that several documents share"
+    rows = [(doc_id, f"{line}\none"), (doc_id, f"two\n{line}"), (doc_id, f"two\n{line}"), (8, f"{line}\nthree")]
+    got = line_dedup.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.kept for r in got) == [f"{line}\nthree", "one", "two", "two"]
+    got = line_dedup.drop_common_lines(spark.createDataFrame(rows[1:], "doc_id long, text string")).collect()
+    assert sorted(r.kept for r in got) == [f"{line}\nthree", f"two\n{line}", f"two\n{line}"]
+
+
+def test_line_batches_in_any_order(spark, docs):
+    # Some documents get a line that others have too.
+    line = F.concat(F.lit("\nthe shared line number "), F.col("doc_id") % 7)
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 3 > 0, F.concat("text", line)).otherwise(F.col("text")))
+    results = []
+    for order in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [2, 0, 4, 1, 3]):
+        runs = line_dedup.LineRuns(spark, fanout=2)
+        for part in order:
+            runs.add(docs.where(F.col("doc_id") % 5 == part))
+        results.append({(r.doc_id, r.n_dropped, r.kept) for r in runs.clean(docs).collect()})
+    assert results[0] == results[1] == results[2]
+    holders = Counter(r.doc_id % 7 for r in docs.where("text is not null and doc_id % 3 > 0").collect())
+    assert sum(dropped for _, dropped, _ in results[0]) == sum(n - 1 for n in holders.values() if n >= 3)
+
+
 def test_near_duplicates(docs, rows):
     prints = {i: simhash.fingerprint((t or "").encode(), 4) for i, t in rows}
     group = dict.fromkeys(prints)
