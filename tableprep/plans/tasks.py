@@ -2,6 +2,7 @@
 
 Each task reads the review table once loaded, writes its outputs as CSV
 under ``<out>/<task>/<run id>/<output>``, and adds lines to the run log.
+Outputs of several part files are compressed with gzip.
 Reports of unbounded size (class counts) are written as outputs rather than
 collected; only one-row statistics (a mean, a document frequency, a removed
 count) are read back to put into the log.
@@ -65,7 +66,7 @@ class TaskRun:
         if single_file:
             csv_files.csv_sink_single(df, self.path(output))
         else:
-            csv_files.csv_sink_parallel(df, self.path(output), partition_by=partition_by)
+            csv_files.csv_sink_parallel(df, self.path(output), partition_by=partition_by, **csv_files.COMPRESSED)
         self.note(f"wrote {output} to {self.path(output)}")
 
 

@@ -29,6 +29,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For outputs as large as the table or larger. Repeated rows stand side by side and take up next to nothing.
+COMPRESSED = {"compression": "gzip"}
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",

@@ -72,3 +72,21 @@ def test_strict_rating_check(spark, sf001):
     clean = spark.createDataFrame([(1, "4.0", None), (2, "none", " 3.5")], "id bigint, overall_ratings string, work_balance_stars string")
     out = os.path.join(tempfile.mkdtemp(prefix="tableprep-strict-"), "q")
     assert jobs.quarantine_ratings(clean, "id", ["overall_ratings", "work_balance_stars"], out, strict=True).count() == 0
+
+
+def test_repeated_rows_take_little_space(spark):
+    """Made-up reviews: one company with 2,000 rows, ten with one row that oversampling repeats 2,000 times."""
+    text = F.concat_ws(" ", F.sha2(F.concat("company", F.col("id").cast("string")), 512), F.sha2(F.col("id").cast("string"), 512))
+    company = F.when(F.col("id") < 2000, "large").otherwise(F.concat(F.lit("small"), F.col("id").cast("string")))
+    reviews = spark.range(2010).withColumn("company", company).withColumn("summary", text)
+    out = os.path.join(tempfile.mkdtemp(prefix="tableprep-tasks-"), "out")
+    tasks.run_tasks(spark, reviews, out, [2])
+    repeated = tasks.task_output(spark, out, 2, "oversampled")
+    assert {(r["company"], r["count"]) for r in repeated.groupBy("company").count().collect()} == {
+        (r["company"], 2000) for r in reviews.select("company").distinct().collect()
+    }
+    assert repeated.distinct().count() == 2010
+    run = tasks.latest_runs(spark, out).first()["run_id"]
+    folder = os.path.join(out, "2", run, "oversampled")
+    written = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    assert written < 2 * 2010 * 280
