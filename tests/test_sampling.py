@@ -2,6 +2,7 @@
 
 import math
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -288,3 +289,25 @@ def test_different_rows_of_one_key_are_drawn_independently(spark, monkeypatch, k
     assert len({r["text"] for r in sample}) == len(sample)
     over = Counter(r["company"] for r in sampling.oversample(df, "company", ["id"], 42).collect())
     assert over["a"] == 9000 and over["b"] == 9000
+
+
+@pytest.fixture(scope="module")
+def few_large_many_small(spark):
+    """A data folder with made-up reviews: a company with 5,000 rows and twenty with 5, all with texts of their own."""
+    folder = tempfile.mkdtemp(prefix="tableprep-sampling-")
+    company = F.when(F.col("id") < 5000, "large").otherwise(F.concat(F.lit("small"), (F.col("id") % 20).cast("string")))
+    names = [c for c in tables.reviews(spark, data("odd")).columns if c not in ("id", "company", "summary")]
+    text = F.concat(F.sha2(F.col("id").cast("string"), 512), F.sha2((-F.col("id")).cast("string"), 512))
+    rows = spark.range(5100).select("id", company.alias("company"), text.alias("summary"), *[F.lit(None).cast("string").alias(c) for c in names])
+    rows.write.parquet(tables.table_path(folder, tables.REVIEWS))
+    return folder
+
+
+def written_bytes(df):
+    return sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in df.inputFiles())
+
+
+def test_oversampled_csv_takes_little_space(spark, few_large_many_small):
+    out = q.oversample_companies(spark, few_large_many_small)
+    assert out.where("company = 'large'").count() == 5000 and out.distinct().count() == 5100
+    assert written_bytes(out) < 2 * 5100 * 280
