@@ -311,3 +311,10 @@ def test_oversampled_csv_takes_little_space(spark, few_large_many_small):
     out = q.oversample_companies(spark, few_large_many_small)
     assert out.where("company = 'large'").count() == 5000 and out.distinct().count() == 5100
     assert written_bytes(out) < 2 * 5100 * 280
+
+
+def test_training_sets_take_little_space(spark, few_large_many_small):
+    out = q.balanced_training_folds(spark, few_large_many_small)
+    sizes = out.groupBy("train_fold", "company").count().groupBy("train_fold").agg(F.min("count"), F.max("count")).collect()
+    assert len(sizes) == 5 and all(low == high for _, low, high in sizes)
+    assert written_bytes(out) < 5 * 5100 * 200
