@@ -308,6 +308,28 @@ def test_all_segmentations_of_a_word():
     assert any(model.piece_to_id("eli") in way for way in got)
 
 
+def test_words_are_encoded_once_and_as_in_the_whole_text():
+    with open(tokenizer_file(), "rb") as file:
+        lattice = segmentation.Lattice(file.read(), 1.0)
+    model, encoded = sentencepiece.SentencePieceProcessor(model_proto=lattice.model), []
+
+    class Recorder:
+        def encode(self, texts, num_threads):
+            encoded.extend(texts)
+            return model.encode(texts, num_threads=num_threads)
+
+    # Made-up texts of characters that the model treats in different ways.
+    rng = random.Random(1)
+    texts = ["", " ", "  ", "a ", " a", "of the mill of the mill"] + ["".join(rng.choices("ab  \u2581\n\t.\u00e9\u6c34\U0001f600", k=30)) for _ in range(500)]
+    for _ in range(2):
+        n_pieces, units = lattice.read(texts, Recorder())
+        for text, n, heads in zip(texts, n_pieces, units, strict=True):
+            pieces = np.array(model.encode(text), np.int64)
+            assert n == len(pieces)
+            assert heads.tolist() == lattice.heads(pieces, np.array([n]))[0].tolist()
+    assert len(encoded) == len(set(encoded)) and {"of", "the", "mill"} <= set(encoded)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
