rank_employers: parse exports and merge reviews once

Symptom: rank_employers parsed the export files twice, once for the quarantine list and once for the merge, and computed the merged review table twice, once to compare contents and once to read its rows.
Evidence: on the small input the profiler counted 277,950 rows read and 70 MB shuffled. An event log at ten times sf0.1 showed two equal parsing passes and four shuffles of whole reviews of 105 to 150 MB each.
Fix: the parsed records and the merged table are kept on the executors' disks while they are used. Columns that the ranking does not need go before the reviews are cleaned. merge_exports and quarantine take records that are parsed already.
Effect: at 1 GB of input CPU 806 -> 1104 s, shuffle 6.95 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3638 -> 2686 s, shuffle 41.77 -> 22.26 GB, spill 0.00 -> 0.00 GB, read 25.81 -> 29.60 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 843 -> 831 s, shuffle 6.95 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.93 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -92,7 +92,9 @@ def _merged_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None) -> DataFrame:
+def merge_exports(
+    lines: DataFrame, root: str, initial: DataFrame | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Merge export files into the review table at ``root``, newest export winning per id.
 
     Each run appends the records of the files it finds, partitioned by ``file``,
@@ -100,18 +102,22 @@ def merge_exports(lines: DataFrame, root: str, initial: DataFrame | None = None)
     partitions also tell which files are merged: those are skipped, so a
     rerun changes nothing, and an older file merged later never overwrites a
     newer record. ``initial`` seeds a table that does not exist yet; its rows
-    belong to no file, and any exported record is newer.
+    belong to no file, and any exported record is newer. ``records`` are the
+    lines' :func:`export_files.export_records` if they are known already.
     """
     spark = lines.sparkSession
     try:
         done = _merged_records(spark, root).select(F.col("file").alias("_done")).distinct()
         lines = lines.join(done, F.col("file") == F.col("_done"), "left_anti")
+        if records is not None:
+            records = records.join(done, F.col("file") == F.col("_done"), "left_anti")
     except AnalysisException:
         if initial is not None:
             seed = {"exported_at": F.lit(None).cast("timestamp_ntz"), "line_no": F.lit(None).cast("bigint"), "file": F.lit(None).cast("string")}
             initial.withColumns(seed).write.partitionBy("file").parquet(root)
-    records = export_files.scan_reviews_with_time(lines).withColumn("exported_at", F.col("exported_at").cast("timestamp_ntz"))
-    records.write.mode("append").partitionBy("file").parquet(root)
+    reviews = export_files.scan_reviews_with_time(lines, records=records)
+    timed = reviews.withColumn("exported_at", F.col("exported_at").cast("timestamp_ntz"))
+    timed.write.mode("append").partitionBy("file").parquet(root)
     return merged_table(spark, root)
 
 

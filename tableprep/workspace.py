@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,3 +50,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for all that is written from it inside the ``with`` block.
+
+    Its rows lie on the executors' disks until the block ends. Rows that get
+    lost with an executor are computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()

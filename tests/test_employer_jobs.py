@@ -13,6 +13,7 @@ from tableprep.functions.expr import RATING_COLUMNS
 from tableprep.operators import rating_drivers, rescraped, standing, text_model
 from tableprep.plans import employer_queries as jobs
 from tableprep.plans import review_queries
+from tableprep.sources import export_files
 from tests.compare import normalise
 
 
@@ -204,6 +205,26 @@ def test_rank_employers(spark, odd):
     assert normalise(jobs.rank_employers(spark, odd).collect()) == normalise(want)
 
 
+def test_ranking_parses_exports_once(spark, tmp_path, monkeypatch):
+    columns = export_files.REVIEW_COLUMNS
+    empty = dict.fromkeys(columns)
+    # Made up for the test: a review stored twice, one without texts, and one collected again under another id.
+    first = empty | {"id": 1, "company": "Acme ", "dates": "Jan 5, 2018", "pros": "pay", "overall_ratings": "4.0"}
+    rows = [first, first, first | {"id": 9}, empty | {"id": 2}, first | {"id": 3, "pros": None, "overall_ratings": "2.0"}]
+    schema = ", ".join(f"{c} {'bigint' if c == 'id' else 'string'}" for c in columns)
+    spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], schema).write.parquet(f"{tmp_path}/employee_reviews.parquet")
+    exported = ["3,acme,,\"Feb 1, 2018\",,,,,,5.0" + "," * 7, "4,beta,,\"Feb 1, 2018\",,,,,,1.0", "x,beta", '5,"be"ta']
+    lines = [("a.csv", dt.datetime(2019, 1, 1), i, v) for i, v in enumerate([export_files.EXPORT_HEADER, *exported], 1)]
+    spark.createDataFrame(lines, "file string, exported_at timestamp, line_no bigint, value string").write.parquet(
+        f"{tmp_path}/review_lines.parquet"
+    )
+    parsed, parse = [], export_files.record_lines
+    monkeypatch.setattr(export_files, "record_lines", lambda *args: parsed.append(args) or parse(*args))
+    got = {r.company: (r["rank"], r.n, r.avg_overall_ratings) for r in jobs.rank_employers(spark, str(tmp_path)).collect()}
+    assert got == {"acme": (1, 2, 4.5), "beta": (2, 1, 1.0)}
+    assert len(parsed) == 1
+
+
 def test_equal_means_share_a_rank(spark):
     rows = spark.createDataFrame([("a", 3.0), ("b", 5.0), ("c", 3.0), ("d", 1.0)], "name string, v double")
     assert {r.name: r["rank"] for r in standing.rank_by(rows, "v").collect()} == {"b": 1, "a": 2, "c": 2, "d": 4}

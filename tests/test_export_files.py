@@ -164,6 +164,9 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     everything = tempfile.mkdtemp(prefix="tableprep-merge-") + "/all"
     once = normalise(jobs.merge_exports(lines, everything).collect())
     again = normalise(jobs.merge_exports(lines, everything).collect())
+    records = export_files.export_records(lines)
+    assert normalise(jobs.merge_exports(lines, everything, records=records).collect()) == once
+    assert jobs._merged_records(spark, everything).count() == export_files.scan_reviews(lines).count()
     assert once == again
     one_by_one = tempfile.mkdtemp(prefix="tableprep-merge-") + "/one"
     for name in reversed(names):
