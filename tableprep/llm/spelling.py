@@ -31,11 +31,14 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Dat
 
     Words are runs of Latin letters with A to Z in lower case. Shorter and rarer ones are left out. Null texts have no words.
     """
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    # lower is much faster than translate, and changes A to Z alone in words of ASCII letters.
+    lower = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(
+        F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    )
     return (
-        docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), 1)).alias("word"))
+        docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), 1)).alias("word"))
         .where(F.length("word") >= min_length)
-        .groupBy("word")
+        .groupBy(lower.alias("word"))
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_count)
     )

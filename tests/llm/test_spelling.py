@@ -66,3 +66,18 @@ def test_counting(spark):
 
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_case_is_changed_after_extraction(spark):
+    docs = spark.createDataFrame([("ÀÉcole Straße STRASSE ÀÉCOLE \u212aelvin KELVIN",), ("àécole strasse",), (None,), ("",)], "text string")
+    counts = spelling.count_words(docs, min_length=5, min_count=1)
+    want = {"ÀÉcole": 2, "straße": 1, "strasse": 2, "elvin": 1, "kelvin": 1, "àécole": 1}
+    assert {r.word: r.n for r in counts.collect()} == want
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all(text" in plan  # not on a changed copy of every text
+
+
+def test_words_without_a_count(spark):
+    rows = [(0, "abcd", None), (1, "abce", 4), (2, "abcf", 9), (3, "abcg", 9), (4, "zzzz", 1)]
+    near = spelling._nearest(spark.createDataFrame(rows, "id long, word string, n long"))
+    assert {r.id: (r.n_near, r.form, r.form_n) for r in near.collect()} == {0: (3, 2, 9), 1: (3, 2, 9), 2: (3, 3, 9), 3: (3, 2, 9)}
